@@ -49,8 +49,9 @@ def packed_to_timestamp(col: Column | str) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")
 
+    # Spark reads a seconds field of 60 as the next minute; a packed 60 is not a real instant.
     return F.when(
-        text.rlike(INSTANT_TEXT),
+        text.rlike(INSTANT_TEXT) & (part(13, 2) < 60),
         F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)),
     )
 

@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.money import product_rounded
 from tidemark.operators.horizons import net_value_changes, net_value_changes_since
-from tidemark.operators.risk import max_drawdown, rate_quartiles, risk_ratios, rolling_volatility
+from tidemark.operators import risk as risk_ops
+from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volatility
 from tidemark.plans.datasets import LEDGER, POSITIONS, PRICES, VALUATIONS
 from tidemark.plans.market import industry_on_day
 from tidemark.sources.raw import read_source
@@ -57,10 +59,10 @@ def risk_max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return max_drawdown(net_value_change(spark, base_dir))
 
 
-def risk_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Annualised return and volatility, Sharpe, Sortino and Calmar ratios per fund."""
     changes = net_value_change(spark, base_dir)
-    return risk_ratios(changes, max_drawdown(changes))
+    return risk_ops.risk_ratios(changes, max_drawdown(changes))
 
 
 def net_value_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def positions_market_value_from(positions: DataFrame, prices: DataFrame) -> Data
         .withColumnRenamed("trade_date", "day")
     )
     j = eq.join(closes, ["symbol", "day"], "left")
-    mv = F.round(F.col("post_qty") * F.col("market_close"), 4).cast("decimal(38,4)")
+    mv = product_rounded("post_qty", "market_close", 4)
     return j.select(
         "object_id",
         "symbol",
