@@ -31,11 +31,12 @@ from tidemark.operators.integrity import (
     primary_key_violations,
     unique_violations,
 )
+from tidemark.operators.merge import require_unique_keys
 from tidemark.plans.market import calendar_rows
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
 from tidemark.sources.scan import range_pieces
-from tidemark.sources.tables import Table, create_table
+from tidemark.sources.tables import Table, create_table, delete_from_table
 
 log = logging.getLogger(__name__)
 
@@ -184,3 +185,16 @@ SCAN_PIECE_ROWS = 1_000_000
 def partitioned_scan(spark: SparkSession, base_dir: str, piece_rows: int = SCAN_PIECE_ROWS) -> DataFrame:
     """The holdings source split into disjoint ranges of trade date, each row tagged with its piece."""
     return range_pieces(read_source(spark, base_dir, "fund_positions"), "trade_date", piece_rows, "piece")
+
+
+def execute_once(spark: SparkSession, table: Table, null_parts: list[str], key: list[str]) -> int:
+    """Maintenance run on a stored table: delete rows with a NULL key part, then enforce the key.
+
+    Returns how many rows were deleted. Raises :class:`KeyViolation`, changing
+    nothing further, if the key is still repeated or NULL afterwards. Running
+    it again deletes nothing.
+    """
+    require_unique_keys(table.read(spark).filter(~null_test(null_parts, "or")), key, what="stored table")
+    deleted = delete_from_table(spark, table, null_test(null_parts, "or"))
+    log.info("deleted %d rows with a NULL key part", deleted)
+    return deleted

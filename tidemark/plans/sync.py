@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions._util import typed_lit
 from tidemark.operators.merge import KeyViolation, latest_per_key, require_unique_keys
 from tidemark.plans.datasets import Dataset
 from tidemark.sources.scan import range_pieces
@@ -76,6 +77,18 @@ def gate_frame(source: DataFrame, target: DataFrame, source_col: str, target_col
     return both.filter(F.col("s") > F.col("t")).select(F.col("t").alias("mark"))
 
 
+def maxima(source: DataFrame, target: DataFrame, source_col: str, target_col: str | None = None,
+           encode: Callable[[Column], Column] | None = None) -> tuple[Any, Any]:
+    """The source's and the target's maxima, the latter in the source's encoding; one job."""
+    row = _maxima(source, target, source_col, target_col or source_col, encode).first()
+    return row["s"], row["t"]
+
+
+def gate_opens(s_max, t_max) -> bool:
+    """Whether an incremental load is due: both maxima exist and the source's is greater."""
+    return s_max is not None and t_max is not None and s_max > t_max
+
+
 def watermark_gate(source: DataFrame, target: DataFrame, source_col: str, target_col: str | None = None,
                    encode: Callable[[Column], Column] | None = None) -> Any:
     """The target's high-water mark if the source holds a newer value, else ``None``.
@@ -83,11 +96,8 @@ def watermark_gate(source: DataFrame, target: DataFrame, source_col: str, target
     An empty target has no mark, so an incremental run never loads it; use a
     first load instead. The mark is returned in the source's encoding.
     """
-    row = _maxima(source, target, source_col, target_col or source_col, encode).first()
-    s_max, t_max = row["s"], row["t"]
-    if s_max is None or t_max is None or not s_max > t_max:
-        return None
-    return t_max
+    s_max, t_max = maxima(source, target, source_col, target_col, encode)
+    return t_max if gate_opens(s_max, t_max) else None
 
 
 def _load_rows(dataset: Dataset, sources: Sources) -> DataFrame:
@@ -101,6 +111,10 @@ def _check_key(dataset: Dataset) -> Callable[[DataFrame], None]:
     return check
 
 
+def _lit_for(df: DataFrame, column: str, value) -> Column:
+    return typed_lit(value, df.schema[column].dataType)
+
+
 def _filtered(sources: Sources, name: str, cond: Column) -> dict[str, DataFrame]:
     out = dict(sources)
     out[name] = sources[name].filter(cond)
@@ -154,7 +168,9 @@ def sync_replace_if_newer(
 
 def _upsert(spark: SparkSession, dataset: Dataset, sources: Sources, target: Table, mark=None) -> LoadReport:
     rows = _load_rows(dataset, sources)
-    result: MergeResult = upsert_table(spark, target, rows, list(dataset.key), how="update")
+    result: MergeResult = upsert_table(
+        spark, target, rows, list(dataset.key), how="update", delta_is_unique=dataset.latest_by is not None
+    )
     return LoadReport(inserted=result.inserted, matched=result.matched, mark=mark)
 
 
@@ -176,17 +192,19 @@ def sync_upsert_window(
         raise TableMissingError(f"target is missing: {target.path}")
     driving = driving or dataset.sources[0]
     c = F.col(column)
-    cond = (c > F.lit(start)) if end is None else c.between(F.lit(start), F.lit(end))
+    src = sources[driving]
+    lo = _lit_for(src, column, start)
+    cond = (c > lo) if end is None else c.between(lo, _lit_for(src, column, end))
     return _upsert(spark, dataset, _filtered(sources, driving, cond), target)
 
 
 def _incremental_mark(spark, dataset, sources, target, driving, source_col, encode):
+    """The raw source column and the target's mark, and whether the gate opens."""
     if not target.exists(spark):
         raise TableMissingError(f"target is missing: {target.path}")
     source_col = source_col or dataset.watermark
-    return source_col, watermark_gate(
-        sources[driving], target.read(spark), source_col, dataset.watermark, encode=encode
-    )
+    s_max, t_max = maxima(sources[driving], target.read(spark), source_col, dataset.watermark, encode=encode)
+    return source_col, t_max, gate_opens(s_max, t_max)
 
 
 def sync_upsert_incremental(
@@ -205,10 +223,11 @@ def sync_upsert_incremental(
     stays on the raw column and reaches the scan.
     """
     driving = driving or dataset.sources[0]
-    source_col, mark = _incremental_mark(spark, dataset, sources, target, driving, source_col, encode)
-    if mark is None:
-        return LoadReport(skipped="no newer source rows")
-    return _upsert(spark, dataset, _filtered(sources, driving, F.col(source_col) > F.lit(mark)), target, mark)
+    source_col, mark, due = _incremental_mark(spark, dataset, sources, target, driving, source_col, encode)
+    if not due:
+        return LoadReport(inserted=0, matched=0, mark=mark, skipped="no newer source rows")
+    newer = F.col(source_col) > _lit_for(sources[driving], source_col, mark)
+    return _upsert(spark, dataset, _filtered(sources, driving, newer), target, mark)
 
 
 def sync_append_incremental(
@@ -226,10 +245,11 @@ def sync_append_incremental(
     append cannot apply; the job raises before writing anything.
     """
     driving = driving or dataset.sources[0]
-    source_col, mark = _incremental_mark(spark, dataset, sources, target, driving, source_col, encode)
-    if mark is None:
-        return LoadReport(skipped="no newer source rows")
-    rows = _load_rows(dataset, _filtered(sources, driving, F.col(source_col) > F.lit(mark)))
+    source_col, mark, due = _incremental_mark(spark, dataset, sources, target, driving, source_col, encode)
+    if not due:
+        return LoadReport(inserted=0, mark=mark, skipped="no newer source rows")
+    newer = F.col(source_col) > _lit_for(sources[driving], source_col, mark)
+    rows = _load_rows(dataset, _filtered(sources, driving, newer))
     rows = rows.checkpoint(eager=True)
     require_unique_keys(rows, list(dataset.key), what=f"{dataset.name} increment")
     keys = list(dataset.key)

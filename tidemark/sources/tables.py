@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -192,27 +193,36 @@ def upsert_table(
     keys: list[str],
     how: str = "update",
     condition: Callable[[Column, Column], Column] | None = None,
+    delta_is_unique: bool = False,
 ) -> MergeResult:
     """Keyed merge of ``delta`` into an existing table.
 
     ``how`` is ``update`` (insert new keys, replace matches in full),
     ``ignore`` (insert new keys, keep matches) or ``conditional`` (replace a
     match only where ``condition(old, new)`` is true; a NULL result keeps the
-    old row). ``delta`` must hold each key once and no NULL key part.
+    old row). ``delta`` must hold each key once and no NULL key part; this is
+    checked unless the caller built it unique (``delta_is_unique``).
 
     Only the partitions that receive delta rows or hold a matched key are
     read and rewritten; the rest of the table is untouched.
     """
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
-    # The delta feeds several passes below; materialise it once in the shared
-    # checkpoint folder so the source is read and converted only once.
-    delta = delta.checkpoint(eager=True)
-    require_unique_keys(delta, keys, what="merge source")
+    # The delta feeds several passes below; keep it after its first computation
+    # so the source is read and converted once. Its lineage is short, so a lost
+    # executor's blocks are simply recomputed.
+    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique)
+    finally:
+        delta.unpersist()
+
+
+def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique) -> MergeResult:
+    if not delta_is_unique:
+        require_unique_keys(delta, keys, what="merge source")
     layout = table.layout
     stored = table.read_stored(spark)
-    hit = F.lit(1).alias("_hit")
-    delta_keys = delta.select(*keys, hit)
 
     if layout.partition_col is None:
         matched = stored.join(delta.select(*keys), keys, "left_semi").count()
@@ -221,24 +231,31 @@ def upsert_table(
         replace_table(spark, merged, table)
         return MergeResult(inserted=inserted, matched=matched)
 
+    # One aggregation gives, per partition, its stored rows, how many of them
+    # the delta matches, and how many delta rows land in it.
     pcol = layout.partition_col
-    per_part = (
+    zero = F.lit(0).cast("long")
+    target_side = (
         stored.select(*keys, pcol)
-        .join(delta_keys, keys, "left")
+        .join(delta.select(*keys, F.lit(1).cast("long").alias("_hit")), keys, "left")
+        .select(pcol, F.lit(1).cast("long").alias("n"), F.coalesce("_hit", zero).alias("hits"), zero.alias("d"))
+    )
+    delta_side = layout.with_partition(delta).select(
+        pcol, zero.alias("n"), zero.alias("hits"), F.lit(1).cast("long").alias("d")
+    )
+    stats = (
+        target_side.unionByName(delta_side)
         .groupBy(pcol)
-        .agg(F.count(F.lit(1)).alias("n"), F.count("_hit").alias("hits"))
-        .filter(F.col("hits") > 0)
+        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"), F.sum("d").alias("d"))
+        .filter((F.col("hits") > 0) | (F.col("d") > 0))
         .collect()
     )
-    delta_parts = {r[0]: r[1] for r in layout.with_partition(delta).groupBy(pcol).count().collect()}
-    matched = sum(r["hits"] for r in per_part)
-    inserted = sum(delta_parts.values()) - matched
-    emptied = [r[pcol] for r in per_part if r["n"] == r["hits"] and r[pcol] not in delta_parts]
-    if how != "update":
-        emptied = []
-    affected = sorted({r[pcol] for r in per_part} | set(delta_parts), key=lambda v: (v is None, v))
+    matched = sum(r["hits"] for r in stats)
+    inserted = sum(r["d"] for r in stats) - matched
+    affected = [r[pcol] for r in stats]
     if not affected:
         return MergeResult(inserted=0, matched=0)
+    emptied = how == "update" and any(r["n"] > 0 and r["n"] == r["hits"] and r["d"] == 0 for r in stats)
     if emptied:
         merged = merge_rows(table.read(spark), delta, keys, how=how, condition=condition)
         replace_table(spark, merged, table)
