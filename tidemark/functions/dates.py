@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tidemark.functions._util import as_col
 
 DAY_TEXT = r"^[0-9]{8}$"
-INSTANT_TEXT = r"^[0-9]{14}$"
 
 
 def parse_day_text(col: Column | str) -> Column:
@@ -27,10 +26,24 @@ def parse_day_text(col: Column | str) -> Column:
     return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, "yyyyMMdd")).cast("date")
 
 
+def _digits(c: Column, div: int, mod: int) -> Column:
+    """``(c div div) mod mod`` on a non-negative packed integer, as int."""
+    return F.pmod((c / F.lit(div)).cast("long"), F.lit(mod)).cast("int")
+
+
 def packed_day_to_date(col: Column | str) -> Column:
-    """An eight-digit ``yyyyMMdd`` integer to a date; an impossible day gives NULL."""
-    text = as_col(col).cast("string")
-    return parse_day_text(text)
+    """An eight-digit ``yyyyMMdd`` integer to a date; an impossible day gives NULL.
+
+    The fields are taken apart arithmetically (no text round trip), and the
+    date is built with ``try_make_timestamp_ntz``, which gives NULL for a day
+    that does not exist.
+    """
+    c = as_col(col).cast("long")
+    ok = c.between(10_000_101, 99_991_231)
+    ts = F.try_make_timestamp_ntz(
+        _digits(c, 10_000, 10_000), _digits(c, 100, 100), _digits(c, 1, 100), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return F.when(ok, ts).cast("date")
 
 
 def packed_to_date(col: Column | str) -> Column:
@@ -42,18 +55,22 @@ def packed_to_timestamp(col: Column | str) -> Column:
     """A ``yyyyMMddHHmmss`` integer to ``timestamp_ntz`` built from its digit groups.
 
     ``20220105093000`` becomes 2022-01-05 09:30:00. A value that is not fourteen
-    digits, or whose fields do not form a real instant, becomes NULL.
+    digits, or whose fields do not form a real instant, becomes NULL. The
+    fields are taken apart arithmetically, without a text round trip.
     """
-    text = as_col(col).cast("string")
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
+    c = as_col(col).cast("long")
+    seconds = _digits(c, 1, 100)
     # Spark reads a seconds field of 60 as the next minute; a packed 60 is not a real instant.
-    return F.when(
-        text.rlike(INSTANT_TEXT) & (part(13, 2) < 60),
-        F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)),
+    ok = c.between(10_000_101_000_000, 99_991_231_235_959) & (seconds < 60)
+    ts = F.try_make_timestamp_ntz(
+        _digits(c, 10_000_000_000, 10_000),
+        _digits(c, 100_000_000, 100),
+        _digits(c, 1_000_000, 100),
+        _digits(c, 10_000, 100),
+        _digits(c, 100, 100),
+        seconds,
     )
+    return F.when(ok, ts)
 
 
 def timestamp_to_packed(col: Column | str) -> Column:
@@ -94,12 +111,9 @@ def day_back(col: Column | str) -> Column:
 
 
 def instant_text(col: Column | str) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text, read from its own fields."""
-    c = as_col(col)
-    return F.when(
-        c.isNotNull(),
-        F.format_string(
-            "%04d-%02d-%02d %02d:%02d:%02d",
-            F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c),
-        ),
-    )
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss`` text, fractions of a second dropped.
+
+    Casting a zone-less timestamp to text reads its own fields, so no session
+    time zone can shift it.
+    """
+    return F.date_trunc("second", as_col(col).cast("timestamp_ntz")).cast("string")
