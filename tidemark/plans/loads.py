@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import datasets as ds
+from tidemark.plans import derived
 from tidemark.plans.sync import sync_chunked_upsert, sync_init
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
@@ -96,6 +97,31 @@ def ds_industry_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loaded(spark, ds.INDUSTRY_INDEX_MEMBERS, base_dir, ds.INDEX_MEMBER_COLUMNS)
 
 
+def ds_stock_suspensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trading halts derived from runs of halted days in the daily prices."""
+    return _loaded(spark, derived.SUSPENSIONS, base_dir, derived.SUSPENSION_COLUMNS)
+
+
+def ds_stock_dividends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dividend and adjustment events derived from changes of the adjustment factor."""
+    return _loaded(spark, derived.DIVIDENDS, base_dir, derived.DIVIDEND_COLUMNS)
+
+
+def ds_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily open, high, low and close of every index, with the index's security id."""
+    return _loaded(spark, derived.INDEX_PRICES, base_dir, derived.INDEX_PRICE_COLUMNS)
+
+
+def ds_sector_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily open, high, low and close of the sector indexes."""
+    return _loaded(spark, derived.SECTOR_INDEX_PRICES, base_dir, derived.FAMILY_INDEX_PRICE_COLUMNS)
+
+
+def ds_industry_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily open, high, low and close of the industry indexes."""
+    return _loaded(spark, derived.INDUSTRY_INDEX_PRICES, base_dir, derived.FAMILY_INDEX_PRICE_COLUMNS)
+
+
 def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock prices written in folders by trade year, sorted by symbol and date, read back.
 
