@@ -178,3 +178,11 @@ def test_timestamps_compare_without_zone_shift(spark):
         assert got == [("a", dt.datetime(2022, 3, 13, 2, 30)), ("b", dt.datetime(2022, 3, 13, 2, 45))]
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_empty_partitioned_table_reads_and_merges(spark):
+    target = Table(scratch_path(spark, "t"), YEARLY)
+    create_table(spark, spark.createDataFrame([], SCHEMA), target)
+    assert target.read(spark).count() == 0
+    upsert_table(spark, target, spark.createDataFrame([("a", 1, 1, 1)], SCHEMA), ["id"])
+    assert _rows(target, spark) == [("a", 1, 1, 1)]

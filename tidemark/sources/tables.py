@@ -118,6 +118,24 @@ def _write(df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool =
     writer.parquet(path)
 
 
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _ensure_readable(spark: SparkSession, df: DataFrame, path: str, layout: Layout) -> None:
+    """Give an empty partitioned table a zero-row file, so its schema can be read.
+
+    Spark writes no file for a partitioned write of no rows. A zero-row file in
+    the NULL partition's folder carries the schema and adds no row.
+    """
+    if layout.partition_col is None:
+        return
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/{layout.partition_col}={NULL_PARTITION}")
+
+
 def _read_plain(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     df = spark.read.parquet(path)
     if layout.partition_col and layout.partition_col in df.columns:
@@ -136,6 +154,7 @@ def create_table(
         raise TableExistsError(f"target already exists: {table.path}")
     staging = fs.sibling(table.path, "staging")
     _write(df, staging, table.layout, "errorifexists")
+    _ensure_readable(spark, df, staging, table.layout)
     try:
         if check is not None:
             check(_read_plain(spark, staging, table.layout))
@@ -164,12 +183,14 @@ def replace_table(
     """
     staging = fs.sibling(table.path, "staging")
     _write(df, staging, table.layout, "errorifexists")
+    _ensure_readable(spark, df, staging, table.layout)
     try:
         staged = _read_plain(spark, staging, table.layout)
         if check is not None:
             check(staged)
         if table.exists(spark):
             _write(staged, table.path, table.layout, "overwrite")
+            _ensure_readable(spark, staged, table.path, table.layout)
         else:
             fs.rename(spark, staging, table.path)
             return table
