@@ -35,7 +35,8 @@ class Dataset:
     """A warehouse table and how it is derived from its sources.
 
     ``watermark`` is the column that orders changes (a modification time or a
-    business date); ``latest_by`` collapses revisions of one key to the
+    business date), ``source_watermark`` its name in the driving source when
+    that differs; ``latest_by`` collapses revisions of one key to the
     greatest by those columns, otherwise exact copies collapse and two
     different rows with one key fail the load.
     """
@@ -48,6 +49,12 @@ class Dataset:
     watermark: str | None = None
     latest_by: tuple[str, ...] | None = None
     drop_null_keys: bool = True
+    source_watermark: str | None = None
+
+    @property
+    def raw_watermark(self) -> str | None:
+        """The driving source's column that orders changes, before conversion."""
+        return self.source_watermark or self.watermark
 
     def rows(self, sources: Mapping[str, DataFrame]) -> DataFrame:
         """Converted rows, NULL keys removed, one row per key (revisions collapsed)."""

@@ -156,7 +156,7 @@ def sync_replace_if_newer(
     target's maximum of the watermark column; either side empty keeps it shut.
     """
     driving = driving or dataset.sources[0]
-    mark = watermark_gate(sources[driving], target.read(spark), dataset.watermark)
+    mark = watermark_gate(sources[driving], target.read(spark), dataset.raw_watermark, dataset.watermark)
     if mark is None:
         return LoadReport(skipped="no newer source rows")
     report = sync_replace(spark, dataset, sources, target)
@@ -202,7 +202,7 @@ def _incremental_mark(spark, dataset, sources, target, driving, source_col, enco
     """The raw source column and the target's mark, and whether the gate opens."""
     if not target.exists(spark):
         raise TableMissingError(f"target is missing: {target.path}")
-    source_col = source_col or dataset.watermark
+    source_col = source_col or dataset.raw_watermark
     s_max, t_max = maxima(sources[driving], target.read(spark), source_col, dataset.watermark, encode=encode)
     return source_col, t_max, gate_opens(s_max, t_max)
 
