@@ -11,7 +11,9 @@ from the daily price table itself:
   point.
 
 Each is a ``Dataset`` (keyed by a record id, refreshed by modification time)
-and loads with the same sync dataflows as a vendor table would.
+and loads with the same sync dataflows as a vendor table would. Their keys
+are built from a non-NULL symbol and a parsed day, so loads skip the pass
+that counts NULL keys; the key check on the staged rows still guards them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import parse_day_text
 from tidemark.functions.keys import composite_key
 from tidemark.operators.merge import latest_per_key
+from tidemark.operators.rolling import RollingSums, count_term, sample_covariance, sample_variance, sum_term
 from tidemark.plans.datasets import Dataset, convert_prices
+from tidemark.sources.raw import broadcast_if_small
 from tidemark.sources.tables import by_year
 
 
@@ -94,6 +98,7 @@ SUSPENSIONS = Dataset(
     convert=convert_suspensions,
     key=("object_id",),
     watermark="update_date",
+    drop_null_keys=False,
 )
 
 
@@ -154,6 +159,7 @@ DIVIDENDS = Dataset(
     convert=convert_dividends,
     key=("object_id",),
     watermark="update_date",
+    drop_null_keys=False,
 )
 
 
@@ -265,6 +271,7 @@ def index_prices_dataset(family: str | None) -> Dataset:
         key=("object_id",),
         layout=by_year("trade_date", "index_symbol", "trade_date", name="trade_year"),
         watermark="update_date",
+        drop_null_keys=False,
     )
 
 
@@ -272,3 +279,90 @@ INDEX_PRICES = index_prices_dataset(None)
 SECTOR_INDEX_PRICES = index_prices_dataset("sector")
 INDUSTRY_INDEX_PRICES = index_prices_dataset("industry")
 
+
+
+# --- period returns, variance, alpha and beta -------------------------------------------------
+
+# Row offsets of the period returns (a day, week, month, quarter, half year and year of
+# trading days) and the window lengths of the variance and market-model figures.
+RETURN_PERIODS = (1, 5, 20, 60, 120, 250)
+VARIANCE_WINDOWS = (20, 60, 250)
+BETA_WINDOWS = (60, 250)
+
+STOCK_YIELD_COLUMNS = (
+    ("object_id", "symbol", "trade_date", "adj_close")
+    + tuple(f"ret_{k}d" for k in RETURN_PERIODS)
+    + tuple(f"var_{k}d" for k in VARIANCE_WINDOWS)
+    + tuple(f"beta_{k}d" for k in BETA_WINDOWS)
+    + tuple(f"alpha_{k}d" for k in BETA_WINDOWS)
+    + ("market_ret", "update_date")
+)
+
+
+def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Period returns, return variances and market-model alpha and beta per stock and day.
+
+    Returns use the adjusted close (close times cumulative adjustment factor).
+    The market return of a day is the equal-weighted mean of all stocks'
+    daily returns; beta over ``k`` rows is ``covar_samp(r, m) / var_samp(m)``
+    over the days where both returns exist, and alpha the mean daily excess
+    ``mean(r) - beta * mean(m)``. A figure needs ``k`` rows and two returns in
+    its window. Window figures come from running sums (one incremental pass
+    per stock), and the market series, one row per trading day, joins to every
+    stock-day as a broadcast behind a size check.
+    """
+    p = _latest_prices(sources)
+    day = p.groupBy("symbol", "trade_date").agg(
+        F.max_by(F.struct("close_price", "adj_factor"), F.struct("update_date", "object_id")).alias("r"),
+        F.max("update_date").alias("update_date"),
+    )
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    adj = (F.col("r.close_price").cast("double") * F.col("r.adj_factor")).alias("adj_close")
+    x = day.select("symbol", "trade_date", "update_date", adj)
+
+    def ret(k: int) -> F.Column:
+        prev = F.lag("adj_close", k).over(w)
+        return F.when(prev > 0, F.col("adj_close") / prev - 1)
+
+    x = x.select("*", *[ret(k).alias(f"ret_{k}d") for k in RETURN_PERIODS])
+    market = x.groupBy("trade_date").agg(F.avg("ret_1d").alias("market_ret"))
+    x = x.join(broadcast_if_small(market, 100_000), "trade_date", "left")
+
+    r, m = F.col("ret_1d"), F.col("market_ret")
+    both = r.isNotNull() & m.isNotNull()
+    pr, pm = F.when(both, r), F.when(both, m)
+    sums = RollingSums(["symbol"], ["trade_date"])
+    x = sums.add(x, {
+        "n": count_term(r), "s": sum_term(r), "ss": sum_term(r * r),
+        "np": count_term(pr), "sr": sum_term(pr), "sm": sum_term(pm), "smm": sum_term(pm * pm),
+        "srm": sum_term(pr * pm),
+    })
+    figures = []
+    for k in VARIANCE_WINDOWS:
+        var = sample_variance(sums.last("n", k), sums.last("s", k), sums.last("ss", k))
+        figures.append(F.when(sums.full(k), var).alias(f"var_{k}d"))
+    betas, alphas = [], []
+    for k in BETA_WINDOWS:
+        n = sums.last("np", k)
+        sr, sm = sums.last("sr", k), sums.last("sm", k)
+        var_m = sample_variance(n, sm, sums.last("smm", k))
+        cov = sample_covariance(n, sr, sm, sums.last("srm", k))
+        ok = sums.full(k) & (var_m > 0)
+        beta = F.when(ok, cov / var_m)
+        betas.append(beta.alias(f"beta_{k}d"))
+        alphas.append(F.when(ok, sr / n - beta * sm / n).alias(f"alpha_{k}d"))
+    out = x.select("*", *figures, *betas, *alphas)
+    return out.select(
+        composite_key("symbol", _day_text("trade_date")).alias("object_id"), *STOCK_YIELD_COLUMNS[1:]
+    )
+
+
+STOCK_YIELD = Dataset(
+    name="stock_yield",
+    sources=("eod_prices",),
+    convert=convert_stock_yield,
+    key=("object_id",),
+    layout=by_year("trade_date", "symbol", "trade_date", name="trade_year"),
+    watermark="update_date",
+    drop_null_keys=False,
+)

@@ -107,6 +107,11 @@ def ds_stock_dividends(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loaded(spark, derived.DIVIDENDS, base_dir, derived.DIVIDEND_COLUMNS)
 
 
+def ds_stock_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily period returns, return variances and market-model alpha and beta of every stock."""
+    return _loaded(spark, derived.STOCK_YIELD, base_dir, derived.STOCK_YIELD_COLUMNS)
+
+
 def ds_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low and close of every index, with the index's security id."""
     return _loaded(spark, derived.INDEX_PRICES, base_dir, derived.INDEX_PRICE_COLUMNS)
