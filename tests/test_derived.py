@@ -85,3 +85,35 @@ def test_index_levels_chain_equal_weighted_returns(spark):
     assert got["20230103"]["close_price"] == D("100.0000")
     assert got["20230104"]["close_price"] == D("100.0000")
     assert got["20230103"]["high_price"] == D(str(round(100 * ((12 / 10 + 19 / 20) / 2), 4)))
+
+
+def test_stock_yield_matches_brute_force(spark):
+    from tidemark.plans.derived import convert_stock_yield
+
+    days = [dt.date(2022, 1, 3) + dt.timedelta(days=i) for i in range(70)]
+    closes = {
+        "A.SHN": [10 + ((i * 7) % 5) * 0.3 + i * 0.05 for i in range(70)],
+        "B.SHN": [20 + ((i * 3) % 7) * 0.2 - i * 0.02 for i in range(70)],
+    }
+    rows = []
+    for sym, series in closes.items():
+        for i, (d, c) in enumerate(zip(days, series)):
+            rows.append(_price(f"{sym}{i}", sym, d.strftime("%Y%m%d"), f"{c:.4f}"))
+    got = {(r["symbol"], r["trade_date"]): r for r in convert_stock_yield({"eod_prices": spark.createDataFrame(rows, PRICE_SCHEMA)}).collect()}
+    px = {s: [float(f"{c:.4f}") for c in v] for s, v in closes.items()}
+    ret = {s: [None] + [v[i] / v[i - 1] - 1 for i in range(1, len(v))] for s, v in px.items()}
+    mkt = [None] + [(ret["A.SHN"][i] + ret["B.SHN"][i]) / 2 for i in range(1, 70)]
+    t = 65
+    r = ret["A.SHN"][t - 59:t + 1]
+    m = mkt[t - 59:t + 1]
+    mr, mm = sum(r) / 60, sum(m) / 60
+    cov = sum((a - mr) * (b - mm) for a, b in zip(r, m)) / 59
+    var_m = sum((b - mm) ** 2 for b in m) / 59
+    row = got[("A.SHN", days[t])]
+    assert math.isclose(row["ret_5d"], px["A.SHN"][t] / px["A.SHN"][t - 5] - 1, rel_tol=1e-12)
+    assert math.isclose(row["beta_60d"], cov / var_m, rel_tol=1e-9)
+    assert math.isclose(row["alpha_60d"], mr - cov / var_m * mm, rel_tol=1e-7, abs_tol=1e-12)
+    var20 = ret["A.SHN"][t - 19:t + 1]
+    mean20 = sum(var20) / 20
+    assert math.isclose(row["var_20d"], sum((a - mean20) ** 2 for a in var20) / 19, rel_tol=1e-9)
+    assert got[("A.SHN", days[58])]["beta_60d"] is None

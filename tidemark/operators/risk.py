@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.rolling import RollingSums, count_term, sample_variance, sum_term
+
 # Trading days in a year, used to annualise daily figures.
 TRADING_DAYS_PER_YEAR = 250
 
@@ -29,21 +31,24 @@ def rolling_volatility(changes: DataFrame, windows: tuple[int, ...] = (20, 250),
 
     The window of a row is that row and the ``k - 1`` rows before it. A figure
     is NULL when the window has fewer than ``k`` rows or fewer than two
-    non-NULL rates.
+    non-NULL rates. Window sums come from running sums, so the cost per row
+    does not grow with ``k``.
     """
-    base = Window.partitionBy("product_num").orderBy("trade_date")
     rate = F.col("chg_rate_d")
+    sums = RollingSums(["product_num"], ["trade_date"])
+    x = sums.add(
+        changes.select("product_num", "trade_date", "chg_rate_d"),
+        {"n": count_term(rate), "s": sum_term(rate), "ss": sum_term(rate * rate),
+         "dd": sum_term(_down_square(rate))},
+    )
     cols = [F.col("product_num"), F.col("trade_date")]
     for k in windows:
-        frame = base.rowsBetween(-(k - 1), 0)
-        full = (F.count(F.lit(1)).over(frame) >= k) & (F.count(rate).over(frame) >= 2)
-        cols.append(F.when(full, F.stddev_samp(rate).over(frame) * _ANNUAL).alias(f"vol_{k}"))
-    frame = base.rowsBetween(-(downside - 1), 0)
-    full = (F.count(F.lit(1)).over(frame) >= downside) & (F.count(rate).over(frame) >= 2)
-    cols.append(
-        F.when(full, F.sqrt(F.avg(_down_square(rate)).over(frame)) * _ANNUAL).alias(f"downside_vol_{downside}")
-    )
-    return changes.select(*cols)
+        var = sample_variance(sums.last("n", k), sums.last("s", k), sums.last("ss", k))
+        cols.append(F.when(sums.full(k), F.sqrt(var) * _ANNUAL).alias(f"vol_{k}"))
+    n = sums.last("n", downside)
+    down = F.sqrt(sums.last("dd", downside) / n) * _ANNUAL
+    cols.append(F.when(sums.full(downside) & (n >= 2), down).alias(f"downside_vol_{downside}"))
+    return x.select(*cols)
 
 
 def max_drawdown(changes: DataFrame) -> DataFrame:
