@@ -174,3 +174,30 @@ def test_ordered_page_covers_each_row_once(spark):
         assert [r["pos"] for r in page] == list(range(offset + 1, offset + 1 + len(page)))
     assert sizes == [10, 10, 10, 10, 9]
     assert sorted(seen) == list(range(49))
+
+
+def test_asof_join_matches_brute_force(spark):
+    from tidemark.operators.asof import asof_join
+
+    left = spark.createDataFrame(
+        [("A", 1), ("A", 3), ("A", 5), ("B", 2), ("C", 9), ("A", None)], "k string, t int"
+    )
+    right = spark.createDataFrame(
+        [("A", 1, "a1", 0), ("A", 3, "a3x", 0), ("A", 3, "a3y", 1), ("A", None, "never", 9), ("B", 4, "b4", 0)],
+        "k string, t int, v string, rank int",
+    )
+    def key(row):
+        return (row[0], row[1] is None, row[1] or 0)
+
+    got = sorted(
+        ((r["k"], r["t"], r["m"]["v"] if r["m"] else None)
+         for r in asof_join(left, right, ["k"], "t", "t", ["v"], tie_break=[F.col("rank")], name="m").collect()),
+        key=key,
+    )
+    rrows = [tuple(r) for r in right.collect()]
+    expected = []
+    for k, t in [tuple(r) for r in left.collect()]:
+        cands = [r for r in rrows if r[0] == k and r[1] is not None and t is not None and r[1] <= t]
+        best = max(cands, key=lambda r: (r[1], r[3]))[2] if cands else None
+        expected.append((k, t, best))
+    assert got == sorted(expected, key=key)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import datasets as ds
-from tidemark.plans import derived
+from tidemark.plans import derived, fundamentals
 from tidemark.plans.sync import sync_chunked_upsert, sync_init
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
@@ -112,6 +112,21 @@ def ds_stock_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loaded(spark, derived.STOCK_YIELD, base_dir, derived.STOCK_YIELD_COLUMNS)
 
 
+def ds_stock_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily stock market value, multiples, turnover and 52-week range."""
+    return _loaded(spark, fundamentals.STOCK_INDICATORS, base_dir, fundamentals.STOCK_INDICATOR_COLUMNS)
+
+
+def ds_index_financials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index-level income statement figures per reporting period."""
+    return _loaded(spark, fundamentals.INDEX_FINANCIALS, base_dir, fundamentals.INDEX_FINANCIAL_COLUMNS)
+
+
+def ds_index_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index market value and multiples from its members."""
+    return _loaded(spark, fundamentals.INDEX_VALUATION, base_dir, fundamentals.INDEX_VALUATION_COLUMNS)
+
+
 def ds_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low and close of every index, with the index's security id."""
     return _loaded(spark, derived.INDEX_PRICES, base_dir, derived.INDEX_PRICE_COLUMNS)
