@@ -36,9 +36,9 @@ def test_scan_reads_only_needed_columns(spark, sf001, capsys):
     assert re.search(r"ReadSchema: struct<close_price:decimal\(20,4\)>", plan)
 
 
-def test_top_holdings_limits_each_group_before_the_shuffle(spark, sf001, capsys):
+def test_top_holdings_reads_positions_once(spark, sf001, capsys):
     plan = _plan(portfolio.top_holdings(spark, sf001), capsys)
-    assert "WindowGroupLimit" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
@@ -56,9 +56,16 @@ class Dataset:
         """The driving source's column that orders changes, before conversion."""
         return self.source_watermark or self.watermark
 
-    def rows(self, sources: Mapping[str, DataFrame]) -> DataFrame:
-        """Converted rows, NULL keys removed, one row per key (revisions collapsed)."""
+    def rows(self, sources: Mapping[str, DataFrame], null_keys: Observation | None = None) -> DataFrame:
+        """Converted rows, NULL keys removed, one row per key (revisions collapsed).
+
+        With ``null_keys``, the number of converted rows with a NULL key part
+        is observed as ``removed`` while the rows are computed, without a pass
+        of its own.
+        """
         conv = self.convert(sources)
+        if null_keys is not None:
+            conv = conv.observe(null_keys, F.sum(F.when(self._null_key(), 1).otherwise(0)).alias("removed"))
         if self.drop_null_keys:
             for k in self.key:
                 conv = conv.filter(F.col(k).isNotNull())
@@ -66,13 +73,15 @@ class Dataset:
             return latest_per_key(conv, list(self.key), list(self.latest_by))
         return conv.distinct()
 
-    def null_key_rows(self, sources: Mapping[str, DataFrame]) -> DataFrame:
-        """Converted rows whose key has a NULL part; they are removed from loads."""
-        conv = self.convert(sources)
+    def _null_key(self) -> Column:
         cond = F.lit(False)
         for k in self.key:
             cond = cond | F.col(k).isNull()
-        return conv.filter(cond)
+        return cond
+
+    def null_key_rows(self, sources: Mapping[str, DataFrame]) -> DataFrame:
+        """Converted rows whose key has a NULL part; they are removed from loads."""
+        return self.convert(sources).filter(self._null_key())
 
 
 def _one(sources: Mapping[str, DataFrame], name: str) -> DataFrame:

@@ -172,15 +172,9 @@ def index_constituents_as_of(
     )
 
 
-def industry_on_day(days: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The industry code each ``(symbol, trade_date)`` of ``days`` held on that day.
-
-    A symbol's industry on day ``x`` is its assignment with a parsed entry date
-    on or before ``x`` and no removal date or a parsed one after ``x``; among
-    several, the greatest entry date, then the greatest record id. Days with no
-    valid assignment are absent from the result.
-    """
-    a = assignments.distinct().select(
+def _assignment_intervals(assignments: DataFrame) -> DataFrame:
+    """Distinct assignments with parsed entry and removal days; unparsable entries dropped."""
+    return assignments.distinct().select(
         "symbol",
         "industry_code",
         "object_id",
@@ -188,24 +182,46 @@ def industry_on_day(days: DataFrame, assignments: DataFrame) -> DataFrame:
         F.col("remove_date").alias("remove_raw"),
         parse_day_text("remove_date").alias("remove"),
     ).filter(F.col("entry").isNotNull())
-    j = days.join(a, "symbol").filter(
-        (F.col("entry") <= F.col("trade_date"))
-        & (F.col("remove_raw").isNull() | (F.col("remove") > F.col("trade_date")))
-    )
-    return j.groupBy("symbol", "trade_date").agg(
-        F.max_by("industry_code", F.struct("entry", "object_id")).alias("industry_code")
+
+
+def _valid_on(day: F.Column) -> F.Column:
+    return (F.col("entry") <= day) & (F.col("remove_raw").isNull() | (F.col("remove") > day))
+
+
+def with_industry_on_day(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``rows`` (unique, with ``symbol`` and ``trade_date``) plus the ``industry_code`` held that day.
+
+    A symbol's industry on day ``x`` is its assignment with a parsed entry date
+    on or before ``x`` and no removal date or a parsed one after ``x``; among
+    several, the greatest entry date, then the greatest record id; NULL if
+    none. The match is a left join on the symbol with the interval in the join
+    condition, against assignments that are broadcast behind a size check;
+    the pick is grouped by the row's own columns, which the input's
+    partitioning already clusters, so it needs no further shuffle.
+    """
+    a = broadcast_if_small(_assignment_intervals(assignments)).alias("a")
+    r = rows.alias("r")
+    cond = (F.col("r.symbol") == F.col("a.symbol")) & _valid_on(F.col("r.trade_date"))
+    j = r.join(a, cond, "left")
+    return j.groupBy(*[F.col(f"r.{c}") for c in rows.columns]).agg(
+        F.max_by("a.industry_code", F.struct("a.entry", "a.object_id")).alias("industry_code")
     )
 
 
 def industry_as_of_from(assignments: DataFrame, codes: DataFrame, as_of: dt.date) -> DataFrame:
     """Each security's industry and top-level sector on ``as_of``."""
-    symbols = assignments.select("symbol").distinct().withColumn("trade_date", F.lit(as_of))
-    held = industry_on_day(symbols, assignments).withColumn("level1_code", F.substring("industry_code", 1, 2))
-    names = broadcast_if_small(codes.select("industry_code", "industry_name"))
+    held = (
+        _assignment_intervals(assignments)
+        .filter(_valid_on(F.lit(as_of)))
+        .groupBy("symbol")
+        .agg(F.max_by("industry_code", F.struct("entry", "object_id")).alias("industry_code"))
+        .withColumn("level1_code", F.substring("industry_code", 1, 2))
+    )
+    names = codes.select("industry_code", "industry_name")
     level1 = names.select(F.col("industry_code").alias("level1_code"), F.col("industry_name").alias("level1_name"))
     return (
-        held.join(names, "industry_code", "left")
-        .join(level1, "level1_code", "left")
+        held.join(broadcast_if_small(names), "industry_code", "left")
+        .join(broadcast_if_small(level1), "level1_code", "left")
         .select("symbol", "industry_code", "industry_name", "level1_code", "level1_name")
     )
 

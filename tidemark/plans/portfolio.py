@@ -18,7 +18,7 @@ from tidemark.operators.horizons import net_value_changes, net_value_changes_sin
 from tidemark.operators import risk as risk_ops
 from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volatility
 from tidemark.plans.datasets import LEDGER, POSITIONS, PRICES, VALUATIONS
-from tidemark.plans.market import industry_on_day
+from tidemark.plans.market import with_industry_on_day
 from tidemark.sources.raw import read_source
 
 
@@ -196,22 +196,22 @@ def holdings_vs_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_holdings_from(positions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest holdings of each fund on each day, with their weight.
 
-    The rank filter sits directly on a ``row_number`` window, which Spark
-    plans with a partial per-group limit before the shuffle, so at most ``k``
-    rows per group and task cross the network however large a fund's day is.
-    Day totals are a separate grouped sum with map-side partial aggregation.
+    Rank and day total come from one window over ``(product_num, trade_date)``,
+    so the holdings are read and de-duplicated once. A fund's holdings on one
+    day are bounded by the securities it can hold, so even the largest fund's
+    group stays small; copies were already collapsed map-side by the
+    de-duplication before this shuffle.
     """
-    day_keys = ["product_num", "trade_date"]
-    order = Window.partitionBy(*day_keys).orderBy(
+    day = Window.partitionBy("product_num", "trade_date")
+    order = day.orderBy(
         F.col("stock_value").desc_nulls_last(), "stock_id", "exch_id", "product_account_type", "bs_flag",
         F.col("hedge_flag").asc_nulls_first(),
     )
-    ranked = positions.select(
+    x = positions.select(
         "product_num", "trade_date", "stock_id", "exch_id", "product_account_type", "bs_flag", "stock_value",
         F.row_number().over(order).alias("rank"),
+        F.sum("stock_value").over(day).alias("_total"),
     ).filter(F.col("rank") <= k)
-    totals = positions.groupBy(*day_keys).agg(F.sum("stock_value").alias("_total"))
-    x = ranked.join(totals, day_keys)
     weight = F.when(F.col("_total") != 0, F.col("stock_value").cast("double") / F.col("_total").cast("double"))
     return x.select(
         "product_num", "trade_date", F.col("rank").cast("int").alias("rank"), "stock_id", "exch_id",
@@ -228,20 +228,18 @@ def industry_exposure_from(positions: DataFrame, assignments: DataFrame) -> Data
     """Each fund's daily equity value by top-level industry of the held stocks.
 
     Holdings are first summed per fund, day and security (map-side partial
-    sums), then each distinct ``(security, day)`` is matched to the industry it
-    held that day; the match is an equi-join on the security followed by a
-    filter on the validity interval, and its size is bounded by a security's
-    assignments, not by the number of holdings.
+    sums); each of those rows is then tagged with the industry its security
+    held that day and the values are summed per top-level industry. The
+    holdings are read once, and the fund's day total is a window over the
+    small per-industry result.
     """
     eq = positions.filter(F.col("stock_type") == "E")
     per_sec = eq.groupBy(
         "product_num",
         F.to_date("trade_date").alias("trade_date"),
         F.concat(F.col("stock_id"), F.lit("."), F.col("exch_id")).alias("symbol"),
-    ).agg(F.sum("stock_value").alias("value"), F.count(F.lit(1)).alias("_rows"))
-    days = per_sec.select("symbol", "trade_date").distinct()
-    industry = industry_on_day(days, assignments)
-    tagged = per_sec.join(industry, ["symbol", "trade_date"], "left").withColumn(
+    ).agg(F.sum("stock_value").alias("value"))
+    tagged = with_industry_on_day(per_sec, assignments).withColumn(
         "level1_code", F.substring("industry_code", 1, 2)
     )
     by_group = tagged.groupBy("product_num", "trade_date", "level1_code").agg(

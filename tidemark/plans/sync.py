@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions._util import typed_lit
@@ -129,10 +129,11 @@ def sync_init(spark: SparkSession, dataset: Dataset, sources: Sources, target: T
 
     Fails, writing nothing, if the target exists or the key is repeated.
     """
-    removed = dataset.null_key_rows(sources).count() if dataset.drop_null_keys else 0
+    obs = Observation(f"{dataset.name}_null_keys")
+    create_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset))
+    removed = int(obs.get.get("removed") or 0)
     if removed:
         log.warning("%s: removed %d rows with a NULL key part", dataset.name, removed)
-    create_table(spark, _load_rows(dataset, sources), target, check=_check_key(dataset))
     return LoadReport(null_keys_removed=removed)
 
 
@@ -142,8 +143,9 @@ def sync_replace(spark: SparkSession, dataset: Dataset, sources: Sources, target
     The new contents are staged and checked before the target changes, so a
     failure leaves the old target intact.
     """
-    removed = dataset.null_key_rows(sources).count() if dataset.drop_null_keys else 0
-    replace_table(spark, _load_rows(dataset, sources), target, check=_check_key(dataset))
+    obs = Observation(f"{dataset.name}_null_keys")
+    replace_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset))
+    removed = int(obs.get.get("removed") or 0)
     return LoadReport(null_keys_removed=removed)
 
 

@@ -1,9 +1,9 @@
 """Warehouse tables stored as Parquet directories, and the ways they change.
 
 A :class:`Table` is a path plus a :class:`Layout`. The layout clusters rows for
-lookups: rows are range-partitioned and sorted by the layout's columns before
-they are written, so Parquet min/max statistics let date and entity filters
-skip files, and an optional derived partition column (a year, for instance)
+lookups: rows are partitioned and sorted by the layout's columns before they
+are written, so Parquet min/max statistics let date and entity filters skip
+row groups, and an optional derived partition column (a year, for instance)
 lets a keyed merge rewrite only the partitions it touches.
 
 Every change is staged or scoped so that a failure leaves the old table
@@ -50,7 +50,7 @@ class Layout:
     ``partition_col`` names a stored integer column derived from each row by
     ``partition_expr`` (for example the year of a date); it is written as a
     folder level and is not part of the table's own columns. ``sort_by`` lists
-    the columns rows are range-partitioned and sorted by inside each folder.
+    the columns rows are clustered and sorted by inside each folder.
     """
 
     partition_col: str | None = None
@@ -105,12 +105,24 @@ class MergeResult:
     matched: int
 
 
+# Most rows in one written file, so files stay a bounded size however large a load is.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def _write(df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool = False) -> None:
+    """Write rows laid out by ``layout``.
+
+    Rows are hash-partitioned on all layout columns (fine-grained, so no single
+    folder or hot value lands in one task) and sorted within each task, so each
+    file covers narrow ranges of the sort columns and its row-group statistics
+    let lookups skip it. Hash partitioning evaluates the input once; a range
+    partitioning would first run it again to sample boundaries.
+    """
     out = layout.with_partition(df)
     order = ([layout.partition_col] if layout.partition_col else []) + list(layout.sort_by)
     if order:
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = out.write.mode(mode)
+        out = out.repartition(*order).sortWithinPartitions(*order)
+    writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if layout.partition_col:
