@@ -41,7 +41,6 @@ Sources = Mapping[str, DataFrame]
 class LoadReport:
     """What a load did. ``skipped`` carries the reason when the gate stayed shut."""
 
-    rows_in: int | None = None
     null_keys_removed: int | None = None
     inserted: int | None = None
     matched: int | None = None
