@@ -43,6 +43,7 @@ def merge_rows(
     keys: list[str],
     how: str = "update",
     condition: Callable[[Column, Column], Column] | None = None,
+    broadcast_source: bool = False,
 ) -> DataFrame:
     """Rows of ``target`` after merging ``source`` on ``keys``; never deletes.
 
@@ -53,12 +54,17 @@ def merge_rows(
       ``condition(old, new)`` is true, with ``old`` and ``new`` struct columns
       of the two rows; false or NULL keeps the target row. New keys are inserted.
 
-    ``source`` columns are aligned to ``target`` by name.
+    ``source`` columns are aligned to ``target`` by name. With
+    ``broadcast_source`` (for a source whose size the caller has checked), the
+    source's keys are shipped to every task, so the target is never shuffled.
     """
     cols = target.columns
     src = source.select(*cols)
+    src_keys = src.select(*keys)
+    if broadcast_source:
+        src_keys = F.broadcast(src_keys)
     if how == "update":
-        return target.join(src.select(*keys), keys, "left_anti").unionByName(src)
+        return target.join(src_keys, keys, "left_anti").unionByName(src)
     if how == "ignore":
         return target.unionByName(src.join(target.select(*keys), keys, "left_anti"))
     if how != "conditional":

@@ -251,16 +251,25 @@ def upsert_table(
         delta.unpersist()
 
 
+# Largest merge source, in rows, whose keys are broadcast to every task of a merge.
+BROADCAST_DELTA_ROWS = 2_000_000
+
+
 def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique) -> MergeResult:
     if not delta_is_unique:
         require_unique_keys(delta, keys, what="merge source")
     layout = table.layout
     stored = table.read_stored(spark)
+    # A small delta's keys go to every task, so the target's key column is
+    # scanned in place and never shuffled; a large delta falls back to a
+    # shuffle join.
+    small = delta.limit(BROADCAST_DELTA_ROWS + 1).count() <= BROADCAST_DELTA_ROWS
 
     if layout.partition_col is None:
-        matched = stored.join(delta.select(*keys), keys, "left_semi").count()
+        delta_keys = F.broadcast(delta.select(*keys)) if small else delta.select(*keys)
+        matched = stored.join(delta_keys, keys, "left_semi").count()
         inserted = delta.count() - matched
-        merged = merge_rows(stored, delta, keys, how=how, condition=condition)
+        merged = merge_rows(stored, delta, keys, how=how, condition=condition, broadcast_source=small)
         replace_table(spark, merged, table)
         return MergeResult(inserted=inserted, matched=matched)
 
@@ -268,9 +277,10 @@ def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique
     # the delta matches, and how many delta rows land in it.
     pcol = layout.partition_col
     zero = F.lit(0).cast("long")
+    hits = delta.select(*keys, F.lit(1).cast("long").alias("_hit"))
     target_side = (
         stored.select(*keys, pcol)
-        .join(delta.select(*keys, F.lit(1).cast("long").alias("_hit")), keys, "left")
+        .join(F.broadcast(hits) if small else hits, keys, "left")
         .select(pcol, F.lit(1).cast("long").alias("n"), F.coalesce("_hit", zero).alias("hits"), zero.alias("d"))
     )
     delta_side = layout.with_partition(delta).select(
@@ -290,11 +300,11 @@ def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique
         return MergeResult(inserted=0, matched=0)
     emptied = how == "update" and any(r["n"] > 0 and r["n"] == r["hits"] and r["d"] == 0 for r in stats)
     if emptied:
-        merged = merge_rows(table.read(spark), delta, keys, how=how, condition=condition)
+        merged = merge_rows(table.read(spark), delta, keys, how=how, condition=condition, broadcast_source=small)
         replace_table(spark, merged, table)
         return MergeResult(inserted=inserted, matched=matched)
     scope = stored.filter(_partition_filter(pcol, affected)).drop(pcol)
-    merged = merge_rows(scope, delta, keys, how=how, condition=condition)
+    merged = merge_rows(scope, delta, keys, how=how, condition=condition, broadcast_source=small)
     _write(merged, table.path, layout, "overwrite", dynamic=True)
     return MergeResult(inserted=inserted, matched=matched)
 
