@@ -186,3 +186,23 @@ def test_empty_partitioned_table_reads_and_merges(spark):
     assert target.read(spark).count() == 0
     upsert_table(spark, target, spark.createDataFrame([("a", 1, 1, 1)], SCHEMA), ["id"])
     assert _rows(target, spark) == [("a", 1, 1, 1)]
+
+
+def test_chunked_insert_bounds_files_and_loads_each_row_once(spark):
+    import glob
+
+    from tidemark.plans.sync import sync_chunked_insert
+
+    rows = [(f"k{i:03d}", i % 5, i, i) for i in range(230)]
+    src = {"src": spark.createDataFrame(rows, SCHEMA)}
+    target = Table(scratch_path(spark, "t"))
+    plain = Dataset(name="plain", sources=("src",), convert=lambda s: s["src"], key=("id",), watermark="t")
+    sync_chunked_insert(spark, plain, src, target, piece_rows=40)
+    assert _rows(target, spark) == sorted(rows)
+    files = glob.glob(target.path.replace("file:", "") + "/*.parquet")
+    assert files and all(spark.read.parquet("file:" + f).count() <= 40 for f in files)
+    more = {"src": spark.createDataFrame([("z1", 1, 1, 1)], SCHEMA)}
+    sync_chunked_insert(spark, plain, more, target, piece_rows=40)
+    assert len(_rows(target, spark)) == 231
+    with pytest.raises(KeyViolation):
+        sync_chunked_insert(spark, plain, more, target, piece_rows=40)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import datasets as ds
 from tidemark.plans import derived, fundamentals
-from tidemark.plans.sync import sync_chunked_upsert, sync_init
+from tidemark.plans.sync import sync_chunked_insert, sync_chunked_upsert, sync_init
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
 from tidemark.sources.tables import Table
@@ -37,6 +37,16 @@ def _loaded(spark: SparkSession, dataset: ds.Dataset, base_dir: str, columns) ->
     return load_dataset(spark, dataset, base_dir).read(spark).select(*columns)
 
 
+# Rows per piece when a large fund table is loaded piece by piece.
+FUND_PIECE_ROWS = 1_000_000
+
+
+def _loaded_in_pieces(spark: SparkSession, dataset: ds.Dataset, base_dir: str, columns) -> DataFrame:
+    target = Table(scratch_path(spark, dataset.name), dataset.layout)
+    sync_chunked_insert(spark, dataset, dataset_sources(spark, dataset, base_dir), target, FUND_PIECE_ROWS)
+    return target.read(spark).select(*columns)
+
+
 def ds_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fund master as a table keyed by fund number."""
     return _loaded(spark, ds.PRODUCTS, base_dir, ds.PRODUCT_COLUMNS)
@@ -48,13 +58,13 @@ def ds_product_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ds_product_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily fund holdings with parsed instants, cleaned flags and a seven-part key."""
-    return _loaded(spark, ds.POSITIONS, base_dir, ds.POSITION_COLUMNS)
+    """Daily fund holdings with parsed instants, cleaned flags and a seven-part key, loaded in bounded pieces."""
+    return _loaded_in_pieces(spark, ds.POSITIONS, base_dir, ds.POSITION_COLUMNS)
 
 
 def ds_product_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fund ledger balances with the fund's name, NAV and assets and a composite key."""
-    return _loaded(spark, ds.LEDGER, base_dir, ds.LEDGER_COLUMNS)
+    """Fund ledger balances with the fund's name, NAV and assets and a composite key, loaded in bounded pieces."""
+    return _loaded_in_pieces(spark, ds.LEDGER, base_dir, ds.LEDGER_COLUMNS)
 
 
 def ds_stock_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -264,6 +264,33 @@ def sync_append_incremental(
 # --- chunked loads --------------------------------------------------------------
 
 
+def sync_chunked_insert(
+    spark: SparkSession, dataset: Dataset, sources: Sources, target: Table, piece_rows: int
+) -> LoadReport:
+    """Convert a large extract and load it in files of at most ``piece_rows`` rows.
+
+    The extract is converted and written by all tasks at once; each output
+    file holds at most ``piece_rows`` rows, and every row is written once. A
+    missing target is created (key checked before it is published); an
+    existing one is appended to, after checking that no new key is stored.
+    """
+    if piece_rows <= 0:
+        raise ValueError("piece size must be positive")
+    keys = list(dataset.key)
+    if not target.exists(spark):
+        obs = Observation(f"{dataset.name}_null_keys")
+        create_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset),
+                     max_records_per_file=piece_rows)
+        return LoadReport(null_keys_removed=int(obs.get.get("removed") or 0))
+    rows = dataset.rows(sources).checkpoint(eager=True)
+    require_unique_keys(rows, keys, what=f"{dataset.name} extract")
+    clash = rows.select(*keys).join(target.read(spark).select(*keys), keys, "left_semi").limit(1).collect()
+    if clash:
+        raise KeyViolation(f"{dataset.name}: loaded key already stored: {tuple(clash[0])}")
+    append_to_table(spark, target, rows, max_records_per_file=piece_rows)
+    return LoadReport(inserted=rows.count())
+
+
 def sync_chunked_upsert(
     spark: SparkSession,
     dataset: Dataset,

@@ -109,7 +109,9 @@ class MergeResult:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _write(df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool = False) -> None:
+def _write(
+    df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool = False, max_records: int | None = None
+) -> None:
     """Write rows laid out by ``layout``.
 
     Rows are hash-partitioned on all layout columns (fine-grained, so no single
@@ -122,7 +124,7 @@ def _write(df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool =
     order = ([layout.partition_col] if layout.partition_col else []) + list(layout.sort_by)
     if order:
         out = out.repartition(*order).sortWithinPartitions(*order)
-    writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = out.write.mode(mode).option("maxRecordsPerFile", max_records or MAX_RECORDS_PER_FILE)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if layout.partition_col:
@@ -160,12 +162,13 @@ def create_table(
     df: DataFrame,
     table: Table,
     check: Callable[[DataFrame], None] | None = None,
+    max_records_per_file: int | None = None,
 ) -> Table:
     """First load: fail if the target exists; stage, check, then publish by rename."""
     if table.exists(spark):
         raise TableExistsError(f"target already exists: {table.path}")
     staging = fs.sibling(table.path, "staging")
-    _write(df, staging, table.layout, "errorifexists")
+    _write(df, staging, table.layout, "errorifexists", max_records=max_records_per_file)
     _ensure_readable(spark, df, staging, table.layout)
     try:
         if check is not None:
@@ -349,11 +352,13 @@ def delete_from_table(spark: SparkSession, table: Table, predicate: Column) -> i
     return deleted
 
 
-def append_to_table(spark: SparkSession, table: Table, rows: DataFrame) -> None:
+def append_to_table(
+    spark: SparkSession, table: Table, rows: DataFrame, max_records_per_file: int | None = None
+) -> None:
     """Append rows; the caller is responsible for key collisions."""
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
-    _write(rows, table.path, table.layout, "append")
+    _write(rows, table.path, table.layout, "append", max_records=max_records_per_file)
 
 
 def write_with_mode(spark: SparkSession, table: Table, rows: DataFrame, mode: str) -> str:
