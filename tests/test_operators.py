@@ -201,3 +201,28 @@ def test_asof_join_matches_brute_force(spark):
         best = max(cands, key=lambda r: (r[1], r[3]))[2] if cands else None
         expected.append((k, t, best))
     assert got == sorted(expected, key=key)
+
+
+def test_parent_delete_variants(spark):
+    from tidemark.operators.integrity import cascade_delete, restrict_parent_delete, set_null_on_parent_delete
+
+    parent = spark.createDataFrame([(1, 4), (2, 1)], "k int, status int")
+    child = spark.createDataFrame([(1, "x"), (2, "y"), (9, "z"), (1, "x")], "k int, v string")
+    doomed = F.col("status") == 4
+    kept_parents, kept_children = cascade_delete(parent, child, doomed, ["k"])
+    assert _sorted(kept_parents) == [(2, 1)]
+    assert _sorted(kept_children) == [(2, "y"), (9, "z")]
+    nulled = sorted(set_null_on_parent_delete(parent, child, doomed, ["k"]).collect(), key=lambda r: r["v"])
+    assert [(r["k"], r["v"]) for r in nulled] == [(None, "x"), (None, "x"), (2, "y"), (9, "z")]
+    with pytest.raises(RuntimeError):
+        restrict_parent_delete(parent, child, doomed, ["k"])
+
+
+def test_conform_schema_renames_retypes_drops_and_adds(spark):
+    from tidemark.operators.integrity import conform_schema
+
+    df = spark.createDataFrame([(1, "a", 20220105, "m")], "n long, full string, d long, memo string")
+    out = conform_schema(df, rename={"full": "full_name"}, retype={"d": packed_day_to_date("d")}, drop=["memo"],
+                         add={"flag": F.lit(True)})
+    assert out.columns == ["n", "full_name", "d", "flag"]
+    assert tuple(out.first()) == (1, "a", dt.date(2022, 1, 5), True)
