@@ -70,3 +70,18 @@ def test_horizon_changes_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in net_value_changes(df.repartition(1)).collect())
     many = sorted(tuple(r) for r in net_value_changes(df.repartition(7)).collect())
     assert one == many
+
+
+@SETTINGS
+@given(
+    values=st.lists(st.one_of(st.none(), st.integers(-100, 100)), min_size=1, max_size=40),
+    k=st.integers(1, 9),
+)
+def test_sliding_extremes_match_brute_force(spark, values, k):
+    from tidemark.operators.rolling import with_sliding_extremes
+
+    df = spark.createDataFrame([("s", i, v) for i, v in enumerate(values)], "g string, i int, v int")
+    got = {r["i"]: (r["hi"], r["lo"]) for r in with_sliding_extremes(df, ["g"], "i", "v", k, ("hi", "lo")).collect()}
+    for i in range(len(values)):
+        window = [v for v in values[max(0, i - k + 1):i + 1] if v is not None]
+        assert got[i] == ((max(window), min(window)) if window else (None, None))

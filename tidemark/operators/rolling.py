@@ -64,3 +64,34 @@ def sample_variance(n: Column, s: Column, ss: Column) -> Column:
 def sample_covariance(n: Column, sx: Column, sy: Column, sxy: Column) -> Column:
     """Sample covariance from the count, the two sums and the sum of products."""
     return F.when(n >= 2, (sxy - sx * sy / n) / (n - 1))
+
+
+def with_sliding_extremes(
+    df: DataFrame, partition_by: list[str], order_by: str, value: str, k: int, names: tuple[str, str]
+) -> DataFrame:
+    """``df`` with the max and min of ``value`` over each row and the ``k - 1`` rows before it.
+
+    Sliding max and min have no running-sum form, and a sliding frame costs
+    ``k`` per row. Rows are cut into consecutive blocks of ``k`` per series;
+    a running extreme from each block's start and one from each block's end
+    (both incremental window passes) combine into the extreme of any ``k``
+    consecutive rows: the block-end running value ``k - 1`` rows back covers
+    the older part of the window, the block-start running value at the row
+    covers the rest. NULL values are ignored; windows shorter than ``k`` at a
+    series' start use the rows available.
+    """
+    series = Window.partitionBy(*partition_by).orderBy(order_by)
+    x = df.withColumn("_i", F.row_number().over(series) - 1).withColumn("_blk", F.floor(F.col("_i") / k))
+    block = Window.partitionBy(*partition_by, "_blk")
+    from_start = block.orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
+    from_end = block.orderBy(F.col("_i").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    v = F.col(value)
+    x = x.select(
+        "*",
+        F.max(v).over(from_start).alias("_pmax"), F.min(v).over(from_start).alias("_pmin"),
+        F.max(v).over(from_end).alias("_smax"), F.min(v).over(from_end).alias("_smin"),
+    )
+    back = k - 1
+    hi = F.greatest(F.lag("_smax", back).over(series), F.col("_pmax")) if back else F.col("_pmax")
+    lo = F.least(F.lag("_smin", back).over(series), F.col("_pmin")) if back else F.col("_pmin")
+    return x.select(*df.columns, hi.alias(names[0]), lo.alias(names[1]))
