@@ -17,7 +17,7 @@ def _plan(df, capsys) -> str:
 
 
 def test_all_horizons_share_one_window(spark, sf001, capsys):
-    plan = _plan(portfolio.net_value_change(spark, sf001), capsys)
+    plan = _plan(portfolio.net_value_change_rows(spark, sf001), capsys)
     assert len(re.findall(r"^\(\d+\) Window\b", plan, re.M)) == 1
 
 
@@ -43,7 +43,7 @@ def test_top_holdings_reads_positions_once(spark, sf001, capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [portfolio.net_value_change, portfolio.risk_volatility, portfolio.industry_exposure,
+    [portfolio.net_value_change_rows, portfolio.risk_volatility, portfolio.industry_exposure,
      portfolio.positions_market_value, market.stock_daily_returns, market.price_gaps_vs_calendar],
 )
 def test_no_python_udf_in_plans(spark, sf001, capsys, job):

@@ -19,7 +19,10 @@ from tidemark.operators import risk as risk_ops
 from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volatility
 from tidemark.plans.datasets import LEDGER, POSITIONS, PRICES, VALUATIONS
 from tidemark.plans.market import with_industry_on_day
+from tidemark.operators.merge import require_unique_keys
+from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
+from tidemark.sources.tables import Layout, Table, create_table
 
 
 def _sources(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -39,11 +42,32 @@ def position_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- net value change and risk ---------------------------------------------------
 
 
-def net_value_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily, monthly, quarterly and yearly net-value change of every fund."""
+def net_value_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily, monthly, quarterly and yearly net-value change of every fund, not stored."""
     return net_value_changes(valuation_rows(spark, base_dir))
 
 
+# The net-value change table: one row per fund and day, in folders by year.
+NET_VALUE_CHANGE_KEY = ("product_num", "trade_date")
+NET_VALUE_CHANGE_LAYOUT = Layout(
+    partition_col="trade_year",
+    partition_expr=lambda: F.year("trade_date"),
+    sort_by=("product_num", "trade_date"),
+)
+
+
+def net_value_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the net-value change table keyed by fund and day, and return it as stored."""
+    table = Table(scratch_path(spark, "net_value_change"), NET_VALUE_CHANGE_LAYOUT)
+    create_table(
+        spark,
+        net_value_change_rows(spark, base_dir),
+        table,
+        check=lambda df: require_unique_keys(df, list(NET_VALUE_CHANGE_KEY), what="net value change"),
+    )
+    return table.read(spark)
+
+
 def net_value_change_since(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
     """Net-value changes of dates after ``cutoff``, offsets counted over the full history."""
     return net_value_changes_since(valuation_rows(spark, base_dir), cutoff)
@@ -51,23 +75,23 @@ def net_value_change_since(spark: SparkSession, base_dir: str, cutoff: dt.date =
 
 def risk_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling 20- and 250-row annualised volatility and 250-row downside volatility."""
-    return rolling_volatility(net_value_change(spark, base_dir))
+    return rolling_volatility(net_value_change_rows(spark, base_dir))
 
 
 def risk_max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fund's largest peak-to-trough fall of net value, with dates and length."""
-    return max_drawdown(net_value_change(spark, base_dir))
+    return max_drawdown(net_value_change_rows(spark, base_dir))
 
 
 def risk_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Annualised return and volatility, Sharpe, Sortino and Calmar ratios per fund."""
-    changes = net_value_change(spark, base_dir)
+    changes = net_value_change_rows(spark, base_dir)
     return risk_ops.risk_ratios(changes, max_drawdown(changes))
 
 
 def net_value_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of each fund's daily net-value change rate."""
-    return rate_quartiles(net_value_change(spark, base_dir))
+    return rate_quartiles(net_value_change_rows(spark, base_dir))
 
 
 # --- valuation reports -------------------------------------------------------------
