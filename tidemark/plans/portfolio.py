@@ -17,11 +17,11 @@ from tidemark.functions.money import product_rounded
 from tidemark.operators.horizons import net_value_changes, net_value_changes_since
 from tidemark.operators import risk as risk_ops
 from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volatility
-from tidemark.plans.datasets import LEDGER, POSITIONS, PRICES, VALUATIONS
+from tidemark.plans.datasets import CALENDAR, LEDGER, POSITIONS, PRICES, VALUATIONS
 from tidemark.plans.market import with_industry_on_day
 from tidemark.operators.merge import require_unique_keys
 from tidemark.sources.fs import scratch_path
-from tidemark.sources.raw import read_source
+from tidemark.sources.raw import broadcast_if_small, read_source
 from tidemark.sources.tables import Layout, Table, create_table
 
 
@@ -312,3 +312,31 @@ def ledger_balance_check_from(ledger: DataFrame) -> DataFrame:
 def ledger_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows whose closing amount is not opening plus debits minus credits."""
     return ledger_balance_check_from(ledger_rows(spark, base_dir))
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def valuation_gaps_from(valuations: DataFrame, calendar: DataFrame, exchange: str) -> DataFrame:
+    """Trading days of ``exchange`` with no valuation row, inside each fund's valued span.
+
+    A fund's span runs from its first to its last valuation day. Each span is
+    expanded into its calendar days (rows in proportion to the answer, no
+    pairing of funds with days), kept where the exchange trades (an equi-join
+    against the fixed-size calendar, broadcast behind a size check), and the
+    valued days are removed with an anti join.
+    """
+    valued = valuations.select("product_num", "trade_date").distinct()
+    spans = valued.groupBy("product_num").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    days = calendar.filter((F.col("exchange") == F.lit(exchange)) & F.col("trade_date").isNotNull()).select(
+        "trade_date"
+    ).distinct()
+    span_days = spans.select("product_num", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
+    expected = span_days.join(broadcast_if_small(days), "trade_date", "left_semi")
+    return expected.select("product_num", "trade_date").join(valued, ["product_num", "trade_date"], "left_anti")
+
+
+def valuation_gaps_vs_calendar(spark: SparkSession, base_dir: str, exchange: str = "SHN") -> DataFrame:
+    """Trading days with no valuation row for a fund between its first and last valuation days."""
+    calendar = CALENDAR.rows({"trade_calendar": read_source(spark, base_dir, "trade_calendar")})
+    return valuation_gaps_from(valuation_rows(spark, base_dir), calendar, exchange)
