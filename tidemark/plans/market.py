@@ -84,18 +84,21 @@ def price_gaps_from(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trading days with no price row for a stock between its first and last priced days.
 
     A stock's exchange is the text after the last ``.`` of its symbol. Each
-    stock's span is joined to its exchange's trading days on the exchange (an
-    equi-join against the calendar, which has a fixed size per exchange and is
-    broadcast behind a size check), bounded by the span, and the days that
+    stock's span is expanded into its calendar days (rows in proportion to
+    the answer; no stock is paired with days outside its span), kept where
+    its exchange trades (an equi-join on exchange and day against the
+    fixed-size calendar, broadcast behind a size check), and the days that
     have a price row are removed with an anti join.
     """
     priced = prices.filter(F.col("trade_date").isNotNull()).select("symbol", "trade_date").distinct()
     spans = priced.groupBy("symbol").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    spans = spans.withColumn("exchange", F.substring_index("symbol", ".", -1))
-    days = calendar.filter(F.col("trade_date").isNotNull()).select("exchange", "trade_date").distinct()
-    expected = spans.join(broadcast_if_small(days), "exchange").filter(
-        F.col("trade_date").between(F.col("lo"), F.col("hi"))
+    span_days = spans.select(
+        "symbol",
+        F.substring_index("symbol", ".", -1).alias("exchange"),
+        F.explode(F.sequence("lo", "hi")).alias("trade_date"),
     )
+    days = calendar.filter(F.col("trade_date").isNotNull()).select("exchange", "trade_date").distinct()
+    expected = span_days.join(broadcast_if_small(days), ["exchange", "trade_date"], "left_semi")
     return expected.select("symbol", "trade_date").join(priced, ["symbol", "trade_date"], "left_anti")
 
 
