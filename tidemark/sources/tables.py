@@ -192,25 +192,32 @@ def replace_table(
     """Full refresh: the target becomes exactly ``df``.
 
     The new rows are staged and checked first, so a failure while reading or
-    converting the source leaves the old target intact; the target is then
-    overwritten from the staged copy, which stays readable until that write
-    commits.
+    converting the source, or a failed check, leaves the old target intact.
+    The target is then overwritten from the staged copy. If that overwrite
+    fails, the staged copy is kept and named in the error, so the complete new
+    contents are never lost; it is removed only after the overwrite commits.
     """
     staging = fs.sibling(table.path, "staging")
     _write(df, staging, table.layout, "errorifexists")
     _ensure_readable(spark, df, staging, table.layout)
+    staged = _read_plain(spark, staging, table.layout)
     try:
-        staged = _read_plain(spark, staging, table.layout)
         if check is not None:
             check(staged)
-        if table.exists(spark):
-            _write(staged, table.path, table.layout, "overwrite")
-            _ensure_readable(spark, staged, table.path, table.layout)
-        else:
-            fs.rename(spark, staging, table.path)
-            return table
-    finally:
+    except Exception:
         fs.delete_own(spark, staging)
+        raise
+    if not table.exists(spark):
+        fs.rename(spark, staging, table.path)
+        return table
+    try:
+        _write(staged, table.path, table.layout, "overwrite")
+        _ensure_readable(spark, staged, table.path, table.layout)
+    except Exception as err:
+        raise RuntimeError(
+            f"overwriting {table.path} failed; the complete new contents remain staged at {staging}"
+        ) from err
+    fs.delete_own(spark, staging)
     return table
 
 
@@ -315,9 +322,11 @@ def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique
 def delete_from_table(spark: SparkSession, table: Table, predicate: Column) -> int:
     """Delete rows where ``predicate`` is true; NULL keeps the row. Returns the count deleted.
 
-    On a partitioned table only the partitions holding a deleted row are
-    rewritten; the count is observed while the rewrite runs, not by a
-    separate pass.
+    An unpartitioned table is rewritten through a staged copy, with the count
+    observed while the copy is written. On a partitioned table one aggregation
+    (reading only the partition column and the predicate's columns) finds the
+    partitions holding deleted rows and their counts, and only those
+    partitions are rewritten.
     """
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
