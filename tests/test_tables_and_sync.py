@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import KeyViolation
+from tidemark.operators.merge import KeyViolation, require_unique_keys
 from tidemark.operators.risk import rate_quartiles
 from tidemark.plans.datasets import Dataset
 from tidemark.plans.sync import (
@@ -206,3 +206,22 @@ def test_chunked_insert_bounds_files_and_loads_each_row_once(spark):
     assert len(_rows(target, spark)) == 231
     with pytest.raises(KeyViolation):
         sync_chunked_insert(spark, plain, more, target, piece_rows=40)
+
+
+@pytest.mark.parametrize("layout", [Layout(), YEARLY])
+def test_failed_replace_leaves_the_old_table(spark, layout):
+    from tidemark.sources.tables import replace_table
+
+    target = Table(scratch_path(spark, "t"), layout)
+    old = [("a", 1, 1, 1), ("b", 2, 2, 1)]
+    create_table(spark, spark.createDataFrame(old, SCHEMA), target)
+    failing = spark.createDataFrame([("c", 3, 3, 3)], SCHEMA).withColumn(
+        "v", F.when(F.col("v") > 0, F.raise_error(F.lit("source broke"))).otherwise(F.col("v")).cast("int")
+    )
+    with pytest.raises(Exception):
+        replace_table(spark, failing, target)
+    assert _rows(target, spark) == old
+    dup = spark.createDataFrame([("c", 3, 3, 3), ("c", 3, 4, 3)], SCHEMA)
+    with pytest.raises(KeyViolation):
+        replace_table(spark, dup, target, check=lambda df: require_unique_keys(df, ["id"]))
+    assert _rows(target, spark) == old
