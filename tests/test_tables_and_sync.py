@@ -225,3 +225,20 @@ def test_failed_replace_leaves_the_old_table(spark, layout):
     with pytest.raises(KeyViolation):
         replace_table(spark, dup, target, check=lambda df: require_unique_keys(df, ["id"]))
     assert _rows(target, spark) == old
+
+
+def test_range_pieces_laws_on_timestamps_with_many_pieces(spark):
+    base = dt.datetime(2022, 3, 13, 1, 0)
+    rows = [(base + dt.timedelta(minutes=(i * 7) % 180, microseconds=i % 3) if i % 13 else None,) for i in range(600)]
+    got = range_pieces(spark.createDataFrame(rows, "o timestamp_ntz"), "o", 9).collect()
+    assert len(got) == len(rows)
+    pieces = sorted({r["piece"] for r in got})
+    assert pieces == list(range(len(pieces))) and len(pieces) > 20
+    assert {r["piece"] for r in got if r["o"] is None} == {pieces[-1]}
+    spans = {}
+    for r in got:
+        if r["o"] is not None:
+            lo, hi = spans.get(r["piece"], (r["o"], r["o"]))
+            spans[r["piece"]] = (min(lo, r["o"]), max(hi, r["o"]))
+    ordered = [spans[p] for p in sorted(spans)]
+    assert all(a[1] < b[0] for a, b in zip(ordered, ordered[1:]))
