@@ -226,3 +226,20 @@ def test_conform_schema_renames_retypes_drops_and_adds(spark):
                          add={"flag": F.lit(True)})
     assert out.columns == ["n", "full_name", "d", "flag"]
     assert tuple(out.first()) == (1, "a", dt.date(2022, 1, 5), True)
+
+
+def test_changes_after_a_mark_equal_the_full_computation(spark):
+    from tidemark.operators.horizons import net_value_changes_after
+
+    rows = [
+        (p, dt.date(2020, 1, 1) + dt.timedelta(days=i), None if (i + p) % 17 == 0 else D((i * 31 + p) % 89 + 1),
+         f"P{p}", "n")
+        for p in range(3) for i in range(400 + 50 * p)
+    ]
+    df = spark.createDataFrame(
+        rows, "product_num long, trade_date date, net_value decimal(20,4), product_id string, product_name string"
+    )
+    mark = dt.date(2020, 1, 1) + dt.timedelta(days=320)
+    got = sorted(tuple(r) for r in net_value_changes_after(df, mark).collect())
+    expected = sorted(tuple(r) for r in net_value_changes_since(df, mark).collect())
+    assert got == expected and len(got) > 0

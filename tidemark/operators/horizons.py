@@ -81,3 +81,22 @@ def net_value_changes_since(valuations: DataFrame, cutoff: dt.date) -> DataFrame
     ``Window``.
     """
     return net_value_changes(valuations).filter(F.col("trade_date") > F.lit(cutoff))
+
+
+def net_value_changes_after(valuations: DataFrame, mark) -> DataFrame:
+    """Net-value changes of dates after ``mark``, computed from the rows they need.
+
+    The longest lag reaches 250 rows back, so each fund's rows after the mark
+    need only its last 250 rows at or before the mark. Those are picked with a
+    ``row_number`` limit, which Spark applies per group before the shuffle, so
+    an incremental refresh shuffles and sorts the new rows plus a bounded tail
+    per fund instead of the whole history. The result equals
+    :func:`net_value_changes_since` for the same mark.
+    """
+    longest = max(k for _, k in HORIZONS)
+    d = F.col("trade_date")
+    old = valuations.filter(d <= F.lit(mark))
+    newest_first = Window.partitionBy("product_num").orderBy(d.desc())
+    tail = old.withColumn("_back", F.row_number().over(newest_first)).filter(F.col("_back") <= longest).drop("_back")
+    needed = tail.unionByName(valuations.filter(d > F.lit(mark)))
+    return net_value_changes(needed).filter(d > F.lit(mark))
