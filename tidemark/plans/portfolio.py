@@ -340,3 +340,59 @@ def valuation_gaps_vs_calendar(spark: SparkSession, base_dir: str, exchange: str
     """Trading days with no valuation row for a fund between its first and last valuation days."""
     calendar = CALENDAR.rows({"trade_calendar": read_source(spark, base_dir, "trade_calendar")})
     return valuation_gaps_from(valuation_rows(spark, base_dir), calendar, exchange)
+
+
+# --- portfolio structure and trading -----------------------------------------------
+
+
+def holdings_concentration_from(positions: DataFrame, k: int = 10) -> DataFrame:
+    """Per fund and day: holdings count, the top ``k`` holdings' share, and the Herfindahl index.
+
+    Weights are each holding's stock value over the day's total (holdings
+    with a NULL value are left out; holdings stamped at any time of a day
+    count for that day). The Herfindahl index is the sum of
+    squared weights: 1 for a single holding, near 0 for a spread book. Rank
+    and total come from one window over the fund's day.
+    """
+    day = Window.partitionBy("product_num", "day")
+    valued = positions.filter(F.col("stock_value").isNotNull()).withColumn("day", F.to_date("trade_date")).select(
+        "product_num", "day", "stock_value",
+        F.sum("stock_value").over(day).alias("_total"),
+        F.row_number().over(day.orderBy(F.col("stock_value").desc(), "stock_id", "exch_id",
+                                        "product_account_type", "bs_flag", "hedge_flag")).alias("_rank"),
+    )
+    w = F.when(F.col("_total") != 0, F.col("stock_value").cast("double") / F.col("_total").cast("double"))
+    return valued.groupBy("product_num", F.col("day").alias("trade_date")).agg(
+        F.count(F.lit(1)).alias("holdings"),
+        F.sum(F.when(F.col("_rank") <= k, w)).alias(f"top{k}_share"),
+        F.sum(w * w).alias("herfindahl"),
+    )
+
+
+def holdings_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fund and day: number of valued holdings, top-ten share and Herfindahl index."""
+    return holdings_concentration_from(position_rows(spark, base_dir))
+
+
+def fund_turnover_from(positions: DataFrame) -> DataFrame:
+    """Per fund and day: value traded (quantity change at the close) and turnover ratio.
+
+    A holding's traded value is ``|post_qty - previous_qty| * close_price``;
+    holdings without a close price add nothing. Turnover is the traded value
+    over the day's summed stock value, NULL when that sum is 0 or NULL.
+    """
+    traded = (F.abs(F.col("post_qty") - F.col("previous_qty")) * F.col("close_price"))
+    agg = positions.groupBy("product_num", F.to_date("trade_date").alias("trade_date")).agg(
+        F.sum(traded).cast("decimal(38,4)").alias("traded_value"),
+        F.sum("stock_value").cast("decimal(38,4)").alias("holdings_value"),
+    )
+    return agg.select(
+        "product_num", "trade_date", "traded_value", "holdings_value",
+        F.when(F.col("holdings_value") != 0,
+               F.col("traded_value").cast("double") / F.col("holdings_value").cast("double")).alias("turnover"),
+    )
+
+
+def fund_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fund and day: value traded and turnover against the day's holdings value."""
+    return fund_turnover_from(position_rows(spark, base_dir))
