@@ -1,7 +1,7 @@
 """Every query with reference SQL returns what the SQL states, on the test tables.
 
 Keyed loads must fail, writing nothing, when two different rows share a key;
-there the test checks that the reference result does repeat a key.
+there the test checks that the result the SQL states does repeat a key.
 """
 
 import pathlib
