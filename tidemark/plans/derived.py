@@ -61,10 +61,11 @@ def convert_suspensions(sources: Mapping[str, DataFrame]) -> DataFrame:
     within a run. The resume date is the next priced day after the run, NULL
     while the halt lasts.
     """
-    p = _latest_prices(sources).select("symbol", "trade_date", "trade_status", "update_date")
-    # One row per security and day: the latest modification wins.
+    p = _latest_prices(sources).select("object_id", "symbol", "trade_date", "trade_status", "update_date")
+    # One row per security and day: the latest modification, then the greatest record id, wins.
     day = p.groupBy("symbol", "trade_date").agg(
-        F.max_by("trade_status", "update_date").alias("status"), F.max("update_date").alias("update_date")
+        F.max_by("trade_status", F.struct("update_date", "object_id")).alias("status"),
+        F.max("update_date").alias("update_date"),
     )
     w = Window.partitionBy("symbol").orderBy("trade_date")
     halted = F.col("status") == F.lit(HALTED_STATUS)
