@@ -396,3 +396,34 @@ def fund_turnover_from(positions: DataFrame) -> DataFrame:
 def fund_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fund and day: value traded and turnover against the day's holdings value."""
     return fund_turnover_from(position_rows(spark, base_dir))
+
+
+def fund_pnl_by_industry_from(positions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each fund's daily equity profit and loss by top-level industry held that day.
+
+    ``pnl`` sums ``today_pnl`` of the fund's equity holdings per day and
+    top-level industry (NULL forming its own group, for securities with no
+    industry that day); ``share`` is that over the fund's total equity P&L of
+    the day, NULL when the total is 0 or NULL. Holdings are summed per
+    security first (map-side partial sums), then tagged with their industry.
+    """
+    eq = positions.filter(F.col("stock_type") == "E")
+    per_sec = eq.groupBy(
+        "product_num",
+        F.to_date("trade_date").alias("trade_date"),
+        F.concat(F.col("stock_id"), F.lit("."), F.col("exch_id")).alias("symbol"),
+    ).agg(F.sum("today_pnl").alias("pnl"))
+    tagged = with_industry_on_day(per_sec, assignments).withColumn("level1_code", F.substring("industry_code", 1, 2))
+    by_group = tagged.groupBy("product_num", "trade_date", "level1_code").agg(
+        F.sum("pnl").cast("decimal(38,4)").alias("pnl")
+    )
+    total = F.sum("pnl").over(Window.partitionBy("product_num", "trade_date"))
+    return by_group.select(
+        "product_num", "trade_date", "level1_code", "pnl",
+        F.when(total != 0, F.col("pnl").cast("double") / total.cast("double")).alias("share"),
+    )
+
+
+def fund_pnl_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each fund's daily equity profit and loss by top-level industry."""
+    return fund_pnl_by_industry_from(position_rows(spark, base_dir), read_source(spark, base_dir, "industry_assignments"))
