@@ -300,18 +300,8 @@ STOCK_YIELD_COLUMNS = (
 )
 
 
-def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Period returns, return variances and market-model alpha and beta per stock and day.
-
-    Returns use the adjusted close (close times cumulative adjustment factor).
-    The market return of a day is the equal-weighted mean of all stocks'
-    daily returns; beta over ``k`` rows is ``covar_samp(r, m) / var_samp(m)``
-    over the days where both returns exist, and alpha the mean daily excess
-    ``mean(r) - beta * mean(m)``. A figure needs ``k`` rows and two returns in
-    its window. Window figures come from running sums (one incremental pass
-    per stock), and the market series, one row per trading day, joins to every
-    stock-day as a broadcast behind a size check.
-    """
+def _stock_returns(sources: Mapping[str, DataFrame], periods: tuple[int, ...]) -> DataFrame:
+    """Per stock and day: adjusted close and returns over ``periods`` rows (``ret_<k>d``)."""
     p = _latest_prices(sources)
     day = p.groupBy("symbol", "trade_date").agg(
         F.max_by(F.struct("close_price", "adj_factor"), F.struct("update_date", "object_id")).alias("r"),
@@ -325,9 +315,33 @@ def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
         prev = F.lag("adj_close", k).over(w)
         return F.when(prev > 0, F.col("adj_close") / prev - 1)
 
-    x = x.select("*", *[ret(k).alias(f"ret_{k}d") for k in RETURN_PERIODS])
+    return x.select("*", *[ret(k).alias(f"ret_{k}d") for k in periods])
+
+
+def market_returns(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per trading day: the equal-weighted mean daily return of all stocks (``market_ret``).
+
+    One row per day, so the series stays small however many stocks there are.
+    """
+    return _stock_returns(sources, (1,)).groupBy("trade_date").agg(F.avg("ret_1d").alias("market_ret"))
+
+
+def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Period returns, return variances and market-model alpha and beta per stock and day.
+
+    Returns use the adjusted close (close times cumulative adjustment factor).
+    The market return of a day is the equal-weighted mean of all stocks'
+    daily returns; beta over ``k`` rows is ``covar_samp(r, m) / var_samp(m)``
+    over the days where both returns exist, and alpha the mean daily excess
+    ``mean(r) - beta * mean(m)``. A figure needs ``k`` rows and two returns in
+    its window. Window figures come from running sums (one incremental pass
+    per stock), and the market series, one row per trading day, joins to every
+    stock-day as a broadcast behind a size check.
+    """
+    x = _stock_returns(sources, RETURN_PERIODS)
     market = x.groupBy("trade_date").agg(F.avg("ret_1d").alias("market_ret"))
     x = x.join(broadcast_if_small(market, 100_000), "trade_date", "left")
+    w = Window.partitionBy("symbol").orderBy("trade_date")
 
     r, m = F.col("ret_1d"), F.col("market_ret")
     both = r.isNotNull() & m.isNotNull()

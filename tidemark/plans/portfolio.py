@@ -9,6 +9,7 @@ job's result, so the same logic serves scheduled jobs and ad-hoc queries.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from tidemark.operators.horizons import net_value_changes, net_value_changes_sin
 from tidemark.operators import risk as risk_ops
 from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volatility
 from tidemark.plans.datasets import CALENDAR, LEDGER, POSITIONS, PRICES, VALUATIONS
+from tidemark.plans.derived import market_returns
 from tidemark.plans.market import with_industry_on_day
 from tidemark.operators.merge import require_unique_keys
+from tidemark.operators.rolling import RollingSums, count_term, sample_variance, sum_term
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import broadcast_if_small, read_source
 from tidemark.sources.tables import Layout, Table, create_table
@@ -427,3 +430,37 @@ def fund_pnl_by_industry_from(positions: DataFrame, assignments: DataFrame) -> D
 def fund_pnl_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fund's daily equity profit and loss by top-level industry."""
     return fund_pnl_by_industry_from(position_rows(spark, base_dir), read_source(spark, base_dir, "industry_assignments"))
+
+
+# Window lengths, in rows, of the rolling tracking error.
+TRACKING_WINDOWS = (20, 250)
+
+
+def tracking_error_from(changes: DataFrame, market: DataFrame) -> DataFrame:
+    """Rolling annualised tracking error of each fund against the market's daily return.
+
+    The active return of a day is the fund's daily change rate minus the
+    market return; ``te_<k>`` is the sample standard deviation of the non-NULL
+    active returns in the window of ``k`` rows, times ``sqrt(250)``, NULL when
+    the window has fewer than ``k`` rows or fewer than two active returns.
+    The market series has one row per day and is broadcast behind a size
+    check; window figures come from running sums.
+    """
+    x = changes.select("product_num", "trade_date", "chg_rate_d").join(
+        broadcast_if_small(market, 100_000), "trade_date", "left"
+    )
+    active = F.col("chg_rate_d") - F.col("market_ret")
+    sums = RollingSums(["product_num"], ["trade_date"])
+    x = sums.add(x.withColumn("active", active), {"n": count_term(F.col("active")), "s": sum_term(F.col("active")),
+                                                  "ss": sum_term(F.col("active") * F.col("active"))})
+    cols = [F.col("product_num"), F.col("trade_date"), F.col("active").alias("active_return")]
+    for k in TRACKING_WINDOWS:
+        var = sample_variance(sums.last("n", k), sums.last("s", k), sums.last("ss", k))
+        cols.append(F.when(sums.full(k), F.sqrt(var) * math.sqrt(250)).alias(f"te_{k}"))
+    return x.select(*cols)
+
+
+def fund_tracking_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling 20- and 250-row tracking error of each fund against the equal-weighted market."""
+    market = market_returns({"eod_prices": read_source(spark, base_dir, "eod_prices")})
+    return tracking_error_from(net_value_change_rows(spark, base_dir), market)
