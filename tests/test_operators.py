@@ -243,3 +243,8 @@ def test_changes_after_a_mark_equal_the_full_computation(spark):
     got = sorted(tuple(r) for r in net_value_changes_after(df, mark).collect())
     expected = sorted(tuple(r) for r in net_value_changes_since(df, mark).collect())
     assert got == expected and len(got) > 0
+
+
+def test_latest_per_key_keeps_keys_without_order_values(spark):
+    df = spark.createDataFrame([("a", None, "x"), ("b", None, "y"), ("b", 2, "z")], "k string, t int, v string")
+    assert _sorted(latest_per_key(df, ["k"], ["t"])) == [("a", None, "x"), ("b", 2, "z")]

@@ -100,9 +100,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     Rows that tie on key and order must be identical copies; they collapse to
     one. Implemented as ``max_by`` over a struct, an aggregation with map-side
     partial results, so a key with many revisions or copies never gathers in
-    one task's memory.
+    one task's memory. The ordering is itself a struct, so a NULL order value
+    sorts lowest instead of hiding its row: a key whose rows all lack an order
+    value still keeps one of them.
     """
     cols = df.columns
-    order_col = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    order_col = F.struct(*[F.col(c) for c in order])
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order_col).alias("_row"))
     return agg.select("_row.*")
