@@ -25,7 +25,6 @@ from tidemark.functions.dates import (
     timestamp_to_packed as timestamp_to_packed_expr,
 )
 from tidemark.operators.integrity import (
-    cascade_delete,
     conform_schema as conform_schema_op,
     foreign_key_violations,
     primary_key_violations,
@@ -34,7 +33,7 @@ from tidemark.operators.integrity import (
 from tidemark.operators.merge import require_unique_keys
 from tidemark.plans.market import calendar_rows
 from tidemark.sources.fs import scratch_path
-from tidemark.sources.raw import read_source
+from tidemark.sources.raw import broadcast_if_small, read_source
 from tidemark.sources.scan import range_pieces
 from tidemark.sources.tables import Table, create_table, delete_from_table
 
@@ -72,15 +71,19 @@ def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- deletes ------------------------------------------------------------------------
 
 
-def rewrite_without(spark: SparkSession, rows: DataFrame, doomed, name: str) -> tuple[Table, int]:
+def rewrite_without(
+    spark: SparkSession, rows: DataFrame, doomed, name: str, drop: list[str] | None = None
+) -> tuple[Table, int]:
     """Write ``rows`` minus those where ``doomed`` is true to a new table; return it and the count.
 
-    A NULL ``doomed`` keeps the row. The count is an observed metric of the
-    write itself.
+    A NULL ``doomed`` keeps the row; ``drop`` names helper columns left out of
+    the written table. The count is an observed metric of the write itself.
     """
     flag = F.coalesce(doomed, F.lit(False))
     obs = Observation(f"{name}_deleted")
     kept = rows.observe(obs, F.sum(F.when(flag, 1).otherwise(0)).alias("deleted")).filter(~flag)
+    if drop:
+        kept = kept.drop(*drop)
     table = create_table(spark, kept, Table(scratch_path(spark, name)))
     deleted = int(obs.get["deleted"] or 0)
     log.info("%s: deleted %d rows", name, deleted)
@@ -105,18 +108,21 @@ def delete_nulls(spark: SparkSession, base_dir: str, conjunction: str = "or") ->
 def propagate_parent_change(spark: SparkSession, base_dir: str, closed_status: int = 4) -> DataFrame:
     """Delete funds with the closed status and, by cascade, their valuation rows.
 
-    Valuations of fund numbers that never had a master row are kept.
+    Valuations of fund numbers that never had a master row are kept. The
+    closed funds are a small, checked set joined to every valuation row; the
+    deleted count is observed while the remaining rows are written.
     """
     products = read_source(spark, base_dir, "fund_products")
     valuations = read_source(spark, base_dir, "fund_valuations")
-    _, kept = cascade_delete(products, valuations, F.col("product_status") == closed_status, ["product_num"])
-    obs = Observation("cascade_deleted")
-    table = create_table(
-        spark,
-        kept.observe(obs, F.count(F.lit(1)).alias("kept")),
-        Table(scratch_path(spark, "valuations_after_cascade")),
+    closed = (
+        products.filter(F.coalesce(F.col("product_status") == closed_status, F.lit(False)))
+        .select("product_num")
+        .distinct()
+        .withColumn("_closed", F.lit(True))
     )
-    log.info("cascade deleted %d valuation rows", valuations.count() - int(obs.get["kept"] or 0))
+    flagged = valuations.join(broadcast_if_small(closed), "product_num", "left").select(*valuations.columns, "_closed")
+    table, deleted = rewrite_without(spark, flagged, F.col("_closed"), "valuations_after_cascade", drop=["_closed"])
+    log.info("cascade deleted %d valuation rows", deleted)
     return table.read(spark)
 
 
