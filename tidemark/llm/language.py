@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import sample_of
 from tidemark.llm.texts import LOWER, byte_set, slices
 from tidemark.sources.raw import read_source
 
@@ -131,16 +132,16 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
 
 
 def training_sample(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Up to ``rows`` labelled texts, picked by a hash of the text, as windows spread over each text."""
+    """Up to ``rows`` labelled texts, each as windows spread over it."""
     spread = [F.substring("text", F.lit(1) + (F.length("text") * k / WINDOWS_A_ROW).cast("int"), F.lit(WINDOW)) for k in range(WINDOWS_A_ROW)]
-    labelled = docs.where("lang is not null and text rlike '[\\\\p{L}]'").select("lang", *(c.alias(f"w{k}") for k, c in enumerate(spread)), F.xxhash64("text").alias("pick"))
-    return labelled.orderBy("pick", "lang").limit(rows).select("lang", *(f"w{k}" for k in range(WINDOWS_A_ROW)))
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    return sample_of(labelled, rows, "doc_id").select("lang", *(c.alias(f"w{k}") for k, c in enumerate(spread)))
 
 
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on a sample of at most ``rows`` rows of (text, lang); without any, every text is ``und``."""
+    """Train on a sample of at most ``rows`` rows of (doc_id, text, lang); without any, every text is ``und``."""
     sample = training_sample(labelled, rows).collect()
-    pairs = [(w, r["lang"]) for r in sample for w in r[1:] if w]
+    pairs = [(w, r["lang"]) for r in sample for w in r[1:] if w.strip()]
     return train([w for w, _ in pairs], [lang for _, lang in pairs])
 
 

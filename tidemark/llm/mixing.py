@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import once
+from tidemark.llm.columns import once, sample_of
 from tidemark.sources.raw import read_source
 
 #: Domains told from the label table's columns, with the share of tokens each should have.
@@ -62,7 +62,8 @@ def fit(docs: DataFrame, labels: DataFrame, domains: dict[str, str] = DOMAINS, r
     """
     names = list(domains)
     domain = F.coalesce(*(F.when(F.expr(rule), F.lit(name)) for name, rule in domains.items()))
-    picked = labels.select("doc_id", domain.alias("domain")).where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    labelled = labels.select("doc_id", domain.alias("domain")).where("doc_id is not null and domain is not null")
+    picked = sample_of(labelled.groupBy("doc_id").agg(F.min("domain").alias("domain")), rows, "doc_id")
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     learned = texts.select("domain", text_signs().alias("told")).select("domain", "told.signs").checkpoint()
     totals = {r[0]: r[1] for r in learned.groupBy("domain").count().collect()}
@@ -164,16 +165,19 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_source(spark, folder, "documents")
     model = fit(docs, read_source(spark, folder, "labels"))
     members = docs.select("doc_id", membership(model).alias("own")).select("doc_id", "own.*").checkpoint()
-    steps = solve(members, [TARGETS[n] for n in model.names])
+    steps = solve(members, [TARGETS[n] for n in model.names]) if model.signs else []
     return members.select("doc_id", "n_tokens", *(F.col("share")[k].alias(n) for k, n in enumerate(model.names)), rate_after(steps, F.col("share")).alias("rate"))
 
 
 def sample_to_targets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a draw by their rates keeps, with their columns as they are.
 
-    The draw is a hash of ``doc_id`` and text, so a rerun keeps the same rows.
+    The draw is a hash of ``doc_id`` and text, so a rerun keeps the same rows. Labels that tell
+    nothing about the texts leave all rows.
     """
     model = fit(docs, labels)
+    if not model.signs:
+        return docs
     steps = solve(docs.select(membership(model).alias("own")).select("own.*").checkpoint(), [TARGETS[n] for n in model.names])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(2**53)
     return docs.where(draw < rate_after(steps, membership(model)["share"]))

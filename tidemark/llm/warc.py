@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import sample_of
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
 
@@ -33,7 +34,7 @@ _ID = "<urn:page:{}>"
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages, empty if they are too few to learn from."""
-    sample = pages.where("html is not null").select(F.substring("html", 1, PAGE_BYTES).alias("html"), F.xxhash64("html").alias("pick")).orderBy("pick").limit(DICTIONARY_PAGES)
+    sample = sample_of(pages.where("html is not null").select("page_id", "html"), DICTIONARY_PAGES, "page_id").select(F.substring("html", 1, PAGE_BYTES).alias("html"))
     parts = [r["html"].encode("utf-8") for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes() if len(parts) >= 10 else b""
