@@ -67,16 +67,19 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, signed = [], [], []
+        sizes, digests, signed, low = [], [], [], []
         for _, texts in slices(batch["text"]):
             sets = shingle_sets(texts)
             full = [s for s in sets if len(s)]
-            rows = iter(signatures(full).astype(">u4")) if full else iter(())
+            made = signatures(full) if full else np.zeros((0, HASHES), np.uint32)
+            rows = iter(zip(made.astype(">u4"), made.astype(np.uint8), strict=True))
             for s in sets:
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                signed.append(next(rows).tobytes() if len(s) else None)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
+                both = next(rows) if len(s) else None
+                signed.append(both and both[0].tobytes())
+                low.append(both and both[1].tobytes())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), pa.array(low, pa.binary())], ["doc_id", "n_shingles", "digest", "signature", "low"])
 
 
 def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -172,13 +175,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` stays NULL.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary").checkpoint()
-    folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary, low binary").checkpoint()
+    folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
     sets = folded.select("digest", "first.*").checkpoint()
 
     each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
-    low = F.unhex(F.regexp_replace(F.hex("signature"), "[0-9A-F]{6}([0-9A-F]{2})", "$1"))
-    trees = sets.select("doc_id", "signature", low.alias("low"), each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id")
+    trees = sets.select("doc_id", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id")
     pairs = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id").mapInArrow(_neighbours, "a long, b long").distinct().checkpoint()
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
