@@ -38,7 +38,8 @@ class Dataset:
     business date), ``source_watermark`` its name in the driving source when
     that differs; ``latest_by`` collapses revisions of one key to the
     greatest by those columns, otherwise exact copies collapse and two
-    different rows with one key fail the load.
+    different rows with one key fail the load. A NULL key part fails the load
+    too, unless ``drop_null_keys`` says that such rows are removed and counted.
     """
 
     name: str
@@ -48,7 +49,7 @@ class Dataset:
     layout: Layout = field(default_factory=Layout)
     watermark: str | None = None
     latest_by: tuple[str, ...] | None = None
-    drop_null_keys: bool = True
+    drop_null_keys: bool = False
     source_watermark: str | None = None
 
     @property
@@ -57,7 +58,7 @@ class Dataset:
         return self.source_watermark or self.watermark
 
     def rows(self, sources: Mapping[str, DataFrame], null_keys: Observation | None = None) -> DataFrame:
-        """Converted rows, NULL keys removed, one row per key (revisions collapsed).
+        """Converted rows, one row per key (revisions collapsed); NULL keys are removed if the dataset says so.
 
         With ``null_keys``, the number of converted rows with a NULL key part
         is observed as ``removed`` while the rows are computed, without a pass
@@ -134,6 +135,7 @@ VALUATIONS = Dataset(
     key=("object_id",),
     layout=by_year("trade_date", "trade_date", "product_num"),
     watermark="trade_date",
+    drop_null_keys=True,
 )
 
 
@@ -201,6 +203,7 @@ LEDGER = Dataset(
     key=("object_id",),
     layout=by_year("trade_date", "trade_date", "product_num"),
     watermark="trade_date",
+    drop_null_keys=True,
 )
 
 POSITIONS = Dataset(
@@ -210,6 +213,7 @@ POSITIONS = Dataset(
     key=("object_id",),
     layout=by_year("trade_date", "trade_date", "product_num"),
     watermark="trade_date",
+    drop_null_keys=True,
 )
 
 

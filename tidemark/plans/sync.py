@@ -170,7 +170,8 @@ def sync_replace_if_newer(
 def _upsert(spark: SparkSession, dataset: Dataset, sources: Sources, target: Table, mark=None) -> LoadReport:
     rows = _load_rows(dataset, sources)
     result: MergeResult = upsert_table(
-        spark, target, rows, list(dataset.key), how="update", delta_is_unique=dataset.latest_by is not None
+        spark, target, rows, list(dataset.key), how="update",
+        delta_is_unique=dataset.latest_by is not None and dataset.drop_null_keys,
     )
     return LoadReport(inserted=result.inserted, matched=result.matched, mark=mark)
 

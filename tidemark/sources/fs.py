@@ -30,6 +30,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder that hold data: marker and checksum files are left out."""
+    fs, p = _path(spark, path)
+    return sorted(name for f in fs.listStatus(p) if not (name := f.getPath().getName()).startswith(("_SUCCESS", ".")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _path(spark, path)
+    fs.mkdirs(p)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a directory that this library made earlier in the same run."""
     fs, p = _path(spark, path)

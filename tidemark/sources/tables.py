@@ -6,19 +6,18 @@ are written, so Parquet min/max statistics let date and entity filters skip
 row groups, and an optional derived partition column (a year, for instance)
 lets a keyed merge rewrite only the partitions it touches.
 
-Every change is staged or scoped so that a failure leaves the old table
-readable:
+Every change is written in full beside the table before the table changes:
 
 * ``create_table`` writes to a fresh staging folder, checks it, then renames
   the folder into place; nothing appears at the target if a check fails.
-* ``replace_table`` stages and checks the new rows, then overwrites the target
-  from the staged copy, so a failing read or conversion never empties it.
-* ``upsert_table`` and ``delete_from_table`` rewrite only the partitions that
-  hold affected rows, with Spark's dynamic partition overwrite, whose commit
-  swaps partition folders only after every task has finished.
-
-Nothing here deletes a path it did not create in the same run: old rows are
-only ever replaced through Spark's own overwrite modes.
+* ``replace_table``, ``upsert_table``, ``delete_from_table`` and
+  ``append_to_table`` stage the new table, the changed partitions or the new
+  files, rename the staged folder to ``<path>.__pending_<kind>``, and then move
+  its parts into place one by one. If a run stops in between, the next run that
+  looks at the table finds that folder and moves the rest first.
+
+Nothing here deletes a path it did not create in the same run: folders that a
+change replaces are moved to ``<path>.__retired_<id>``, for their owner to remove.
 """
 
 from __future__ import annotations
@@ -83,6 +82,8 @@ class Table:
     layout: Layout = field(default_factory=Layout)
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the table is there, once a change that an earlier run left unfinished is finished."""
+        finish_change(spark, self)
         return fs.exists(spark, self.path)
 
     def read_stored(self, spark: SparkSession) -> DataFrame:
@@ -109,9 +110,7 @@ class MergeResult:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _write(
-    df: DataFrame, path: str, layout: Layout, mode: str, dynamic: bool = False, max_records: int | None = None
-) -> None:
+def _write(df: DataFrame, path: str, layout: Layout, max_records: int | None = None) -> None:
     """Write rows laid out by ``layout``.
 
     Rows are hash-partitioned on all layout columns (fine-grained, so no single
@@ -124,9 +123,7 @@ def _write(
     order = ([layout.partition_col] if layout.partition_col else []) + list(layout.sort_by)
     if order:
         out = out.repartition(*order).sortWithinPartitions(*order)
-    writer = out.write.mode(mode).option("maxRecordsPerFile", max_records or MAX_RECORDS_PER_FILE)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("errorifexists").option("maxRecordsPerFile", max_records or MAX_RECORDS_PER_FILE)
     if layout.partition_col:
         writer = writer.partitionBy(layout.partition_col)
     writer.parquet(path)
@@ -168,7 +165,7 @@ def create_table(
     if table.exists(spark):
         raise TableExistsError(f"target already exists: {table.path}")
     staging = fs.sibling(table.path, "staging")
-    _write(df, staging, table.layout, "errorifexists", max_records=max_records_per_file)
+    _write(df, staging, table.layout, max_records_per_file)
     _ensure_readable(spark, df, staging, table.layout)
     try:
         if check is not None:
@@ -183,6 +180,59 @@ def create_table(
     return table
 
 
+#: What a staged change replaces or adds: the whole table, some of its partitions, or files.
+_CHANGES = ("table", "partitions", "files")
+
+
+def finish_change(spark: SparkSession, table: Table) -> None:
+    """Move what a staged change still holds into place; does nothing if there is none.
+
+    A part that is still staged has not replaced its old version, so each step
+    can be told from the folders alone and a change can be resumed at any step.
+    """
+    for kind in _CHANGES:
+        pending = f"{table.path}.__pending_{kind}"
+        if not fs.exists(spark, pending):
+            continue
+        retired = fs.sibling(table.path, "retired")
+        if kind == "table":
+            if fs.exists(spark, table.path):
+                fs.rename(spark, table.path, retired)
+            fs.rename(spark, pending, table.path)
+        else:
+            for name in fs.children(spark, pending):
+                here, there = f"{pending}/{name}", f"{table.path}/{name}"
+                if kind == "partitions":
+                    if fs.exists(spark, there):
+                        fs.make_folder(spark, retired)
+                        fs.rename(spark, there, f"{retired}/{name}")
+                    fs.rename(spark, here, there)
+                elif table.layout.partition_col:
+                    fs.make_folder(spark, there)
+                    for part in fs.children(spark, here):
+                        fs.rename(spark, f"{here}/{part}", f"{there}/{part}")
+                else:
+                    fs.rename(spark, here, there)
+            fs.rename(spark, pending, fs.sibling(table.path, "finished"))
+        spark.catalog.refreshByPath(table.path)
+
+
+def _publish(spark: SparkSession, table: Table, staging: str, kind: str) -> None:
+    """From here on the staged change counts: it will be finished even if this run stops."""
+    fs.rename(spark, staging, f"{table.path}.__pending_{kind}")
+    finish_change(spark, table)
+
+
+def _publish_partitions(spark: SparkSession, table: Table, rows: DataFrame, affected: list) -> None:
+    """Replace the ``affected`` partitions by ``rows``; one without rows gets an empty file."""
+    staging, pcol = fs.sibling(table.path, "staging"), table.layout.partition_col
+    _write(rows, staging, table.layout)
+    names = {f"{pcol}={NULL_PARTITION if v is None else v}" for v in affected}
+    for name in names - set(fs.children(spark, staging)):
+        rows.limit(0).write.parquet(f"{staging}/{name}")
+    _publish(spark, table, staging, "partitions")
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -191,33 +241,20 @@ def replace_table(
 ) -> Table:
     """Full refresh: the target becomes exactly ``df``.
 
-    The new rows are staged and checked first, so a failure while reading or
-    converting the source, or a failed check, leaves the old target intact.
-    The target is then overwritten from the staged copy. If that overwrite
-    fails, the staged copy is kept and named in the error, so the complete new
-    contents are never lost; it is removed only after the overwrite commits.
+    The new rows are written once, beside the table, and checked; a failure
+    while reading or converting the source, or a failed check, leaves the old
+    target intact. The new folder then takes the old one's place.
     """
     staging = fs.sibling(table.path, "staging")
-    _write(df, staging, table.layout, "errorifexists")
+    _write(df, staging, table.layout)
     _ensure_readable(spark, df, staging, table.layout)
-    staged = _read_plain(spark, staging, table.layout)
     try:
         if check is not None:
-            check(staged)
+            check(_read_plain(spark, staging, table.layout))
     except Exception:
         fs.delete_own(spark, staging)
         raise
-    if not table.exists(spark):
-        fs.rename(spark, staging, table.path)
-        return table
-    try:
-        _write(staged, table.path, table.layout, "overwrite")
-        _ensure_readable(spark, staged, table.path, table.layout)
-    except Exception as err:
-        raise RuntimeError(
-            f"overwriting {table.path} failed; the complete new contents remain staged at {staging}"
-        ) from err
-    fs.delete_own(spark, staging)
+    _publish(spark, table, staging, "table")
     return table
 
 
@@ -308,14 +345,9 @@ def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique
     affected = [r[pcol] for r in stats]
     if not affected:
         return MergeResult(inserted=0, matched=0)
-    emptied = how == "update" and any(r["n"] > 0 and r["n"] == r["hits"] and r["d"] == 0 for r in stats)
-    if emptied:
-        merged = merge_rows(table.read(spark), delta, keys, how=how, condition=condition, broadcast_source=small)
-        replace_table(spark, merged, table)
-        return MergeResult(inserted=inserted, matched=matched)
     scope = stored.filter(_partition_filter(pcol, affected)).drop(pcol)
     merged = merge_rows(scope, delta, keys, how=how, condition=condition, broadcast_source=small)
-    _write(merged, table.path, layout, "overwrite", dynamic=True)
+    _publish_partitions(spark, table, merged, affected)
     return MergeResult(inserted=inserted, matched=matched)
 
 
@@ -352,12 +384,9 @@ def delete_from_table(spark: SparkSession, table: Table, predicate: Column) -> i
     if not stats:
         return 0
     deleted = sum(r["gone"] for r in stats)
-    if any(r["n"] == r["gone"] for r in stats):
-        replace_table(spark, table.read(spark).filter(~doomed), table)
-        return deleted
     affected = [r[pcol] for r in stats]
     kept = stored.filter(_partition_filter(pcol, affected)).filter(~doomed).drop(pcol)
-    _write(kept, table.path, layout, "overwrite", dynamic=True)
+    _publish_partitions(spark, table, kept, affected)
     return deleted
 
 
@@ -367,7 +396,9 @@ def append_to_table(
     """Append rows; the caller is responsible for key collisions."""
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
-    _write(rows, table.path, table.layout, "append", max_records=max_records_per_file)
+    staging = fs.sibling(table.path, "staging")
+    _write(rows, staging, table.layout, max_records_per_file)
+    _publish(spark, table, staging, "files")
 
 
 def write_with_mode(spark: SparkSession, table: Table, rows: DataFrame, mode: str) -> str:
