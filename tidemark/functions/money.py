@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 from tidemark.functions._util import as_col
 
-# decimal(18,4) operands multiply to decimal(37,8), which Spark keeps exactly.
-_NARROW = "decimal(18,4)"
-_NARROW_LIMIT = 10**14
 
+def product_rounded(a: Column | str, b: Column | str) -> Column:
+    """``a * b`` of two ``decimal(20,4)``, rounded once, half away from zero, to ``decimal(38,4)``.
 
-def product_rounded(a: Column | str, b: Column | str, scale: int = 4) -> Column:
-    """``a * b`` rounded half away from zero to ``scale`` decimals, as ``decimal(38, scale)``.
-
-    Two ``decimal(20,4)`` operands would give a product that Spark first rounds
-    to six decimals, so a second rounding to four could differ from rounding
-    the exact product once. Operands below 10^14 are narrowed so the product
-    stays exact; larger ones fall back to Spark's default product.
+    The exact product can need more digits than Spark's decimals have, so ``a`` is split: its whole
+    part times ``b`` is exact with four decimals, and only its fraction's product is rounded. Both
+    parts have the same sign, so rounding the smaller one rounds the sum.
     """
-    x, y = as_col(a), as_col(b)
-    small = (F.abs(x) < _NARROW_LIMIT) & (F.abs(y) < _NARROW_LIMIT)
-    exact = F.round(x.cast(_NARROW) * y.cast(_NARROW), scale)
-    wide = F.round(x * y, scale)
-    target = f"decimal(38,{scale})"
-    return F.when(small, exact.cast(target)).otherwise(wide.cast(target))
+    x, y = as_col(a).cast("decimal(20,4)"), as_col(b).cast("decimal(20,4)")
+    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("decimal(16,0)")
+    fraction = (x - whole).cast("decimal(4,4)")
+    return (whole * y + F.round(fraction * y, 4)).cast("decimal(38,4)")

@@ -175,7 +175,7 @@ def positions_market_value_from(positions: DataFrame, prices: DataFrame) -> Data
         .withColumnRenamed("trade_date", "day")
     )
     j = eq.join(closes, ["symbol", "day"], "left")
-    mv = product_rounded("post_qty", "market_close", 4)
+    mv = product_rounded("post_qty", "market_close")
     return j.select(
         "object_id",
         "symbol",

@@ -184,12 +184,14 @@ def create_table(
 _CHANGES = ("table", "partitions", "files")
 
 
-def finish_change(spark: SparkSession, table: Table) -> None:
+def finish_change(spark: SparkSession, table: Table) -> list[str]:
     """Move what a staged change still holds into place; does nothing if there is none.
 
     A part that is still staged has not replaced its old version, so each step
     can be told from the folders alone and a change can be resumed at any step.
+    Returns the staging folders left over, which hold no rows.
     """
+    empty = []
     for kind in _CHANGES:
         pending = f"{table.path}.__pending_{kind}"
         if not fs.exists(spark, pending):
@@ -213,14 +215,17 @@ def finish_change(spark: SparkSession, table: Table) -> None:
                         fs.rename(spark, f"{here}/{part}", f"{there}/{part}")
                 else:
                     fs.rename(spark, here, there)
-            fs.rename(spark, pending, fs.sibling(table.path, "finished"))
+            empty.append(fs.sibling(table.path, "finished"))
+            fs.rename(spark, pending, empty[-1])
         spark.catalog.refreshByPath(table.path)
+    return empty
 
 
 def _publish(spark: SparkSession, table: Table, staging: str, kind: str) -> None:
     """From here on the staged change counts: it will be finished even if this run stops."""
     fs.rename(spark, staging, f"{table.path}.__pending_{kind}")
-    finish_change(spark, table)
+    for folder in finish_change(spark, table):
+        fs.delete_own(spark, folder)
 
 
 def _publish_partitions(spark: SparkSession, table: Table, rows: DataFrame, affected: list) -> None:

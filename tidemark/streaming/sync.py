@@ -20,16 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.merge import latest_per_key
+from tidemark.operators.merge import latest_per_key, require_unique_keys
 from tidemark.plans.datasets import Dataset
 from tidemark.sources.tables import Table, append_to_table, create_table, upsert_table
 
 log = logging.getLogger(__name__)
 
 
-def _converted(dataset: Dataset, batch: DataFrame) -> DataFrame:
+def _converted(dataset: Dataset, batch: DataFrame, drop_null_keys: bool) -> DataFrame:
     conv = dataset.convert({dataset.sources[0]: batch})
-    if dataset.drop_null_keys:
+    if drop_null_keys:
         for k in dataset.key:
             conv = conv.filter(F.col(k).isNotNull())
     return conv
@@ -70,11 +70,11 @@ def stream_upsert_newer(
     keys = list(dataset.key)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = latest_per_key(_converted(dataset, batch), keys, [order])
+        rows = latest_per_key(_converted(dataset, batch, dataset.drop_null_keys), keys, [order])
         if not target.exists(spark):
             # The first batch with rows creates the table; a replay finds it and merges.
             if not rows.isEmpty():
-                create_table(spark, rows, target)
+                create_table(spark, rows, target, check=lambda df: require_unique_keys(df, keys, what=dataset.name))
             return
         result = upsert_table(
             spark, target, rows, keys, how="conditional", condition=lambda old, new: new[order] > old[order]
@@ -102,7 +102,7 @@ def stream_append_new_keys(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         null_keys = dataset.null_key_rows({dataset.sources[0]: batch}).count()
-        conv = _converted(dataset, batch)
+        conv = _converted(dataset, batch, True)
         fresh = latest_per_key(conv, keys, list(conv.columns))
         if not target.exists(spark):
             if not fresh.isEmpty():
