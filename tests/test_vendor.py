@@ -1,41 +1,56 @@
-"""Vendor feed specs on made-up feed rows (column names and values invented for the test)."""
+"""Vendor feeds on made-up rows: two feeds in one table, each with its own measures."""
 
 import datetime as dt
 import decimal
 
-from tidemark.plans import vendor
+import pytest
+
+from tidemark.plans import loads, vendor
 from tidemark.plans.sync import sync_init, sync_upsert_incremental
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.tables import Table
 
 D = decimal.Decimal
-FEED = "OBJECT_ID string, S_INFO_CODE string, TRADE_DT string, S_VAL_MV decimal(20,4), TurnoverRate double, OPDATE timestamp_ntz"
-
-
-def test_vendor_feed_loads_snake_case_with_parsed_days(spark):
-    spec = vendor.vendor_dataset(
-        "made_up", "feed", day_columns=("trade_date",),
-        renames={"S_INFO_CODE": "symbol", "TRADE_DT": "trade_date", "OPDATE": "update_date"},
-        layout=vendor.STOCK_INDICATORS.layout,
-    )
-    rows = [
-        ("r1", "A.SHN", "20230105", D("1.5"), 0.1, dt.datetime(2023, 1, 5, 18)),
-        ("r1", "A.SHN", "20230105", D("1.6"), 0.2, dt.datetime(2023, 1, 6, 9)),
-        ("r2", "B.SHN", "20230230", None, None, dt.datetime(2023, 1, 5, 18)),
+FEED = "object_id string, symbol string, kind string, trade_date string, a1 decimal(20,4), a2 double, b1 int, update_date timestamp_ntz"
+
+
+def test_a_feed_keeps_its_rows_columns_and_latest_revisions(spark):
+    spec = vendor.feed_dataset("made_up", "feed", ("kind", "a"), ("trade_date", ("a1", "a2")), vendor.STOCK_LEVEL2.layout, days=("trade_date",))
+    first = [
+        ("r1", "A.SHN", "a", "20230105", D("1.5"), 0.1, None, dt.datetime(2023, 1, 5, 18)),
+        ("r2", "B.SHN", "a", "20230230", None, None, None, dt.datetime(2023, 1, 5, 18)),
+        ("r3", "A.SHN", "b", "20230105", None, None, 7, dt.datetime(2023, 1, 5, 18)),
     ]
+    later = [("r1", "A.SHN", "a", "20230105", D("1.6"), 0.2, None, dt.datetime(2023, 1, 6, 9))]
     target = Table(scratch_path(spark, "feed"), spec.layout)
-    sync_init(spark, spec, {"feed": spark.createDataFrame(rows[:1] + rows[2:], FEED)}, target)
-    sync_upsert_incremental(spark, spec, {"feed": spark.createDataFrame(rows, FEED)}, target)
+    sync_init(spark, spec, {"feed": spark.createDataFrame(first, FEED)}, target)
+    sync_upsert_incremental(spark, spec, {"feed": spark.createDataFrame(first + later, FEED)}, target)
     got = target.read(spark)
-    assert got.columns == ["object_id", "symbol", "trade_date", "s_val_mv", "turnover_rate", "update_date"]
-    out = sorted(tuple(r) for r in got.collect())
-    assert out[0] == ("r1", "A.SHN", dt.date(2023, 1, 5), D("1.6"), 0.2, dt.datetime(2023, 1, 6, 9))
-    assert out[1][2] is None
-
-
-def test_every_vendor_spec_is_keyed_and_watermarked():
-    specs = [vendor.STOCK_INDICATORS, vendor.STOCK_YIELD, vendor.STOCK_LEVEL2, vendor.STOCK_MONEY_FLOW,
-             vendor.INDEX_VALUATION, vendor.INDEX_FINANCIALS, vendor.BALANCE_SHEET, vendor.CASH_FLOW,
-             vendor.STOCK_DIVIDENDS_FEED, vendor.STOCK_SUSPENSIONS_FEED]
-    for spec in specs:
-        assert spec.key == ("object_id",) and spec.watermark == "update_date" and spec.latest_by == ("update_date",)
+    assert got.columns == ["object_id", "symbol", "trade_date", "a1", "a2", "update_date"]
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("r1", "A.SHN", dt.date(2023, 1, 5), D("1.6"), 0.2, dt.datetime(2023, 1, 6, 9)),
+        ("r2", "B.SHN", None, None, None, dt.datetime(2023, 1, 5, 18)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "feed", "columns"),
+    [
+        ("ds_balance_sheet", "company_statements", "feed = 'balance_sheet'", 181),
+        ("ds_cash_flow", "company_statements", "feed = 'cash_flow'", 116),
+        ("ds_stock_level2", "stock_order_flow", "feed = 'level2'", 23),
+        ("ds_stock_money_flow", "stock_order_flow", "feed = 'money_flow'", 99),
+        ("ds_stock_dividends", "stock_events", "feed = 'dividend'", 14),
+        ("ds_stock_suspensions", "stock_events", "feed = 'suspension'", 8),
+        ("ds_index_prices", "index_prices", "family = 'broad'", 15),
+        ("ds_sector_index_prices", "index_prices", "family = 'sector'", 14),
+        ("ds_industry_index_prices", "index_prices", "family = 'industry'", 14),
+    ],
+)
+def test_every_feed_loads_each_record_once(spark, data_root, job, source, feed, columns):
+    raw = spark.read.parquet(f"{data_root}/sf0.01/{source}.parquet").where(feed)
+    got = getattr(loads, job)(spark, f"{data_root}/sf0.01")
+    assert len(got.columns) == columns
+    assert got.count() == got.select("object_id").distinct().count() == raw.select("object_id").distinct().count()
+    newest = raw.groupBy("object_id").agg({"update_date": "max"})
+    assert got.select("object_id", "update_date").exceptAll(newest).isEmpty()

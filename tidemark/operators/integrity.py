@@ -141,3 +141,19 @@ def conform_schema(
     for name, expr in add.items():
         out.append(expr.alias(name))
     return df.select(*out)
+
+
+def table_differences(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """(key, kind, changed_columns) for every record on which two tables of unique keys differ.
+
+    ``kind`` is ``missing`` if only ``source`` has the record, ``extra`` if
+    only ``stored`` has it and ``changed`` if both do; ``changed_columns``
+    then lists the columns that differ, in table order. NULL equals NULL.
+    """
+    columns = [c for c in stored.columns if c != key]
+    old = stored.select(key, F.struct(*columns).alias("old"))
+    new = source.select(key, F.struct(*columns).alias("new"))
+    changed = F.concat_ws(",", *(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in columns))
+    kind = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra").when(changed != "", "changed")
+    compared = old.join(new, key, "full_outer").select(key, kind.alias("kind"), changed.alias("changed_columns"))
+    return compared.where("kind is not null").withColumn("changed_columns", F.when(F.col("kind") == "changed", F.col("changed_columns")))

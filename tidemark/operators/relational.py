@@ -59,8 +59,8 @@ def sort_rows(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.col(col).asc_nulls_last())
 
 
-def ordered_page(df: DataFrame, order: list[str], offset: int, size: int, pos: str = "pos") -> DataFrame:
-    """Rows at 1-based positions ``offset+1 .. offset+size`` of an ascending order.
+def ordered_page(df: DataFrame, order: list[str], offset: int, size: int, pos: str = "pos", descending: bool = False) -> DataFrame:
+    """Rows at 1-based positions ``offset+1 .. offset+size`` of an ascending or descending order.
 
     Rows still tied after ``order`` must be identical. Spark plans the limit as
     a top-k (each task keeps only ``offset + size`` rows), and only that many
@@ -68,7 +68,7 @@ def ordered_page(df: DataFrame, order: list[str], offset: int, size: int, pos: s
     """
     if offset < 0 or size <= 0:
         raise ValueError("offset must be >= 0 and size > 0")
-    keys = [F.col(c).asc_nulls_first() for c in order]
+    keys = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order]
     top = df.orderBy(*keys).limit(offset + size)
     numbered = top.withColumn(pos, F.row_number().over(Window.orderBy(*keys)).cast("long"))
     return numbered.filter(F.col(pos) > offset)

@@ -35,7 +35,7 @@ def rolling_volatility(changes: DataFrame, windows: tuple[int, ...] = (20, 250),
     does not grow with ``k``.
     """
     rate = F.col("chg_rate_d")
-    sums = RollingSums(["product_num"], ["trade_date"])
+    sums = RollingSums(["product_num"], ["trade_date"], (*windows, downside))
     x = sums.add(
         changes.select("product_num", "trade_date", "chg_rate_d"),
         {"n": count_term(rate), "s": sum_term(rate), "ss": sum_term(rate * rate),

@@ -1,12 +1,12 @@
 """Sums over the last ``k`` rows of a series, from running sums.
 
 Spark evaluates an aggregate over a sliding row frame by re-aggregating the
-whole frame for every row, so its cost grows with the frame length. A
-running sum (frame from the first row to the current one) is evaluated
-incrementally; the sum over the last ``k`` rows is the running sum minus the
-running sum ``k`` rows earlier. Counts, sums and sums of squares and
-products give means, variances and covariances over any window length in
-one pass over each series.
+whole frame for every row, so its cost grows with the frame length. Here each
+series is cut into blocks of ``k`` rows, with one running sum from each
+block's start and one from its end. Any ``k`` consecutive rows are the end of
+one block and the start of the next, so two of these sums add up to the
+window. Nothing is subtracted: a window holds no trace of the rows outside
+it, however large they were.
 """
 
 from __future__ import annotations
@@ -18,32 +18,35 @@ from pyspark.sql import functions as F
 
 
 class RollingSums:
-    """Window sums of named terms over the last ``k`` rows of each series."""
+    """Sums of named terms over the last ``k`` rows of each series, for every ``k`` of ``windows``."""
 
-    def __init__(self, partition_by: list[str], order_by: list[str]):
-        self.window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    def __init__(self, partition_by: list[str], order_by: list[str], windows: tuple[int, ...]):
+        self.by = partition_by
+        self.series = Window.partitionBy(*partition_by).orderBy(*order_by)
+        self.windows = sorted(set(windows))
 
     def add(self, df: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-        """``df`` with the row number and the running sum of every term."""
-        running = self.window.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            "*",
-            F.row_number().over(self.window).alias("_rows"),
-            *[F.sum(expr).over(running).alias(f"_cum_{name}") for name, expr in terms.items()],
-        )
+        """``df`` with the row number and, for every term and window length, the two running sums of its block."""
+        df = df.select("*", (F.row_number().over(self.series) - 1).alias("_row"), *(e.alias(f"_{name}") for name, e in terms.items()))
+        for k in self.windows:
+            block = Window.partitionBy(*self.by, F.floor(F.col("_row") / k))
+            from_start = block.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+            from_end = block.orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
+            df = df.select(
+                "*",
+                *(F.sum(f"_{name}").over(from_start).alias(f"_start_{k}_{name}") for name in terms),
+                *(F.sum(f"_{name}").over(from_end).alias(f"_end_{k}_{name}") for name in terms),
+            )
+        return df
 
     def last(self, name: str, k: int) -> Column:
         """Sum of term ``name`` over the current row and the ``k - 1`` rows before it."""
-        cum = F.col(f"_cum_{name}")
-        return cum - F.coalesce(F.lag(cum, k).over(self.window), F.lit(0))
+        older = F.when(F.col("_row") % k != k - 1, F.lag(f"_end_{k}_{name}", k - 1).over(self.series))
+        return F.col(f"_start_{k}_{name}") + F.coalesce(older, F.lit(0))
 
     def full(self, k: int) -> Column:
         """True where the window of ``k`` rows is complete."""
-        return F.col("_rows") >= k
-
-    @staticmethod
-    def drop(df: DataFrame) -> DataFrame:
-        return df.drop("_rows", *[c for c in df.columns if c.startswith("_cum_")])
+        return F.col("_row") >= k - 1
 
 
 def count_term(value: Column) -> Column:

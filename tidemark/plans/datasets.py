@@ -57,14 +57,17 @@ class Dataset:
         """The driving source's column that orders changes, before conversion."""
         return self.source_watermark or self.watermark
 
-    def rows(self, sources: Mapping[str, DataFrame], null_keys: Observation | None = None) -> DataFrame:
+    def rows(self, sources: Mapping[str, DataFrame], null_keys: Observation | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
         """Converted rows, one row per key (revisions collapsed); NULL keys are removed if the dataset says so.
 
         With ``null_keys``, the number of converted rows with a NULL key part
         is observed as ``removed`` while the rows are computed, without a pass
-        of its own.
+        of its own. ``columns`` keeps only these, the key and the order of
+        revisions, so that scans and shuffles carry no others.
         """
         conv = self.convert(sources)
+        if columns:
+            conv = conv.select(*dict.fromkeys((*self.key, *columns, *(self.latest_by or ()))))
         if null_keys is not None:
             conv = conv.observe(null_keys, F.sum(F.when(self._null_key(), 1).otherwise(0)).alias("removed"))
         if self.drop_null_keys:

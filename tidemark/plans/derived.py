@@ -1,6 +1,6 @@
 """Market datasets derived from daily prices and index memberships.
 
-When no vendor feed is available, three market datasets can be computed
+Where a vendor feed is missing or in doubt, market datasets can be computed
 from the daily price table itself:
 
 * trading halts: each run of consecutive halted price rows of a security;
@@ -28,7 +28,6 @@ from tidemark.functions.keys import composite_key
 from tidemark.operators.merge import latest_per_key
 from tidemark.operators.rolling import RollingSums, count_term, sample_covariance, sample_variance, sum_term
 from tidemark.plans.datasets import Dataset, convert_prices
-from tidemark.sources.raw import broadcast_if_small
 from tidemark.sources.tables import by_year
 
 
@@ -334,19 +333,17 @@ def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
     daily returns; beta over ``k`` rows is ``covar_samp(r, m) / var_samp(m)``
     over the days where both returns exist, and alpha the mean daily excess
     ``mean(r) - beta * mean(m)``. A figure needs ``k`` rows and two returns in
-    its window. Window figures come from running sums (one incremental pass
-    per stock), and the market series, one row per trading day, joins to every
-    stock-day as a broadcast behind a size check.
+    its window. Window figures come from running sums.
     """
     x = _stock_returns(sources, RETURN_PERIODS)
     market = x.groupBy("trade_date").agg(F.avg("ret_1d").alias("market_ret"))
-    x = x.join(broadcast_if_small(market, 100_000), "trade_date", "left")
+    x = x.join(market, "trade_date", "left")
     w = Window.partitionBy("symbol").orderBy("trade_date")
 
     r, m = F.col("ret_1d"), F.col("market_ret")
     both = r.isNotNull() & m.isNotNull()
     pr, pm = F.when(both, r), F.when(both, m)
-    sums = RollingSums(["symbol"], ["trade_date"])
+    sums = RollingSums(["symbol"], ["trade_date"], VARIANCE_WINDOWS + BETA_WINDOWS)
     x = sums.add(x, {
         "n": count_term(r), "s": sum_term(r), "ss": sum_term(r * r),
         "np": count_term(pr), "sr": sum_term(pr), "sm": sum_term(pm), "smm": sum_term(pm * pm),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import datasets as ds
-from tidemark.plans import derived, fundamentals
+from tidemark.plans import derived, fundamentals, vendor
 from tidemark.plans.sync import sync_chunked_insert, sync_chunked_upsert, sync_init
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
@@ -33,7 +33,7 @@ def load_dataset(
     return target
 
 
-def _loaded(spark: SparkSession, dataset: ds.Dataset, base_dir: str, columns) -> DataFrame:
+def _loaded(spark: SparkSession, dataset: ds.Dataset, base_dir: str, columns=("*",)) -> DataFrame:
     return load_dataset(spark, dataset, base_dir).read(spark).select(*columns)
 
 
@@ -107,12 +107,12 @@ def ds_industry_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loaded(spark, ds.INDUSTRY_INDEX_MEMBERS, base_dir, ds.INDEX_MEMBER_COLUMNS)
 
 
-def ds_stock_suspensions(spark: SparkSession, base_dir: str) -> DataFrame:
+def suspensions_from_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trading halts derived from runs of halted days in the daily prices."""
     return _loaded(spark, derived.SUSPENSIONS, base_dir, derived.SUSPENSION_COLUMNS)
 
 
-def ds_stock_dividends(spark: SparkSession, base_dir: str) -> DataFrame:
+def dividends_from_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dividend and adjustment events derived from changes of the adjustment factor."""
     return _loaded(spark, derived.DIVIDENDS, base_dir, derived.DIVIDEND_COLUMNS)
 
@@ -137,21 +137,66 @@ def ds_index_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loaded(spark, fundamentals.INDEX_VALUATION, base_dir, fundamentals.INDEX_VALUATION_COLUMNS)
 
 
-def ds_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+def index_prices_from_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low and close of every index, with the index's security id."""
     return _loaded(spark, derived.INDEX_PRICES, base_dir, derived.INDEX_PRICE_COLUMNS)
 
 
-def ds_sector_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+def sector_index_prices_from_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low and close of the sector indexes."""
     return _loaded(spark, derived.SECTOR_INDEX_PRICES, base_dir, derived.FAMILY_INDEX_PRICE_COLUMNS)
 
 
-def ds_industry_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+def industry_index_prices_from_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low and close of the industry indexes."""
     return _loaded(spark, derived.INDUSTRY_INDEX_PRICES, base_dir, derived.FAMILY_INDEX_PRICE_COLUMNS)
 
 
+def ds_balance_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balance sheets, one row per record at its latest revision."""
+    return _loaded(spark, vendor.BALANCE_SHEET, base_dir)
+
+
+def ds_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cash-flow statements, one row per record at its latest revision."""
+    return _loaded(spark, vendor.CASH_FLOW, base_dir)
+
+
+def ds_stock_level2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active, large and entrusted buy and sell measures of every stock."""
+    return _loaded(spark, vendor.STOCK_LEVEL2, base_dir)
+
+
+def ds_stock_money_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily money flow by order size of every stock."""
+    return _loaded(spark, vendor.STOCK_MONEY_FLOW, base_dir)
+
+
+def ds_stock_dividends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dividends, bonus shares, rights issues, offerings and splits; dates stay text."""
+    return _loaded(spark, vendor.STOCK_DIVIDENDS, base_dir)
+
+
+def ds_stock_suspensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trading halts and resumptions; dates stay text."""
+    return _loaded(spark, vendor.STOCK_SUSPENSIONS, base_dir)
+
+
+def ds_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily prices of the broad indexes, with each index's security id."""
+    return _loaded(spark, vendor.INDEX_PRICES, base_dir)
+
+
+def ds_sector_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily prices of the sector indexes."""
+    return _loaded(spark, vendor.SECTOR_INDEX_PRICES, base_dir)
+
+
+def ds_industry_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily prices of the industry indexes."""
+    return _loaded(spark, vendor.INDUSTRY_INDEX_PRICES, base_dir)
+
+
 def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock prices written in folders by trade year, sorted by symbol and date, read back.
 

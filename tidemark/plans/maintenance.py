@@ -33,9 +33,9 @@ from tidemark.operators.integrity import (
 from tidemark.operators.merge import require_unique_keys
 from tidemark.plans.market import calendar_rows
 from tidemark.sources.fs import scratch_path
-from tidemark.sources.raw import broadcast_if_small, read_source
+from tidemark.sources.raw import read_source
 from tidemark.sources.scan import range_pieces
-from tidemark.sources.tables import Table, create_table, delete_from_table
+from tidemark.sources.tables import Table, create_table, delete_from_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,7 @@ def propagate_parent_change(spark: SparkSession, base_dir: str, closed_status: i
         .distinct()
         .withColumn("_closed", F.lit(True))
     )
-    flagged = valuations.join(broadcast_if_small(closed), "product_num", "left").select(*valuations.columns, "_closed")
+    flagged = valuations.join(closed, "product_num", "left").select(*valuations.columns, "_closed")
     table, deleted = rewrite_without(spark, flagged, F.col("_closed"), "valuations_after_cascade", drop=["_closed"])
     log.info("cascade deleted %d valuation rows", deleted)
     return table.read(spark)
@@ -204,3 +204,21 @@ def execute_once(spark: SparkSession, table: Table, null_parts: list[str], key:
     deleted = delete_from_table(spark, table, null_test(null_parts, "or"))
     log.info("deleted %d rows with a NULL key part", deleted)
     return deleted
+
+
+def carry_key_changes(spark: SparkSession, table: Table, column: str, changes: DataFrame, default: int = 0) -> tuple[int, int]:
+    """Rewrite a stored child table after its parents' keys changed; return how many rows were renumbered and defaulted.
+
+    ``changes`` (old, new) holds one row per changed parent; a NULL ``new``
+    means that the parent is gone, and its rows take ``default``. All other
+    rows stay, those without a parent included. Each row is judged once, by
+    its key before the change.
+    """
+    rows = table.read(spark)
+    joined = rows.join(changes.select(F.col("old").alias(column), F.col("new").alias("_new"), F.lit(True).alias("_changed")), column, "left")
+    renumbered, defaulted = F.col("_new").isNotNull(), F.col("_changed").isNotNull() & F.col("_new").isNull()
+    counts = Observation("key_changes")
+    joined = joined.observe(counts, F.count_if(renumbered).alias("renumbered"), F.count_if(defaulted).alias("defaulted"))
+    key = F.when(renumbered, F.col("_new")).when(defaulted, F.lit(default)).otherwise(F.col(column)).cast(rows.schema[column].dataType)
+    replace_table(spark, joined.select(*(key.alias(c) if c == column else F.col(c) for c in rows.columns)), table)
+    return int(counts.get["renumbered"]), int(counts.get["defaulted"])

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_text
 from tidemark.operators import calendar as cal
+from tidemark.operators.merge import latest_per_key
 from tidemark.operators.relational import count_non_null as count_non_null_op
 from tidemark.operators.relational import high_water_mark as high_water_mark_op
 from tidemark.operators.relational import ordered_page as ordered_page_op
 from tidemark.plans.datasets import CALENDAR, PRICES
-from tidemark.sources.raw import broadcast_if_small, read_source
+from tidemark.plans.vendor import STOCK_MONEY_FLOW
+from tidemark.sources.raw import read_source
 
 
-def price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock prices at their latest revision per record, trade dates parsed."""
-    return PRICES.rows({"eod_prices": read_source(spark, base_dir, "eod_prices")})
+def price_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Stock prices at their latest revision per record, trade dates parsed; all columns or the key and those named."""
+    return PRICES.rows({"eod_prices": read_source(spark, base_dir, "eod_prices")}, columns=columns)
 
 
 def calendar_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,9 +51,18 @@ def ordered_page(spark: SparkSession, base_dir: str, offset: int = 1000, size: i
     return ordered_page_op(read_source(spark, base_dir, "eod_prices"), ["update_date", "object_id"], offset, size)
 
 
+def ordered_page_descending(spark: SparkSession, base_dir: str, offset: int = 1000, size: int = 500) -> DataFrame:
+    """One page of the price source from the newest record backwards."""
+    return ordered_page_op(read_source(spark, base_dir, "eod_prices"), ["update_date", "object_id"], offset, size, descending=True)
+
+
 # --- returns, gaps and lateness -------------------------------------------------------
 
 
+#: Price columns that returns are computed from.
+RETURN_COLUMNS = ("symbol", "trade_date", "close_price", "adj_factor")
+
+
 def stock_daily_returns_from(prices: DataFrame) -> DataFrame:
     """Adjusted close and row-to-row return of every stock.
 
@@ -77,7 +88,7 @@ def stock_daily_returns_from(prices: DataFrame) -> DataFrame:
 
 def stock_daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily adjusted close and return of every stock, row to row."""
-    return stock_daily_returns_from(price_rows(spark, base_dir))
+    return stock_daily_returns_from(price_rows(spark, base_dir, *RETURN_COLUMNS))
 
 
 def price_gaps_from(prices: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def price_gaps_from(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     stock's span is expanded into its calendar days (rows in proportion to
     the answer; no stock is paired with days outside its span), kept where
     its exchange trades (an equi-join on exchange and day against the
-    fixed-size calendar, broadcast behind a size check), and the days that
+    fixed-size calendar), and the days that
     have a price row are removed with an anti join.
     """
     priced = prices.filter(F.col("trade_date").isNotNull()).select("symbol", "trade_date").distinct()
@@ -98,13 +109,13 @@ def price_gaps_from(prices: DataFrame, calendar: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("trade_date"),
     )
     days = calendar.filter(F.col("trade_date").isNotNull()).select("exchange", "trade_date").distinct()
-    expected = span_days.join(broadcast_if_small(days), ["exchange", "trade_date"], "left_semi")
+    expected = span_days.join(days, ["exchange", "trade_date"], "left_semi")
     return expected.select("symbol", "trade_date").join(priced, ["symbol", "trade_date"], "left_anti")
 
 
 def price_gaps_vs_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trading days with no price row for a stock within its priced span."""
-    return price_gaps_from(price_rows(spark, base_dir), calendar_rows(spark, base_dir))
+    return price_gaps_from(price_rows(spark, base_dir, "symbol", "trade_date"), calendar_rows(spark, base_dir))
 
 
 def late_rows_report_from(raw_prices: DataFrame, late_after_days: int = 5) -> DataFrame:
@@ -161,7 +172,7 @@ def index_constituents_from(members: DataFrame, descriptions: DataFrame, as_of:
     valid = (start <= d) & (F.col("out_date").isNull() | (end > d))
     current = members.filter(valid).select("index_symbol", "symbol").distinct()
     names = descriptions.select("index_symbol", "index_name")
-    return current.join(broadcast_if_small(names), "index_symbol", "left").select(
+    return current.join(names, "index_symbol", "left").select(
         "index_symbol", "symbol", "index_name"
     )
 
@@ -198,11 +209,10 @@ def with_industry_on_day(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     on or before ``x`` and no removal date or a parsed one after ``x``; among
     several, the greatest entry date, then the greatest record id; NULL if
     none. The match is a left join on the symbol with the interval in the join
-    condition, against assignments that are broadcast behind a size check;
-    the pick is grouped by the row's own columns, which the input's
+    condition; the pick is grouped by the row's own columns, which the input's
     partitioning already clusters, so it needs no further shuffle.
     """
-    a = broadcast_if_small(_assignment_intervals(assignments)).alias("a")
+    a = _assignment_intervals(assignments).alias("a")
     r = rows.alias("r")
     cond = (F.col("r.symbol") == F.col("a.symbol")) & _valid_on(F.col("r.trade_date"))
     j = r.join(a, cond, "left")
@@ -223,8 +233,8 @@ def industry_as_of_from(assignments: DataFrame, codes: DataFrame, as_of: dt.date
     names = codes.select("industry_code", "industry_name")
     level1 = names.select(F.col("industry_code").alias("level1_code"), F.col("industry_name").alias("level1_name"))
     return (
-        held.join(broadcast_if_small(names), "industry_code", "left")
-        .join(broadcast_if_small(level1), "level1_code", "left")
+        held.join(names, "industry_code", "left")
+        .join(level1, "level1_code", "left")
         .select("symbol", "industry_code", "industry_name", "level1_code", "level1_name")
     )
 
@@ -234,3 +244,67 @@ def industry_as_of(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(
     return industry_as_of_from(
         read_source(spark, base_dir, "industry_assignments"), read_source(spark, base_dir, "industry_codes"), as_of
     )
+
+
+# --- industries and indexes -----------------------------------------------------------
+
+ORDER_SIZES = ("exlarge", "large", "med", "small")
+
+
+def industry_money_flow_from(flows: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per day and top-level industry: its stocks and the money bought minus sold, by order size.
+
+    Stocks without an industry that day form a group of their own. A stock
+    with only one side of an order size given adds nothing to that size.
+    """
+    key = ["symbol", "trade_date"]
+    net = [(F.col(f"buy_value_{s}_order") - F.col(f"sell_value_{s}_order")).alias(f"net_{s}") for s in ORDER_SIZES]
+    days = flows.where("trade_date is not null").select(*key, "update_date", "object_id", *net)
+    days = latest_per_key(days, key, ["update_date", "object_id"]).drop("update_date", "object_id")
+    return (
+        with_industry_on_day(days, assignments)
+        .groupBy("trade_date", F.substring("industry_code", 1, 2).alias("level1_code"))
+        .agg(F.count("*").alias("stocks"), *(F.sum(f"net_{s}").cast("decimal(38,4)").alias(f"net_{s}") for s in ORDER_SIZES))
+    )
+
+
+def industry_money_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily net money flow into each top-level industry by order size."""
+    sides = [f"{side}_value_{s}_order" for side in ("buy", "sell") for s in ORDER_SIZES]
+    flows = STOCK_MONEY_FLOW.rows({"stock_order_flow": read_source(spark, base_dir, "stock_order_flow")}, columns=("symbol", "trade_date", *sides))
+    return industry_money_flow_from(flows, read_source(spark, base_dir, "industry_assignments"))
+
+
+def membership_spans(members: DataFrame) -> DataFrame:
+    """Disjoint spans (index_symbol, symbol, start, end) in which a symbol belongs to an index; ``end`` is exclusive.
+
+    Overlapping records of one membership are joined, so a day meets at most one span.
+    """
+    spans = members.select(
+        "index_symbol", "symbol", parse_day_text("in_date").alias("start"),
+        F.when(F.col("out_date").isNull(), F.lit(dt.date.max)).otherwise(parse_day_text("out_date")).alias("end"),
+    ).where("start < end")
+    own = Window.partitionBy("index_symbol", "symbol")
+    earlier = own.orderBy("start", "end")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = spans.withColumn("fresh", F.when(F.col("start") <= reached, 0).otherwise(1))
+    numbered = fresh.withColumn("span", F.sum("fresh").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("index_symbol", "symbol", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
+
+
+def index_levels_from(returns: DataFrame, members: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Equal-weighted level of every described index, chained from its base point through its members' mean returns."""
+    spans = membership_spans(members)
+    held = returns.where("ret is not null").join(spans, "symbol").where("start <= trade_date and trade_date < end")
+    days = held.groupBy("index_symbol", "trade_date").agg(F.count("*").alias("members"), F.avg("ret").alias("day_return"))
+    base = latest_per_key(descriptions.select("index_symbol", "object_id", "base_point"), ["index_symbol"], ["object_id"])
+    so_far = Window.partitionBy("index_symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.col("base_point").cast("double") * F.product(1 + F.col("day_return")).over(so_far)
+    return days.join(base, "index_symbol").select("index_symbol", "trade_date", "members", "day_return", level.alias("level"))
+
+
+def index_levels_from_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An equal-weighted daily level for every described index from the returns of its members."""
+    return index_levels_from(
+        stock_daily_returns(spark, base_dir), read_source(spark, base_dir, "index_members"), read_source(spark, base_dir, "index_descriptions")
+    )

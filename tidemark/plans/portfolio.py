@@ -21,10 +21,11 @@ from tidemark.operators.risk import max_drawdown, rate_quartiles, rolling_volati
 from tidemark.plans.datasets import CALENDAR, LEDGER, POSITIONS, PRICES, VALUATIONS
 from tidemark.plans.derived import market_returns
 from tidemark.plans.market import with_industry_on_day
-from tidemark.operators.merge import require_unique_keys
+from tidemark.plans.vendor import INDEX_PRICES
+from tidemark.operators.merge import latest_per_key, require_unique_keys
 from tidemark.operators.rolling import RollingSums, count_term, sample_variance, sum_term
 from tidemark.sources.fs import scratch_path
-from tidemark.sources.raw import broadcast_if_small, read_source
+from tidemark.sources.raw import read_source
 from tidemark.sources.tables import Layout, Table, create_table
 
 
@@ -326,7 +327,7 @@ def valuation_gaps_from(valuations: DataFrame, calendar: DataFrame, exchange: st
     A fund's span runs from its first to its last valuation day. Each span is
     expanded into its calendar days (rows in proportion to the answer, no
     pairing of funds with days), kept where the exchange trades (an equi-join
-    against the fixed-size calendar, broadcast behind a size check), and the
+    against the fixed-size calendar), and the
     valued days are removed with an anti join.
     """
     valued = valuations.select("product_num", "trade_date").distinct()
@@ -335,7 +336,7 @@ def valuation_gaps_from(valuations: DataFrame, calendar: DataFrame, exchange: st
         "trade_date"
     ).distinct()
     span_days = spans.select("product_num", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
-    expected = span_days.join(broadcast_if_small(days), "trade_date", "left_semi")
+    expected = span_days.join(days, "trade_date", "left_semi")
     return expected.select("product_num", "trade_date").join(valued, ["product_num", "trade_date"], "left_anti")
 
 
@@ -443,14 +444,13 @@ def tracking_error_from(changes: DataFrame, market: DataFrame) -> DataFrame:
     market return; ``te_<k>`` is the sample standard deviation of the non-NULL
     active returns in the window of ``k`` rows, times ``sqrt(250)``, NULL when
     the window has fewer than ``k`` rows or fewer than two active returns.
-    The market series has one row per day and is broadcast behind a size
-    check; window figures come from running sums.
+    Window figures come from running sums.
     """
     x = changes.select("product_num", "trade_date", "chg_rate_d").join(
-        broadcast_if_small(market, 100_000), "trade_date", "left"
+        market, "trade_date", "left"
     )
     active = F.col("chg_rate_d") - F.col("market_ret")
-    sums = RollingSums(["product_num"], ["trade_date"])
+    sums = RollingSums(["product_num"], ["trade_date"], TRACKING_WINDOWS)
     x = sums.add(x.withColumn("active", active), {"n": count_term(F.col("active")), "s": sum_term(F.col("active")),
                                                   "ss": sum_term(F.col("active") * F.col("active"))})
     cols = [F.col("product_num"), F.col("trade_date"), F.col("active").alias("active_return")]
@@ -464,3 +464,41 @@ def fund_tracking_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling 20- and 250-row tracking error of each fund against the equal-weighted market."""
     market = market_returns({"eod_prices": read_source(spark, base_dir, "eod_prices")})
     return tracking_error_from(net_value_change_rows(spark, base_dir), market)
+
+
+#: Steps that a fund and an index must share for a fit.
+LEAST_STEPS = 20
+
+
+def benchmark_fit_from(changes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Beta, annualised alpha and correlation of every fund with every index over the fund's steps.
+
+    A step runs from a fund's valuation day to its next one; the index's
+    return is taken over the same two days. Index returns are computed once
+    for each pair of days that any fund steps over. Figures are NULL below 20
+    shared steps or where the index did not move, the correlation also where
+    the fund did not.
+    """
+    before = F.lag("trade_date").over(Window.partitionBy("product_num").orderBy("trade_date"))
+    steps = changes.select("product_num", before.alias("start"), F.col("trade_date").alias("end"), F.col("chg_rate_d").alias("y")).where("y is not null")
+    day = ["symbol", "trade_date"]
+    closes = latest_per_key(levels.where("trade_date is not null").select(*day, "close_price", "update_date", "object_id"), day, ["update_date", "object_id"])
+    close = lambda when: closes.select(F.col("symbol").alias("index_symbol"), F.col("trade_date").alias(when), F.col("close_price").cast("double").alias(f"{when}_close"))
+    moves = steps.select("start", "end").distinct().join(close("start").where("start_close != 0"), "start").join(close("end").where("end_close is not null"), ["index_symbol", "end"])
+    pairs = steps.join(moves.select("index_symbol", "start", "end", (F.col("end_close") / F.col("start_close") - 1).alias("x")), ["start", "end"])
+    fit = pairs.groupBy("product_num", "index_symbol").agg(
+        F.count("*").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"), F.var_samp("x").alias("vx"), F.covar_samp("x", "y").alias("cov"),
+        F.corr("x", "y").alias("corr"), (F.min("x") < F.max("x")).alias("x_moves"), (F.min("y") < F.max("y")).alias("y_moves"),
+    )
+    known = (F.col("n") >= LEAST_STEPS) & F.col("x_moves")
+    beta = F.col("cov") / F.col("vx")
+    return fit.select(
+        "product_num", "index_symbol", "n", F.when(known, beta).alias("beta"),
+        F.when(known, (F.col("my") - beta * F.col("mx")) * 250).alias("alpha"), F.when(known & F.col("y_moves"), F.col("corr")).alias("correlation"),
+    )
+
+
+def fund_benchmark_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each fund follows each broad market index over its whole history."""
+    levels = INDEX_PRICES.rows({"index_prices": read_source(spark, base_dir, "index_prices")}, columns=("symbol", "trade_date", "close_price"))
+    return benchmark_fit_from(net_value_change_rows(spark, base_dir), levels)

@@ -232,6 +232,42 @@ def sync_upsert_incremental(
     return _upsert(spark, dataset, _filtered(sources, driving, newer), target, mark)
 
 
+def sync_upsert_lookback(
+    spark: SparkSession,
+    dataset: Dataset,
+    sources: Sources,
+    target: Table,
+    days: int,
+    source_col: str | None = None,
+    encode: Callable[[Column], Column] | None = None,
+    load_empty: bool = False,
+) -> LoadReport:
+    """Upsert source rows from ``days`` days before the day of the target's mark onwards.
+
+    This catches rows that arrived late or were corrected after an earlier
+    run. An empty target has no mark; it is loaded in full if ``load_empty``
+    says so, else left alone. ``encode`` converts the first day to read, a
+    timestamp, into the raw source column's encoding.
+    """
+    if not target.exists(spark):
+        raise TableMissingError(f"target is missing: {target.path}")
+    driving = dataset.sources[0]
+    source_col = source_col or dataset.raw_watermark
+    first_day = F.date_sub(F.to_date(F.max(dataset.watermark)), days).cast("timestamp_ntz")
+    start = target.read(spark).agg((encode(first_day) if encode else first_day).alias("start")).first()["start"]
+    if start is None:
+        return sync_replace(spark, dataset, sources, target) if load_empty else LoadReport(skipped="empty target")
+    recent = F.col(source_col) >= _lit_for(sources[driving], source_col, start)
+    return _upsert(spark, dataset, _filtered(sources, driving, recent), target, start)
+
+
+def _refuse_stored_keys(spark: SparkSession, rows: DataFrame, target: Table, keys: list[str], what: str) -> None:
+    """Raise before anything is written if a key of ``rows`` is already stored."""
+    clash = rows.select(*keys).join(target.read(spark).select(*keys), keys, "left_semi").limit(1).collect()
+    if clash:
+        raise KeyViolation(f"{what}: key already stored: {tuple(clash[0])}")
+
+
 def sync_append_incremental(
     spark: SparkSession,
     dataset: Dataset,
@@ -254,10 +290,7 @@ def sync_append_incremental(
     rows = _load_rows(dataset, _filtered(sources, driving, newer))
     rows = rows.checkpoint(eager=True)
     require_unique_keys(rows, list(dataset.key), what=f"{dataset.name} increment")
-    keys = list(dataset.key)
-    clash = rows.select(*keys).join(target.read(spark).select(*keys), keys, "left_semi").limit(1).collect()
-    if clash:
-        raise KeyViolation(f"{dataset.name}: appended key already stored: {tuple(clash[0])}")
+    _refuse_stored_keys(spark, rows, target, list(dataset.key), f"{dataset.name} increment")
     append_to_table(spark, target, rows)
     return LoadReport(inserted=rows.count(), mark=mark)
 
@@ -285,9 +318,7 @@ def sync_chunked_insert(
         return LoadReport(null_keys_removed=int(obs.get.get("removed") or 0))
     rows = dataset.rows(sources).checkpoint(eager=True)
     require_unique_keys(rows, keys, what=f"{dataset.name} extract")
-    clash = rows.select(*keys).join(target.read(spark).select(*keys), keys, "left_semi").limit(1).collect()
-    if clash:
-        raise KeyViolation(f"{dataset.name}: loaded key already stored: {tuple(clash[0])}")
+    _refuse_stored_keys(spark, rows, target, keys, f"{dataset.name} extract")
     append_to_table(spark, target, rows, max_records_per_file=piece_rows)
     return LoadReport(inserted=rows.count())
 
@@ -349,6 +380,7 @@ def derive_incremental(
     if how == "append":
         rows = rows.checkpoint(eager=True)
         require_unique_keys(rows, keys, what="derived increment")
+        _refuse_stored_keys(spark, rows, target, keys, "derived increment")
         append_to_table(spark, target, rows)
         return LoadReport(inserted=rows.count(), mark=mark)
     result = upsert_table(spark, target, rows, keys, how="update")

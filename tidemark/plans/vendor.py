@@ -1,12 +1,11 @@
-"""Specs for vendor-fed market tables that are loaded as they come.
-
-These tables are copies of a data vendor's feeds: every measure passes
-through under a snake-case name, ``yyyyMMdd`` day columns are parsed where
-the table is queried by date, and the table is keyed by the vendor's record
-id and refreshed by modification time. A spec therefore only names the
-source, the identity, day and key columns, any name overrides and the
-storage layout; the measures themselves are not listed, so a feed that adds
-a column needs no code change.
+"""Vendor feeds loaded as they come.
+
+A vendor table can hold several feeds, told apart by a column, each with its
+own measures. A feed becomes one dataset: its rows and columns pass through,
+``yyyyMMdd`` day columns are parsed where the table is queried by date, and
+the table is keyed by the vendor's record id and refreshed by modification
+time. Measures are named by the first and last of a run of source columns, so
+a measure that the vendor adds within the run needs no code change.
 """
 
 from __future__ import annotations
@@ -17,80 +16,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_text
-from tidemark.operators.relational import snake_case
-from tidemark.plans.datasets import Dataset
-from tidemark.sources.tables import Layout, by_year
-
-
-def vendor_dataset(
-    name: str,
-    source: str,
-    day_columns: tuple[str, ...] = (),
-    key: str = "object_id",
-    watermark: str = "update_date",
-    renames: Mapping[str, str] | None = None,
-    layout: Layout | None = None,
-) -> Dataset:
-    """A dataset that passes a vendor table through under snake-case names.
-
-    ``renames`` maps source names to warehouse names before the snake-case
-    rule; ``day_columns`` (warehouse names) are parsed from ``yyyyMMdd`` text,
-    bad values becoming NULL. Revisions of a record collapse to the latest by
-    ``watermark``.
+from tidemark.plans.datasets import INCOME, Dataset
+from tidemark.sources.tables import Layout, by_year, clustered
+
+#: A column, or the first and last of a run of neighbouring columns.
+Columns = tuple[str | tuple[str, str], ...]
+
+
+def column_names(available: list[str], wanted: Columns) -> list[str]:
+    """``wanted`` with every run spelled out from the ``available`` columns."""
+    out: list[str] = []
+    for item in wanted:
+        if isinstance(item, str):
+            out.append(item)
+        else:
+            first, last = map(available.index, item)
+            out += available[first : last + 1]
+    return out
+
+
+def feed_dataset(name: str, source: str, feed: tuple[str, str], columns: Columns, layout: Layout, days: tuple[str, ...] = ()) -> Dataset:
+    """The rows of ``source`` whose column ``feed[0]`` is ``feed[1]``, with the feed's ``columns``.
+
+    ``days`` are parsed from ``yyyyMMdd`` text, bad values becoming NULL. Of several revisions of a record the latest stays.
     """
-    renames = dict(renames or {})
 
     def convert(sources: Mapping[str, DataFrame]) -> DataFrame:
         raw = sources[source]
-        cols = []
-        for c in raw.columns:
-            target = snake_case(renames.get(c, c))
-            expr = parse_day_text(F.col(c)) if target in day_columns else F.col(c)
-            cols.append(expr.alias(target))
-        return raw.select(*cols)
-
-    raw_marks = [src for src, dst in renames.items() if snake_case(dst) == watermark]
-    return Dataset(
-        name=name,
-        sources=(source,),
-        convert=convert,
-        key=(key,),
-        layout=layout or Layout(),
-        watermark=watermark,
-        latest_by=(watermark,),
-        source_watermark=raw_marks[0] if raw_marks else None,
-    )
-
-
-def _daily(name: str, source: str) -> Dataset:
-    return vendor_dataset(
-        name, source, day_columns=("trade_date",), layout=by_year("trade_date", "symbol", "trade_date", name="trade_year")
-    )
-
-
-def _statement(name: str, source: str) -> Dataset:
-    # Statement dates stay text; tables are laid out by reporting period and symbol.
-    return vendor_dataset(
-        name,
-        source,
-        layout=Layout(
-            partition_col="report_year",
-            partition_expr=lambda: F.substring("report_period", 1, 4).cast("int"),
-            sort_by=("report_period", "symbol"),
-        ),
-    )
-
-
-STOCK_INDICATORS = _daily("stock_indicators", "stock_indicators_feed")
-STOCK_YIELD = _daily("stock_yield", "stock_yield_feed")
-STOCK_LEVEL2 = _daily("stock_level2", "stock_level2_feed")
-STOCK_MONEY_FLOW = _daily("stock_money_flow", "stock_money_flow_feed")
-INDEX_VALUATION = _daily("index_valuation", "index_valuation_feed")
-INDEX_FINANCIALS = vendor_dataset(
-    "index_financials", "index_financials_feed", day_columns=("report_period",),
-    layout=by_year("report_period", "symbol", "report_period", name="report_year"),
+        names = column_names(raw.columns, ("object_id", "symbol", *columns, "update_date"))
+        return raw.where(F.col(feed[0]) == feed[1]).select(*(parse_day_text(c).alias(c) if c in days else F.col(c) for c in names))
+
+    return Dataset(name=name, sources=(source,), convert=convert, key=("object_id",), layout=layout, watermark="update_date", latest_by=("update_date",))
+
+
+def _daily(name: str, source: str, feed: tuple[str, str], *columns: str | tuple[str, str]) -> Dataset:
+    return feed_dataset(name, source, feed, ("trade_date", *columns), by_year("trade_date", "symbol", "trade_date", name="trade_year"), days=("trade_date",))
+
+
+def _statement(name: str, *items: str | tuple[str, str]) -> Dataset:
+    heading = ("ann_date", "report_period", "statement_type", "currency", "company_kind")
+    return feed_dataset(name, "company_statements", ("feed", name), (*heading, *items), INCOME.layout)
+
+
+BALANCE_SHEET = _statement("balance_sheet", ("cash_and_deposits", "contingent_debts"))
+CASH_FLOW = _statement("cash_flow", ("customer_receipts", "financing_in_rounding"))
+
+STOCK_LEVEL2 = _daily("stock_level2", "stock_order_flow", ("feed", "level2"), ("initiative_buy_rate", "entrust_sell_amount"))
+STOCK_MONEY_FLOW = _daily("stock_money_flow", "stock_order_flow", ("feed", "money_flow"), ("buy_value_exlarge_order", "total_volume_ask"))
+
+STOCK_DIVIDENDS = feed_dataset(
+    "stock_dividends", "stock_events", ("feed", "dividend"), (("ex_date", "consolidate_split_ratio"),), clustered("symbol", "ex_date")
 )
-BALANCE_SHEET = _statement("balance_sheet", "balance_sheet_feed")
-CASH_FLOW = _statement("cash_flow", "cash_flow_feed")
-STOCK_DIVIDENDS_FEED = vendor_dataset("stock_dividends_feed", "stock_dividends_feed")
-STOCK_SUSPENSIONS_FEED = vendor_dataset("stock_suspensions_feed", "stock_suspensions_feed")
+STOCK_SUSPENSIONS = feed_dataset(
+    "stock_suspensions", "stock_events", ("feed", "suspension"), (("suspend_date", "suspend_time"),), clustered("symbol", "suspend_date")
+)
+
+INDEX_PRICES = _daily("index_prices", "index_prices", ("family", "broad"), ("currency", "security_id"))
+SECTOR_INDEX_PRICES = _daily("sector_index_prices", "index_prices", ("family", "sector"), ("currency", "amount"))
+INDUSTRY_INDEX_PRICES = _daily("industry_index_prices", "index_prices", ("family", "industry"), ("currency", "amount"))

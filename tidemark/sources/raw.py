@@ -1,26 +1,10 @@
-"""Reading source tables and sizing dimension joins."""
+"""Reading source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-# Largest dimension, in rows, that a join may ship whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only if it holds at most ``max_rows`` rows.
-
-    The count is a cheap job over a dimension table; above the limit the join
-    falls back to a shuffle join (which adaptive execution may still turn into
-    a broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
