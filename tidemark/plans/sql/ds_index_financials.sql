@@ -7,6 +7,10 @@ WITH r AS (SELECT DISTINCT * FROM income_statements), latest AS (
     SELECT *, CASE WHEN regexp_full_match(report_period, '[0-9]{8}')
                    THEN CAST(try_strptime(report_period, '%Y%m%d') AS DATE) END AS period_end
     FROM latest WHERE statement_type IN ('consolidated', 'consolidated_restated')
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, period_end
+        ORDER BY CASE WHEN regexp_full_match(ann_date, '[0-9]{8}') THEN CAST(try_strptime(ann_date, '%Y%m%d') AS DATE) END DESC NULLS LAST,
+                 update_date DESC, object_id DESC) = 1
 ), m AS (
     SELECT DISTINCT index_symbol, symbol,
            CASE WHEN regexp_full_match(in_date, '[0-9]{8}') THEN CAST(try_strptime(in_date, '%Y%m%d') AS DATE) END AS d_in,
@@ -14,7 +18,7 @@ WITH r AS (SELECT DISTINCT * FROM income_statements), latest AS (
            CASE WHEN regexp_full_match(out_date, '[0-9]{8}') THEN CAST(try_strptime(out_date, '%Y%m%d') AS DATE) END AS d_out
     FROM index_members
 ), j AS (
-    SELECT m.index_symbol, st.* FROM st JOIN m ON m.symbol = st.symbol
+    SELECT DISTINCT m.index_symbol, st.* FROM st JOIN m ON m.symbol = st.symbol
     WHERE st.period_end IS NOT NULL AND m.d_in <= st.period_end AND (m.out_date IS NULL OR m.d_out > st.period_end)
 )
 SELECT index_symbol || '-' || strftime(period_end, '%Y%m%d') AS object_id, index_symbol, period_end AS report_period,

@@ -42,8 +42,8 @@ WITH pr AS (
     FROM x
 )
 SELECT symbol || '-' || strftime(trade_date, '%Y%m%d') AS object_id, symbol, trade_date, close_price, shares_est,
-       total_mv, CASE WHEN profit <> 0 THEN total_mv / profit END AS pe_ttm,
-       CASE WHEN sales <> 0 THEN total_mv / sales END AS ps_ttm,
+       total_mv, CASE WHEN profit <> 0 THEN total_mv / profit END AS pe_annualised,
+       CASE WHEN sales <> 0 THEN total_mv / sales END AS ps_annualised,
        CASE WHEN shares_est > 0 THEN CAST(volume AS DOUBLE) / shares_est * 100 END AS turnover,
        high_52w, low_52w, report_period AS basis_report_period, strftime(ann_day, '%Y%m%d') AS basis_ann_date,
        CASE WHEN st_update IS NULL OR update_date >= st_update THEN update_date ELSE st_update END AS update_date
@@ -55,9 +55,9 @@ FROM y
            CASE WHEN regexp_full_match(out_date, '[0-9]{8}') THEN CAST(try_strptime(out_date, '%Y%m%d') AS DATE) END AS d_out
     FROM index_members
 ), j AS (
-    SELECT m.index_symbol, i.trade_date, i.total_mv, i.update_date,
-           CASE WHEN i.pe_ttm IS NOT NULL THEN i.total_mv / i.pe_ttm END AS profit,
-           CASE WHEN i.ps_ttm IS NOT NULL THEN i.total_mv / i.ps_ttm END AS sales
+    SELECT DISTINCT m.index_symbol, i.symbol, i.trade_date, i.total_mv, i.update_date,
+           CASE WHEN i.pe_annualised IS NOT NULL THEN i.total_mv / i.pe_annualised END AS profit,
+           CASE WHEN i.ps_annualised IS NOT NULL THEN i.total_mv / i.ps_annualised END AS sales
     FROM ind i JOIN m ON m.symbol = i.symbol
     WHERE m.d_in <= i.trade_date AND (m.out_date IS NULL OR m.d_out > i.trade_date)
 ), a AS (
@@ -68,6 +68,6 @@ FROM y
 )
 SELECT index_symbol || '-' || strftime(trade_date, '%Y%m%d') AS object_id, index_symbol, trade_date,
        CAST(members AS BIGINT) AS members, CAST(priced_members AS BIGINT) AS priced_members, total_mv,
-       CASE WHEN profit <> 0 THEN mv_p / profit END AS pe_ttm,
-       CASE WHEN sales <> 0 THEN mv_s / sales END AS ps_ttm, update_date
+       CASE WHEN profit <> 0 THEN mv_p / profit END AS pe_annualised,
+       CASE WHEN sales <> 0 THEN mv_s / sales END AS ps_annualised, update_date
 FROM a
