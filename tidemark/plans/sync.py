@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions._util import typed_lit
-from tidemark.operators.merge import KeyViolation, latest_per_key, require_unique_keys
+from tidemark.operators.merge import KeyViolation, require_unique_keys
 from tidemark.plans.datasets import Dataset
-from tidemark.sources.scan import range_pieces
+from tidemark.sources.scan import piece_bounds
 from tidemark.sources.tables import (
     MergeResult,
     Table,
@@ -331,26 +331,33 @@ def sync_chunked_upsert(
     order: str,
     piece_rows: int,
 ) -> LoadReport:
-    """Upsert a large extract split into bounded pieces by ascending ``order``.
+    """Upsert a large extract piece by piece, by ascending ``order``, a column of the driving source.
 
-    Within a piece the greatest ``order`` wins per key, and a later piece wins
-    over an earlier one. Applying the pieces one after another gives the same
-    table as one merge of each key's row from its last piece, so the pieces
-    are numbered with a range split and merged in a single distributed pass.
+    Each piece is a range of ``order`` that holds about ``piece_rows`` rows, so
+    one merge never handles more. Within a piece the greatest ``order`` wins
+    per key, and a later piece replaces an earlier one; rows without an
+    ``order`` come first, so they never replace others. A missing target is
+    created. After a stop, run it again: the pieces give the same table.
     """
-    conv = dataset.convert(sources)
-    if dataset.drop_null_keys:
-        for k in dataset.key:
-            conv = conv.filter(F.col(k).isNotNull())
-    # Conversion is row by row and keeps the order column, so splitting the
-    # converted rows gives the same pieces as splitting the extract.
-    pieces = range_pieces(conv, order, piece_rows, piece_col="_piece")
-    ranked = latest_per_key(pieces, list(dataset.key), ["_piece", order]).drop("_piece")
-    if not target.exists(spark):
-        create_table(spark, ranked, target, check=_check_key(dataset))
-        return LoadReport()
-    result = upsert_table(spark, target, ranked, list(dataset.key), how="update")
-    return LoadReport(inserted=result.inserted, matched=result.matched)
+    driving = dataset.sources[0]
+    source = sources[driving]
+    _, bounds = piece_bounds(source, order, piece_rows)
+    value = F.col(order)
+    edges = [_lit_for(source, order, b) for b in bounds]
+    pieces = [value.isNull()] if source.where(value.isNull()).limit(1).count() else []
+    for low, high in zip([None, *edges], [*edges, None], strict=True):
+        above, upto = F.lit(True) if low is None else value > low, F.lit(True) if high is None else value <= high
+        pieces.append(value.isNotNull() & above & upto)
+    inserted = matched = 0
+    for piece in pieces:
+        part = _filtered(sources, driving, piece)
+        if target.exists(spark):
+            report = _upsert(spark, dataset, part, target)
+            inserted, matched = inserted + report.inserted, matched + report.matched
+        else:
+            sync_init(spark, dataset, part, target)
+            inserted += target.read(spark).count()
+    return LoadReport(inserted=inserted, matched=matched)
 
 
 # --- derived tables ---------------------------------------------------------------

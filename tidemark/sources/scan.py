@@ -34,11 +34,11 @@ from pyspark.sql.types import (
 )
 
 
-def piece_bounds(df: DataFrame, order: str, piece_rows: int, accuracy: int = 10_000) -> tuple[int, list]:
+def piece_bounds(df: DataFrame, order: str, piece_rows: int) -> tuple[int, list]:
     """The row count and the ascending, distinct upper bounds of all pieces but the last.
 
     Only the count and about ``count / piece_rows`` boundary values reach the
-    driver.
+    driver. The sketch is ten times finer than the pieces, however many there are.
     """
     if piece_rows <= 0:
         raise ValueError("piece size must be positive")
@@ -47,7 +47,7 @@ def piece_bounds(df: DataFrame, order: str, piece_rows: int, accuracy: int = 10_
     if pieces == 1:
         return total, []
     probs = [i / pieces for i in range(1, pieces)]
-    sketch = df.agg(F.percentile_approx(order, probs, accuracy).alias("b")).first()["b"] or []
+    sketch = df.agg(F.percentile_approx(order, probs, max(10_000, 10 * pieces)).alias("b")).first()["b"] or []
     bounds = sorted({b for b in sketch if b is not None})
     return total, bounds
 
