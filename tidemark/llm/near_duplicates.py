@@ -5,13 +5,16 @@ gets a MinHash signature, and the signatures are sorted in several orders, each
 hashes: in every order, sets that share a long prefix lie side by side. A stretch of neighbours
 with a common prefix is compared by signature; where it is crowded the prefix grows, so depth
 follows the density of each region. Pairs that look alike are confirmed on the full sets, and
-the confirmed links are joined into components.
+the confirmed links are joined into components. A set in a crowd first hands on only its most
+alike partners; a second search then hands on every pair left out whose sets are still apart.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +33,11 @@ HASHES = ORDERS * DEPTH
 LOOKS_ALIKE = 0.58
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
-#: Partners that a set hands on from one region, the most alike first.
+#: Partners that a set hands on from one region in the first search, the most alike first.
 PARTNERS = 16
 #: Sets of a large region that all its others are compared with, those nearest to its common signature.
 PIVOTS = 8
-_CARRY = 20_000
+_CARRY, _PAIRS = 20_000, 1 << 20
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -91,68 +94,106 @@ def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (same / HASHES - 1 / 256) / (1 - 1 / 256)
 
 
-def _region(low: np.ndarray, prefix: np.ndarray, ids: np.ndarray, depth: int, out: list[np.ndarray]) -> None:
-    """Append the pairs of ids worth confirming among rows that share ``depth`` leading values."""
-    n = len(ids)
-    if n < 2:
+@dataclass
+class Rows:
+    """Neighbours in one order: id, group so far, leading signature values, low bytes of the whole signature."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    prefix: np.ndarray
+    low: np.ndarray
+
+    def part(self, a: int, b: int) -> Rows:
+        return Rows(self.ids[a:b], self.groups[a:b], self.prefix[a:b], self.low[a:b])
+
+    def join(self, more: Rows) -> Rows:
+        return Rows(*(np.concatenate(x) for x in zip(vars(self).values(), vars(more).values(), strict=True)))
+
+
+def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[np.ndarray]:
+    """Pairs of ids worth confirming among rows that share ``depth`` leading values and belong to different groups.
+
+    Each row hands on its ``partners`` most alike, or all. A row with a pair that neither side
+    hands on is also paired with itself.
+    """
+    n, ids, groups = len(rows.ids), rows.ids, rows.groups
+    if (groups == groups[0]).all():
         return
     if n > REGION:
-        common = np.array([np.bincount(low[:, k], minlength=256).argmax() for k in range(HASHES)], np.uint8)
-        central = np.argpartition(-np.count_nonzero(low == common, axis=1), PIVOTS)[:PIVOTS]
-        near = _alike(low, low[central])
-        a, b = np.nonzero(near >= LOOKS_ALIKE)
-        out.append(np.stack([ids[a], ids[central[b]]], 1))
+        common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(HASHES)], np.uint8)
+        central = np.argpartition(-np.count_nonzero(rows.low == common, axis=1), PIVOTS)[:PIVOTS]
+        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= LOOKS_ALIKE) & (groups[:, None] != groups[central]))
+        yield np.stack([ids[a], ids[central[b]]], 1)
         if depth < DEPTH:
-            cuts = np.flatnonzero(prefix[1:, depth] != prefix[:-1, depth]) + 1
+            cuts = np.flatnonzero(rows.prefix[1:, depth] != rows.prefix[:-1, depth]) + 1
             for a, b in zip([0, *cuts], [*cuts, n], strict=True):
-                _region(low[a:b], prefix[a:b], ids[a:b], depth + 1, out)
+                yield from region_pairs(rows.part(a, b), partners, depth + 1)
         else:
             for a in range(0, n - REGION // 2, REGION // 2):
-                _region(low[a : a + REGION], prefix[a : a + REGION], ids[a : a + REGION], depth, out)
+                yield from region_pairs(rows.part(a, a + REGION), partners, depth)
         return
-    near = _alike(low, low)
-    np.fill_diagonal(near, 0)
-    if n > PARTNERS + 1:
-        least = np.partition(near, n - PARTNERS, axis=1)[:, n - PARTNERS]
-        near[near < np.maximum(least, LOOKS_ALIKE)[:, None]] = 0
-    a, b = np.nonzero(near >= LOOKS_ALIKE)
-    out.append(np.stack([ids[a], ids[b]], 1))
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    near = _alike(rows.low, rows.low)
+    near[groups[:, None] == groups] = 0
+    alike = near >= LOOKS_ALIKE
+    if partners and n > partners + 1:
+        least = np.partition(near, n - partners, axis=1)[:, n - partners]
+        left_out = alike & (near < least[:, None])
+        alike &= ~left_out
+        unseen = ids[(left_out & left_out.T).any(1)]
+        yield np.stack([unseen, unseen], 1)
+    a, b = np.nonzero(alike)
+    yield np.stack([ids[a], ids[b]], 1)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iterator[pa.RecordBatch]:
     """Pairs worth confirming from rows sorted by order and signature, region by region."""
 
-    def pairs(order: np.ndarray, prefix: np.ndarray, low: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        cuts = np.flatnonzero((order[1:] != order[:-1]) | (prefix[1:, 0] != prefix[:-1, 0])) + 1
-        edges = np.concatenate([[0], cuts, [len(ids)]])
-        out: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-        for k in np.flatnonzero(np.diff(edges) > 1):
-            a, b = edges[k], edges[k + 1]
-            _region(low[a:b], prefix[a:b], ids[a:b], 1, out)
-        both = np.sort(np.concatenate(out), 1)
-        both = np.unique(both[both[:, 0] != both[:, 1]], axis=0)
+    def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
+        both = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), 1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], ["a", "b"])
 
-    held = None
+    def pairs(rows: Rows, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for k in np.flatnonzero(np.diff(edges) > 1):
+            for some in region_pairs(rows.part(edges[k], edges[k + 1]), partners):
+                found.append(some)
+                size += len(some)
+                if size > _PAIRS:
+                    yield batch_of(found)
+                    found, size = [], 0
+        yield batch_of(found)
+
+    held, trees = None, None
     for batch in batches:
         if not len(batch):
             continue
-        now = [
-            batch["tree"].to_numpy(zero_copy_only=False),
+        now = Rows(
+            batch["doc_id"].to_numpy(zero_copy_only=False),
+            batch["component"].to_numpy(zero_copy_only=False),
             np.frombuffer(b"".join(batch["prefix"].to_pylist()), ">u4").reshape(-1, DEPTH),
             np.frombuffer(b"".join(batch["low"].to_pylist()), np.uint8).reshape(-1, HASHES),
-            batch["doc_id"].to_numpy(zero_copy_only=False),
-        ]
-        held = now if held is None else [np.concatenate(x) for x in zip(held, now, strict=True)]
-        same = (held[0] == held[0][-1]) & (held[1][:, 0] == held[1][-1, 0])
-        cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-        if len(same) - cut > _CARRY:
-            cut = len(same)
-        if cut:
-            yield pairs(*(x[:cut] for x in held))
-        held = [x[cut:] for x in held] if cut < len(same) else None
+        )
+        tree = batch["tree"].to_numpy(zero_copy_only=False)
+        held, trees = (now, tree) if held is None else (held.join(now), np.concatenate([trees, tree]))
+        cuts = np.flatnonzero((trees[1:] != trees[:-1]) | (held.prefix[1:, 0] != held.prefix[:-1, 0])) + 1
+        edges = np.concatenate([[0], cuts])
+        if len(trees) - edges[-1] > _CARRY:
+            edges = np.append(edges, len(trees))
+        yield from pairs(held, edges)
+        held, trees = (held.part(edges[-1], len(trees)), trees[edges[-1] :]) if edges[-1] < len(trees) else (None, None)
     if held is not None:
-        yield pairs(*held)
+        yield from pairs(held, np.array([0, len(trees)]))
+
+
+def candidates(sets: DataFrame, partners: int | None) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (doc_id, component, signature, low) in different components that look alike.
+
+    With a limit on ``partners``, (a, a) says that ``a`` has a pair that was left out.
+    """
+    each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
+    trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id", "component")
+    ordered = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
+    return ordered.mapInArrow(partial(_neighbours, partners=partners), "a long, b long").distinct()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +207,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets overlap enough."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sided = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return sided.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row with a ``doc_id`` and ``text``.
 
@@ -179,16 +228,17 @@ def find_groups(docs: DataFrame) -> DataFrame:
     folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
     sets = folded.select("digest", "first.*").checkpoint()
 
-    each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
-    trees = sets.select("doc_id", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id")
-    pairs = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id").mapInArrow(_neighbours, "a long, b long").distinct().checkpoint()
+    pairs = candidates(sets.withColumn("component", F.col("doc_id")), PARTNERS).checkpoint()
+    reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sided = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    links = sided.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+    left_out = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    if not left_out.isEmpty():
+        open_sets = sets.join(left_out, "doc_id", "left_semi").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        more = candidates(open_sets.withColumn("component", F.coalesce("component", "doc_id")), None).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        if not more.isEmpty():
+            known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            reached = connected_components(known.union(confirmed(docs, more)))
 
-    reached = connected_components(links)
     named_sets = sets.select("digest", F.col("doc_id").alias("node")).join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(named_sets, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
