@@ -6,7 +6,8 @@ hashes: in every order, sets that share a long prefix lie side by side. A stretc
 with a common prefix is compared by signature; where it is crowded the prefix grows, so depth
 follows the density of each region. Pairs that look alike are confirmed on the full sets, and
 the confirmed links are joined into components. A set in a crowd first hands on only its most
-alike partners; a second search then hands on every pair left out whose sets are still apart.
+alike partners; a second search, with longer signatures, then hands on every pair left out whose sets are
+still apart.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 ORDERS, DEPTH = 12, 10
 HASHES = ORDERS * DEPTH
-#: Share of equal signature values from which a pair is confirmed on its full sets: 4 standard deviations below the threshold.
-LOOKS_ALIKE = 0.58
+#: Values of the longer signatures that tell apart the pairs which crowded regions left out.
+FINE_HASHES = 8 * HASHES
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
 #: Partners that a set hands on from one region in the first search, the most alike first.
@@ -39,7 +40,7 @@ PARTNERS = 16
 PIVOTS = 8
 _CARRY, _PAIRS = 20_000, 1 << 20
 
-_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, FINE_HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def shingle_sets(texts: Texts, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -58,12 +59,12 @@ def shingle_sets(texts: Texts, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return out
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], hashes: int = HASHES) -> np.ndarray:
     """MinHash values of non-empty sets, a row of 32-bit values each."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), HASHES), np.uint32)
-    for k, factor in enumerate(_FACTORS):
+    out = np.empty((len(sets), hashes), np.uint32)
+    for k, factor in enumerate(_FACTORS[:hashes]):
         out[:, k] = np.minimum.reduceat(values * factor, starts) >> np.uint64(32)
     return out
 
@@ -85,13 +86,26 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), pa.array(low, pa.binary())], ["doc_id", "n_shingles", "digest", "signature", "low"])
 
 
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        low = [row.tobytes() for _, texts in slices(batch["text"]) for row in signatures(shingle_sets(texts), FINE_HASHES).astype(np.uint8)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(low, pa.binary())], ["doc_id", "low"])
+
+
+def looks_alike(hashes: int) -> float:
+    """Share of equal signature values from which a pair is confirmed on its full sets: 4.3 standard deviations below the threshold."""
+    share = PERCENT / 100
+    return share - 4.3 * (share * (1 - share) / hashes) ** 0.5
+
+
 def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Estimated similarity of each of ``rows`` to each of ``others`` from the low bytes of their signatures."""
     same = np.empty((len(rows), len(others)), np.float32)
-    step = max(1, (1 << 22) // (len(others) * HASHES))
+    hashes = rows.shape[1]
+    step = max(1, (1 << 22) // (len(others) * hashes))
     for at in range(0, len(rows), step):
         same[at : at + step] = np.count_nonzero(rows[at : at + step, None, :] == others[None, :, :], axis=2)
-    return (same / HASHES - 1 / 256) / (1 - 1 / 256)
+    return (same / hashes - 1 / 256) / (1 - 1 / 256)
 
 
 @dataclass
@@ -117,12 +131,13 @@ def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[n
     hands on is also paired with itself.
     """
     n, ids, groups = len(rows.ids), rows.ids, rows.groups
+    hashes = rows.low.shape[1]
     if (groups == groups[0]).all():
         return
     if n > REGION:
-        common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(HASHES)], np.uint8)
+        common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(hashes)], np.uint8)
         central = np.argpartition(-np.count_nonzero(rows.low == common, axis=1), PIVOTS)[:PIVOTS]
-        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= LOOKS_ALIKE) & (groups[:, None] != groups[central]))
+        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= looks_alike(hashes)) & (groups[:, None] != groups[central]))
         yield np.stack([ids[a], ids[central[b]]], 1)
         if depth < DEPTH:
             cuts = np.flatnonzero(rows.prefix[1:, depth] != rows.prefix[:-1, depth]) + 1
@@ -134,7 +149,7 @@ def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[n
         return
     near = _alike(rows.low, rows.low)
     near[groups[:, None] == groups] = 0
-    alike = near >= LOOKS_ALIKE
+    alike = near >= looks_alike(hashes)
     if partners and n > partners + 1:
         least = np.partition(near, n - partners, axis=1)[:, n - partners]
         left_out = alike & (near < least[:, None])
@@ -171,7 +186,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iter
             batch["doc_id"].to_numpy(zero_copy_only=False),
             batch["component"].to_numpy(zero_copy_only=False),
             np.frombuffer(b"".join(batch["prefix"].to_pylist()), ">u4").reshape(-1, DEPTH),
-            np.frombuffer(b"".join(batch["low"].to_pylist()), np.uint8).reshape(-1, HASHES),
+            np.frombuffer(b"".join(batch["low"].to_pylist()), np.uint8).reshape(len(batch), -1),
         )
         tree = batch["tree"].to_numpy(zero_copy_only=False)
         held, trees = (now, tree) if held is None else (held.join(now), np.concatenate([trees, tree]))
@@ -207,10 +222,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def texts_of(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` of ``named``."""
+    return docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets overlap enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sided = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return sided.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
@@ -233,7 +252,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     left_out = pairs.where("a = b").select(F.col("a").alias("doc_id"))
     if not left_out.isEmpty():
-        open_sets = sets.join(left_out, "doc_id", "left_semi").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        finer = texts_of(docs.where("text is not null"), left_out).mapInArrow(_sign_finely, "doc_id long, low binary")
+        open_sets = sets.drop("low").join(finer, "doc_id").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         more = candidates(open_sets.withColumn("component", F.coalesce("component", "doc_id")), None).join(pairs, ["a", "b"], "left_anti").checkpoint()
         if not more.isEmpty():
             known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
