@@ -1,9 +1,8 @@
 """Maintenance jobs on stored tables: integrity reports, deletes, schema changes and codecs.
 
-Jobs that change a table write the changed table to a new location and
-return it as stored, leaving their input untouched; the deleted-row counts
-they report are observed while the new table is written, not computed by a
-second pass.
+Functions that take a :class:`Table` change it where it is stored and return
+how many rows that touched. The jobs over a folder of source tables store the
+source first and change that copy, so the source stays as it was.
 """
 
 from __future__ import annotations
@@ -71,58 +70,47 @@ def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- deletes ------------------------------------------------------------------------
 
 
-def rewrite_without(
-    spark: SparkSession, rows: DataFrame, doomed, name: str, drop: list[str] | None = None
-) -> tuple[Table, int]:
-    """Write ``rows`` minus those where ``doomed`` is true to a new table; return it and the count.
+def stored_copy(spark: SparkSession, base_dir: str, source: str) -> Table:
+    """A source table stored as it is, ready to be changed."""
+    return create_table(spark, read_source(spark, base_dir, source), Table(scratch_path(spark, source)))
 
-    A NULL ``doomed`` keeps the row; ``drop`` names helper columns left out of
-    the written table. The count is an observed metric of the write itself.
+
+def cascade_to_children(spark: SparkSession, table: Table, column: str, deleted_parents: DataFrame) -> int:
+    """Delete the rows of a stored child table whose ``column`` names a deleted parent; return how many went.
+
+    Rows without a parent stay. The count is observed while the remaining rows are written.
     """
-    flag = F.coalesce(doomed, F.lit(False))
-    obs = Observation(f"{name}_deleted")
-    kept = rows.observe(obs, F.sum(F.when(flag, 1).otherwise(0)).alias("deleted")).filter(~flag)
-    if drop:
-        kept = kept.drop(*drop)
-    table = create_table(spark, kept, Table(scratch_path(spark, name)))
-    deleted = int(obs.get["deleted"] or 0)
-    log.info("%s: deleted %d rows", name, deleted)
-    return table, deleted
+    rows = table.read(spark)
+    gone = deleted_parents.select(F.col(column), F.lit(True).alias("_gone")).distinct()
+    flagged = rows.join(gone, column, "left").select(*rows.columns, F.col("_gone").isNotNull().alias("_gone"))
+    counts = Observation("cascade")
+    replace_table(spark, flagged.observe(counts, F.count_if("_gone").alias("deleted")).filter("not _gone").drop("_gone"), table)
+    return int(counts.get["deleted"])
 
 
 def delete_where(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price rows without those of zero volume; NULL volume stays."""
-    prices = read_source(spark, base_dir, "eod_prices")
-    table, _ = rewrite_without(spark, prices, F.col("volume") == 0, "prices_without_zero_volume")
+    table = stored_copy(spark, base_dir, "eod_prices")
+    log.info("deleted %d prices without volume", delete_from_table(spark, table, F.col("volume") == 0))
     return table.read(spark)
 
 
 def delete_nulls(spark: SparkSession, base_dir: str, conjunction: str = "or") -> DataFrame:
     """Holdings without the rows whose hedge flag or close price is NULL."""
-    positions = read_source(spark, base_dir, "fund_positions")
-    doomed = null_test(["hedge_flag", "close_price"], conjunction)
-    table, _ = rewrite_without(spark, positions, doomed, "positions_without_nulls")
+    table = stored_copy(spark, base_dir, "fund_positions")
+    deleted = delete_from_table(spark, table, null_test(["hedge_flag", "close_price"], conjunction))
+    log.info("deleted %d holdings with missing values", deleted)
     return table.read(spark)
 
 
 def propagate_parent_change(spark: SparkSession, base_dir: str, closed_status: int = 4) -> DataFrame:
     """Delete funds with the closed status and, by cascade, their valuation rows.
 
-    Valuations of fund numbers that never had a master row are kept. The
-    closed funds are a small, checked set joined to every valuation row; the
-    deleted count is observed while the remaining rows are written.
+    Valuations of fund numbers that never had a master row are kept.
     """
-    products = read_source(spark, base_dir, "fund_products")
-    valuations = read_source(spark, base_dir, "fund_valuations")
-    closed = (
-        products.filter(F.coalesce(F.col("product_status") == closed_status, F.lit(False)))
-        .select("product_num")
-        .distinct()
-        .withColumn("_closed", F.lit(True))
-    )
-    flagged = valuations.join(closed, "product_num", "left").select(*valuations.columns, "_closed")
-    table, deleted = rewrite_without(spark, flagged, F.col("_closed"), "valuations_after_cascade", drop=["_closed"])
-    log.info("cascade deleted %d valuation rows", deleted)
+    closed = read_source(spark, base_dir, "fund_products").filter(F.col("product_status") == closed_status)
+    table = stored_copy(spark, base_dir, "fund_valuations")
+    log.info("cascade deleted %d valuation rows", cascade_to_children(spark, table, "product_num", closed))
     return table.read(spark)
 
 
@@ -131,7 +119,8 @@ def propagate_parent_change(spark: SparkSession, base_dir: str, closed_status: i
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fund master rewritten: a column renamed, two retyped, one dropped, one added."""
-    products = read_source(spark, base_dir, "fund_products")
+    table = stored_copy(spark, base_dir, "fund_products")
+    products = table.read(spark)
     status = F.col("product_status")
     changed = conform_schema_op(
         products,
@@ -144,7 +133,7 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         "open_date", "end_date", "currency_id_list", "exch_id_list", "product_status", "is_active",
         "input_time", "nav", "current_asset",
     )
-    return create_table(spark, changed, Table(scratch_path(spark, "products_conformed"))).read(spark)
+    return replace_table(spark, changed, table).read(spark)
 
 
 # --- cleaning and codecs ------------------------------------------------------------------
