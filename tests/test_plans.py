@@ -49,3 +49,8 @@ def test_top_holdings_reads_positions_once(spark, sf001, capsys):
 def test_no_python_udf_in_plans(spark, sf001, capsys, job):
     plan = _plan(job(spark, sf001), capsys)
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas", plan)
+
+
+def test_holdings_reports_read_only_their_columns(spark, sf001, capsys):
+    plan = _plan(portfolio.top_holdings(spark, sf001), capsys)
+    assert "stock_value" in plan and not re.search("today_pnl|float_pnl|product_name|cost_price", plan)

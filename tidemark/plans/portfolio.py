@@ -38,9 +38,13 @@ def valuation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return VALUATIONS.rows(_sources(spark, base_dir, "fund_valuations"))
 
 
-def position_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Converted fund positions: parsed instants, cleaned flags, NULL keys removed, copies once."""
-    return POSITIONS.rows(_sources(spark, base_dir, "fund_positions"))
+def position_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Fund positions by key with ``columns``: parsed instants, cleaned flags, NULL keys removed, copies once."""
+    return POSITIONS.rows(_sources(spark, base_dir, "fund_positions"), columns=columns)
+
+
+_SECURITY = ("stock_type", "stock_id", "exch_id", "trade_date")
+_HOLDING = ("product_num", "trade_date", "stock_id", "exch_id", "product_account_type", "bs_flag", "hedge_flag", "stock_value")
 
 
 # --- net value change and risk ---------------------------------------------------
@@ -192,7 +196,7 @@ def positions_market_value_from(positions: DataFrame, prices: DataFrame) -> Data
 def positions_market_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revalue each equity holding at the market close and show the gap to its stock value."""
     prices = PRICES.rows(_sources(spark, base_dir, "eod_prices"))
-    return positions_market_value_from(position_rows(spark, base_dir), prices)
+    return positions_market_value_from(position_rows(spark, base_dir, *_SECURITY, "post_qty", "stock_value"), prices)
 
 
 def holdings_vs_valuation_from(positions: DataFrame, valuations: DataFrame) -> DataFrame:
@@ -218,7 +222,7 @@ def holdings_vs_valuation_from(positions: DataFrame, valuations: DataFrame) -> D
 
 def holdings_vs_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconcile each fund's summed holdings value per day against its reported stock value."""
-    return holdings_vs_valuation_from(position_rows(spark, base_dir), valuation_rows(spark, base_dir))
+    return holdings_vs_valuation_from(position_rows(spark, base_dir, "product_num", "trade_date", "stock_value"), valuation_rows(spark, base_dir))
 
 
 def top_holdings_from(positions: DataFrame, k: int = 10) -> DataFrame:
@@ -249,7 +253,7 @@ def top_holdings_from(positions: DataFrame, k: int = 10) -> DataFrame:
 
 def top_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten largest holdings of each fund on each day, with their weight."""
-    return top_holdings_from(position_rows(spark, base_dir))
+    return top_holdings_from(position_rows(spark, base_dir, *_HOLDING))
 
 
 def industry_exposure_from(positions: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -286,7 +290,7 @@ def industry_exposure_from(positions: DataFrame, assignments: DataFrame) -> Data
 
 def industry_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fund's daily equity value by top-level industry, as of each day."""
-    return industry_exposure_from(position_rows(spark, base_dir), read_source(spark, base_dir, "industry_assignments"))
+    return industry_exposure_from(position_rows(spark, base_dir, *_SECURITY, "product_num", "stock_value"), read_source(spark, base_dir, "industry_assignments"))
 
 
 # --- ledger --------------------------------------------------------------------------
@@ -375,7 +379,7 @@ def holdings_concentration_from(positions: DataFrame, k: int = 10) -> DataFrame:
 
 def holdings_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fund and day: number of valued holdings, top-ten share and Herfindahl index."""
-    return holdings_concentration_from(position_rows(spark, base_dir))
+    return holdings_concentration_from(position_rows(spark, base_dir, *_HOLDING))
 
 
 def fund_turnover_from(positions: DataFrame) -> DataFrame:
@@ -399,7 +403,7 @@ def fund_turnover_from(positions: DataFrame) -> DataFrame:
 
 def fund_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fund and day: value traded and turnover against the day's holdings value."""
-    return fund_turnover_from(position_rows(spark, base_dir))
+    return fund_turnover_from(position_rows(spark, base_dir, "product_num", "trade_date", "previous_qty", "post_qty", "close_price", "stock_value"))
 
 
 def fund_pnl_by_industry_from(positions: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -430,7 +434,7 @@ def fund_pnl_by_industry_from(positions: DataFrame, assignments: DataFrame) -> D
 
 def fund_pnl_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fund's daily equity profit and loss by top-level industry."""
-    return fund_pnl_by_industry_from(position_rows(spark, base_dir), read_source(spark, base_dir, "industry_assignments"))
+    return fund_pnl_by_industry_from(position_rows(spark, base_dir, *_SECURITY, "product_num", "today_pnl"), read_source(spark, base_dir, "industry_assignments"))
 
 
 # Window lengths, in rows, of the rolling tracking error.
