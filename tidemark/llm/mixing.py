@@ -1,9 +1,9 @@
-"""Document sampling rates that bring a corpus to target shares of its domains.
+"""Document sampling rates that hold the unwanted domains of a corpus to their target shares.
 
 Documents belong to domains by degrees. A regression on signs in the text, learned from a table of
 labelled documents, gives each document a probability for every domain; its tokens count towards the domains
 in these proportions. Projected gradient descent then finds a rate between 0 and 1 for every document
-so that the expected token totals meet the targets. Each step needs one distributed sum per domain.
+so that the wanted domain's expected tokens stay and no other domain has more than its share. Each step needs one distributed sum per domain.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import once, sample_of
 from tidemark.sources.raw import read_source
 
-#: Domains told from the label table's columns, with the share of tokens each should have.
+#: Domains told from the label table's columns, the wanted one first, with the share of tokens that it should have or that the others may have.
 DOMAINS = {"good": "toxic = 0 and quality = 1", "poor": "toxic = 0 and quality = 0", "toxic": "toxic = 1"}
 TARGETS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 #: Labelled documents to learn from at most, and signs that the classifier keeps.
@@ -137,20 +137,28 @@ def rate_after(steps: list[list[float]], share: Column) -> Column:
     return once(share, lambda own: F.aggregate(moves, F.lit(1.0), lambda rate, move: F.least(F.lit(1.0), F.greatest(F.lit(0.0), down(rate, move, own)))))
 
 
+def goals(have: list[float], targets: list[float]) -> list[float]:
+    """Tokens to keep of each domain: all of the first, and of each other at most its target's share of what is kept."""
+    rarest = sorted(range(1, len(have)), key=lambda k: have[k] / targets[k] if targets[k] else np.inf)
+    whole = lambda n: (have[0] + sum(have[k] for k in rarest[:n])) / (1 - sum(targets[k] for k in rarest[n:]))
+    total = min(map(whole, range(len(have))))
+    return [have[0], *(min(h, t * total) for h, t in zip(have[1:], targets[1:], strict=True))]
+
+
 def solve(members: DataFrame, targets: list[float], steps: int = STEPS) -> list[list[float]]:
-    """Gradient steps that bring each domain's expected tokens to its share of the total.
+    """Gradient steps that keep the first domain's tokens and thin out each other domain that has more than its share.
 
-    The total is the largest for which no domain needs more tokens than it has.
+    A domain with less than its share stays as it is and changes no rate.
     """
     size = len(targets)
     totals = lambda taken: [x or 0.0 for x in members.agg(*(F.sum(F.col("n_tokens") * F.col("share")[k] * rate_after(taken, F.col("share"))) for k in range(size))).first()]
     have = totals([])
-    if not all(have):
+    if not have[0]:
         return []
-    budget = min(h / t for h, t in zip(have, targets, strict=True) if t > 0)
+    goal = goals(have, targets)
     taken: list[list[float]] = []
     for _ in range(steps):
-        off = [(now - t * budget) / h for now, t, h in zip(totals(taken), targets, have, strict=True)]
+        off = [(now - g) / h if k == 0 or g < h else 0.0 for k, (now, g, h) in enumerate(zip(totals(taken), goal, have, strict=True))]
         if max(map(abs, off)) < 0.001:
             break
         taken.append(off)
