@@ -5,9 +5,9 @@ gets a MinHash signature, and the signatures are sorted in several orders, each
 hashes: in every order, sets that share a long prefix lie side by side. A stretch of neighbours
 with a common prefix is compared by signature; where it is crowded the prefix grows, so depth
 follows the density of each region. Pairs that look alike are confirmed on the full sets, and
-the confirmed links are joined into components. A set in a crowd first hands on only its most
-alike partners; a second search, with longer signatures, then hands on every pair left out whose sets are
-still apart.
+the confirmed links are joined into components. In a crowd not all sets are compared, and each hands
+on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets that
+overlap enough share one of these, so the join finds every link that is left between components.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import sample_of
 from tidemark.llm.components import connected_components
 from tidemark.llm.texts import NOT_SPACE, Texts, find_words, mix, run_hashes, slices
 from tidemark.sources.raw import read_source
@@ -30,8 +31,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 ORDERS, DEPTH = 12, 10
 HASHES = ORDERS * DEPTH
-#: Values of the longer signatures that tell apart the pairs which crowded regions left out.
-FINE_HASHES = 8 * HASHES
+#: Sets from which the join on rare shingles learns which are common, and how many common ones it keeps in mind.
+SAMPLED_SETS, COMMON = 4000, 200_000
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
 #: Partners that a set hands on from one region in the first search, the most alike first.
@@ -40,7 +41,7 @@ PARTNERS = 16
 PIVOTS = 8
 _CARRY, _PAIRS = 20_000, 1 << 20
 
-_FACTORS = mix(np.arange(1, FINE_HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def shingle_sets(texts: Texts, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -59,12 +60,12 @@ def shingle_sets(texts: Texts, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return out
 
 
-def signatures(sets: list[np.ndarray], hashes: int = HASHES) -> np.ndarray:
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash values of non-empty sets, a row of 32-bit values each."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), hashes), np.uint32)
-    for k, factor in enumerate(_FACTORS[:hashes]):
+    out = np.empty((len(sets), HASHES), np.uint32)
+    for k, factor in enumerate(_FACTORS):
         out[:, k] = np.minimum.reduceat(values * factor, starts) >> np.uint64(32)
     return out
 
@@ -86,12 +87,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), pa.array(low, pa.binary())], ["doc_id", "n_shingles", "digest", "signature", "low"])
 
 
-def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        low = [row.tobytes() for _, texts in slices(batch["text"]) for row in signatures(shingle_sets(texts), FINE_HASHES).astype(np.uint8)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(low, pa.binary())], ["doc_id", "low"])
-
-
 def looks_alike(hashes: int) -> float:
     """Share of equal signature values from which a pair is confirmed on its full sets: 4.3 standard deviations below the threshold."""
     share = PERCENT / 100
@@ -110,34 +105,33 @@ def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Rows:
-    """Neighbours in one order: id, group so far, leading signature values, low bytes of the whole signature."""
+    """Neighbours in one order: id, leading signature values, low bytes of the whole signature."""
 
     ids: np.ndarray
-    groups: np.ndarray
     prefix: np.ndarray
     low: np.ndarray
 
     def part(self, a: int, b: int) -> Rows:
-        return Rows(self.ids[a:b], self.groups[a:b], self.prefix[a:b], self.low[a:b])
+        return Rows(self.ids[a:b], self.prefix[a:b], self.low[a:b])
 
     def join(self, more: Rows) -> Rows:
         return Rows(*(np.concatenate(x) for x in zip(vars(self).values(), vars(more).values(), strict=True)))
 
 
-def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[np.ndarray]:
-    """Pairs of ids worth confirming among rows that share ``depth`` leading values and belong to different groups.
+def region_pairs(rows: Rows, partners: int, depth: int = 1) -> Iterator[np.ndarray]:
+    """Pairs of ids worth confirming among rows that share ``depth`` leading values.
 
-    Each row hands on its ``partners`` most alike, or all. A row with a pair that neither side
-    hands on is also paired with itself.
+    Each row hands on its ``partners`` most alike. A row with a pair that neither side hands on, or
+    that is not compared with all others, is also paired with itself.
     """
-    n, ids, groups = len(rows.ids), rows.ids, rows.groups
+    n, ids = len(rows.ids), rows.ids
     hashes = rows.low.shape[1]
-    if (groups == groups[0]).all():
-        return
     if n > REGION:
+        if depth == 1:
+            yield np.stack([ids, ids], 1)
         common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(hashes)], np.uint8)
         central = np.argpartition(-np.count_nonzero(rows.low == common, axis=1), PIVOTS)[:PIVOTS]
-        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= looks_alike(hashes)) & (groups[:, None] != groups[central]))
+        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= looks_alike(hashes)) & (ids[:, None] != ids[central]))
         yield np.stack([ids[a], ids[central[b]]], 1)
         if depth < DEPTH:
             cuts = np.flatnonzero(rows.prefix[1:, depth] != rows.prefix[:-1, depth]) + 1
@@ -148,9 +142,9 @@ def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[n
                 yield from region_pairs(rows.part(a, a + REGION), partners, depth)
         return
     near = _alike(rows.low, rows.low)
-    near[groups[:, None] == groups] = 0
+    near[ids[:, None] == ids] = 0
     alike = near >= looks_alike(hashes)
-    if partners and n > partners + 1:
+    if n > partners + 1:
         least = np.partition(near, n - partners, axis=1)[:, n - partners]
         left_out = alike & (near < least[:, None])
         alike &= ~left_out
@@ -160,8 +154,11 @@ def region_pairs(rows: Rows, partners: int | None, depth: int = 1) -> Iterator[n
     yield np.stack([ids[a], ids[b]], 1)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iterator[pa.RecordBatch]:
-    """Pairs worth confirming from rows sorted by order and signature, region by region."""
+def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
+    """Pairs worth confirming from rows sorted by order and signature, region by region.
+
+    A region at either end of the rows may go on in another task; its rows are also paired with themselves.
+    """
 
     def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
         both = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), 1), axis=0)
@@ -178,13 +175,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iter
                     found, size = [], 0
         yield batch_of(found)
 
-    held, trees = None, None
+    def cut(rows: Rows) -> pa.RecordBatch:
+        return batch_of([np.stack([rows.ids, rows.ids], 1)])
+
+    held, trees, parted = None, None, True
     for batch in batches:
         if not len(batch):
             continue
         now = Rows(
             batch["doc_id"].to_numpy(zero_copy_only=False),
-            batch["component"].to_numpy(zero_copy_only=False),
             np.frombuffer(b"".join(batch["prefix"].to_pylist()), ">u4").reshape(-1, DEPTH),
             np.frombuffer(b"".join(batch["low"].to_pylist()), np.uint8).reshape(len(batch), -1),
         )
@@ -192,25 +191,76 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iter
         held, trees = (now, tree) if held is None else (held.join(now), np.concatenate([trees, tree]))
         cuts = np.flatnonzero((trees[1:] != trees[:-1]) | (held.prefix[1:, 0] != held.prefix[:-1, 0])) + 1
         edges = np.concatenate([[0], cuts])
+        if parted and len(edges) > 1:
+            yield cut(held.part(0, edges[1]))
+            parted = False
         if len(trees) - edges[-1] > _CARRY:
-            edges = np.append(edges, len(trees))
+            yield cut(held.part(edges[-1], len(trees)))
+            edges, parted = np.append(edges, len(trees)), True
         yield from pairs(held, edges)
         held, trees = (held.part(edges[-1], len(trees)), trees[edges[-1] :]) if edges[-1] < len(trees) else (None, None)
     if held is not None:
+        yield cut(held)
         yield from pairs(held, np.array([0, len(trees)]))
 
 
-def candidates(sets: DataFrame, partners: int | None) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (doc_id, component, signature, low) in different components that look alike.
-
-    With a limit on ``partners``, (a, a) says that ``a`` has a pair that was left out.
-    """
+def candidates(sets: DataFrame, partners: int = PARTNERS) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (doc_id, signature, low) that look alike; (a, a) says that ``a`` may have others."""
     each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
-    trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id", "component")
+    trees = sets.select("doc_id", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id")
     ordered = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
     return ordered.mapInArrow(partial(_neighbours, partners=partners), "a long, b long").distinct()
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in slices(batch["text"]):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(texts)).view(np.int64))], ["shingle"])
+
+
+def rarest_first(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The shingles that a set needs to share one of with any set it overlaps enough with.
+
+    They are its first in an order that is the same for all sets: by how often a shingle was ``seen``
+    among the ``common`` ones (sorted), then by value.
+    """
+    often = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        often = np.where(common[at] == shingles, seen[at], 0)
+    return shingles[np.lexsort((shingles, often))][: len(shingles) - -(-PERCENT * len(shingles) // 100) + 1]
+
+
+def _rare(batches: Iterator[pa.RecordBatch], common: np.ndarray, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, texts in slices(batch["text"]):
+            sets = shingle_sets(texts)
+            first = [rarest_first(s, common, seen) for s in sets]
+            counts = [len(f) for f in first]
+            place = np.concatenate([np.arange(n) for n in counts])
+            ids, components = (np.repeat(batch[c].slice(row, len(texts)).to_numpy(zero_copy_only=False), counts) for c in ("doc_id", "component"))
+            columns = [np.concatenate(first).view(np.int64), ids, components, np.repeat([len(s) for s in sets], counts), place]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shingle", "doc_id", "component", "size", "place"])
+
+
+def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc_id, component, text) in different components, with every pair that overlaps enough.
+
+    A pair is kept where the shingles from a shared one on could still make up the overlap it needs. The
+    smaller set of a pair needs fewer of its shingles looked up, which keeps common ones out of the join.
+    """
+    sampled = sample_of(texts.select("doc_id", "text"), SAMPLED_SETS, "doc_id").select("text").mapInArrow(_shingles, "shingle long")
+    counted = sampled.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
+    common, seen = np.array([r[0] for r in counted], np.int64).view(np.uint64), np.array([r[1] for r in counted], np.int64)
+    order = np.argsort(common)
+    rare = texts.select("doc_id", "component", "text").mapInArrow(partial(_rare, common=common[order], seen=seen[order]), "shingle long, doc_id long, component long, size long, place long")
+    need = f"{PERCENT} * (x.size + y.size)"
+    small = rare.where(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size").alias("x")
+    enough = f"x.component != y.component and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id) and {100 + PERCENT} * least(x.size - x.place, y.size - y.place) >= {need}"
+    both = small.join(rare.alias("y"), F.expr(f"x.shingle = y.shingle and {enough}"))
+    return both.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left = [s for _, t in slices(batch["text_a"]) for s in shingle_sets(t)]
@@ -247,14 +297,13 @@ def find_groups(docs: DataFrame) -> DataFrame:
     folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
     sets = folded.select("digest", "first.*").checkpoint()
 
-    pairs = candidates(sets.withColumn("component", F.col("doc_id")), PARTNERS).checkpoint()
+    pairs = candidates(sets).checkpoint()
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
     left_out = pairs.where("a = b").select(F.col("a").alias("doc_id"))
     if not left_out.isEmpty():
-        finer = texts_of(docs.where("text is not null"), left_out).mapInArrow(_sign_finely, "doc_id long, low binary")
-        open_sets = sets.drop("low").join(finer, "doc_id").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        more = candidates(open_sets.withColumn("component", F.coalesce("component", "doc_id")), None).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        apart = texts_of(docs.where("text is not null"), left_out).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        more = pairs_by_rare_shingles(apart.withColumn("component", F.coalesce("component", "doc_id"))).join(pairs, ["a", "b"], "left_anti").checkpoint()
         if not more.isEmpty():
             known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
             reached = connected_components(known.union(confirmed(docs, more)))
