@@ -192,6 +192,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows whose text is in some language, with their columns as they are.
 
-    Rows without text or without a letter go. The network learns from the ``lang`` column.
+    Rows without text or without a letter go. The network learns from the ``lang`` column; if that
+    names no language, all texts with a letter stay.
     """
-    return predict(docs, fit(docs), docs.columns).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    net = fit(docs)
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, net, docs.columns).where(F.col("lang_pred") != UNKNOWN).select("row.*")
