@@ -29,7 +29,11 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: A line's end, as it is or written out as in JSON.
+_BREAK = r"(?:[ \t]*+\r?\n[ \t]*+|(?:\\+r)?\\+n)"
+_PEM = re.compile(rf"-----BEGIN ([A-Z ]*PRIVATE KEY)-----{_BREAK}*+((?:[A-Za-z][A-Za-z-]*+:[^\n\\]*+{_BREAK}++)*+)((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END \1-----")
+_ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED\b.*DEK-Info:\s*[A-Z0-9-]+,\s*[0-9A-F]{16}", re.IGNORECASE | re.DOTALL)
+_NEXT_LINE = re.compile(rf"{_BREAK}([A-Za-z0-9+/]+)={{0,2}}")
 
 _INTEGER, _BYTES, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
@@ -74,13 +78,38 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _decode(text: str, urlsafe: bool = False) -> bytes:
-    text = re.sub(r"[\s=]", "", text)
+    text = re.sub(r"\\+[nrt]|[\s=\\]", "", text)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), b"-_" if urlsafe else None)
     except binascii.Error:
         return b""
 
 
+def is_pem_key(headers: str, body: str) -> bool:
+    """Whether the lines between PEM marks hold a private key; an encrypted one is told by its headers."""
+    data = _decode(body)
+    return bool(data) if _ENCRYPTED.search(headers) else is_private_key(data)
+
+
+def wrapped_key(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """Span of the private key whose first base64 line is ``text[start:end]``, if it goes on in lines no wider."""
+    if text[max(0, start - 1) : start + 1] in ("\\n", "\\r", "\\t"):
+        start += 1
+    lines, width = [text[start:end]], end - start
+    head = _decode(lines[0])
+    need = float("inf")
+    if not head.startswith(b"openssh-key-v1\0"):
+        wide = head[1] & 0x7F if len(head) > 8 and head[1] & 0x80 else 0
+        if len(head) <= 8 or head[0] != _SEQUENCE or wide > 4 or head[2 + wide] not in (_INTEGER, _SEQUENCE):
+            return None
+        need = -(-4 * (2 + wide + (int.from_bytes(head[2 : 2 + wide]) if wide else head[1])) // 3)
+    got = width
+    while got < need and len(lines[-1]) == width and (line := _NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+        lines.append(line[1])
+        got, end = got + len(line[1]), line.end()
+    return (start, end) if len(lines) > 1 and is_private_key(_decode("".join(lines))) else None
+
+
 def is_token_header(text: str) -> bool:
     """Whether ``text`` is the base64url form of a JSON object that names an algorithm."""
     try:
@@ -103,12 +132,14 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
     if "PRIVATE KEY-----" in text:
-        found += [("pem_key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decode(m[2]))]
+        found += [("pem_key", *m.span()) for m in _PEM.finditer(text) if is_pem_key(m[2], m[3])]
     for run in _RUN.finditer(text):
         found += [("hex", *m.span()) for m in _HEX.finditer(text, *run.span())]
         found += [("hex_key", *m.span()) for m in _HEX_KEY.finditer(text, *run.span()) if is_private_key(bytes.fromhex(m[0]))]
         if is_private_key(_decode(run[0])):
             found.append(("base64_key", *run.span()))
+        elif wrapped := wrapped_key(text, *run.span()):
+            found.append(("base64_key", *wrapped))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
