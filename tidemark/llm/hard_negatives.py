@@ -30,9 +30,9 @@ STEPS = 256
 #: Components from this size on could not be scored exactly.
 TOO_LARGE = 1 << 14
 #: About the most anchors sent to the tasks at once, candidates of one tree, and rows of a leaf.
-ANCHORS, BLOCK, LEAF = 8192, 4096, 256
+ANCHORS, BLOCK, LEAF = 8192, 8192, 1024
 #: How much narrower the nodes of a level are than those above.
-NARROWER = 0.8
+NARROWER = 0.93
 _NONE = np.iinfo(np.int64).min
 
 
@@ -131,23 +131,26 @@ def search(found: Found, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarra
         open_ = open_[:, level.parents] & (upper >= least[:, None]) & (lower <= highest[:, None])
     upper = np.where(open_, upper, -np.inf)
     order = np.argsort(-upper, 1)
-    for turn in range(len(leaves)):
-        leaf = order[:, turn]
-        best = upper[np.arange(len(leaf)), leaf]
-        least = found.least()
-        go = np.flatnonzero((best > -np.inf) & (best >= least.min(1)))
+    best, done = np.take_along_axis(upper, order, 1), 0
+    while done < len(leaves):
+        # Each anchor takes its best leaf first, then the next two, the next four and so on.
+        least, turn = found.least(), slice(done, 2 * done + 1)
+        go, place = np.nonzero((best[:, turn] > -np.inf) & (best[:, turn] >= least.min(1)[:, None]))
         if not len(go):
             break
+        leaf, done = order[go, done + place], 2 * done + 1
         hits = []
-        for k in np.unique(leaf[go]):
-            anchors, rows = go[leaf[go] == k], leaves[k]
+        for k in np.unique(leaf):
+            anchors, rows = go[leaf == k], leaves[k]
             # Whole numbers below 2**53 add up exactly in any order.
             scores = wanted.vectors[anchors] @ vectors[rows].T
-            fits = (wanted.labels[anchors, None] == labels[rows]) == wanted.same_label
-            fits &= wanted.ids[anchors, None] != ids[rows]
-            for w in range(least.shape[1]):
-                a, b = np.nonzero(fits & (scores >= least[anchors, w, None]) & (scores <= wanted.high[anchors, w, None]))
-                hits.append((anchors[a] * least.shape[1] + w, scores[a, b].astype(np.int64), ids[rows[b]]))
+            a, b = np.nonzero((scores >= least[anchors].min(1)[:, None]) & (scores <= wanted.high[anchors].max(1)[:, None]))
+            fits = (wanted.labels[anchors[a]] == labels[rows[b]]) == wanted.same_label
+            fits &= wanted.ids[anchors[a]] != ids[rows[b]]
+            a, b = a[fits], b[fits]
+            score, a = scores[a, b], anchors[a]
+            at, window = np.nonzero((score[:, None] >= least[a]) & (score[:, None] <= wanted.high[a]))
+            hits.append((a[at] * least.shape[1] + window, score[at].astype(np.int64), ids[rows[b[at]]]))
         window, scores, others = (np.concatenate(x) for x in zip(*hits, strict=True))
         if len(window):
             found.add(window, scores, others)
