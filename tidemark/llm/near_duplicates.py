@@ -5,9 +5,13 @@ gets a MinHash signature, and the signatures are sorted in several orders, each
 hashes: in every order, sets that share a long prefix lie side by side. A stretch of neighbours
 with a common prefix is compared by signature; where it is crowded the prefix grows, so depth
 follows the density of each region. Pairs that look alike are confirmed on the full sets, and
-the confirmed links are joined into components. In a crowd not all sets are compared, and each hands
-on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets that
-overlap enough share one of these, so the join finds every link that is left between components.
+the confirmed links are joined into components.
+
+Only components matter, so not every pair has to be confirmed. A first search hands on two partners of each set
+in a region, the most alike and the first by id, which joins most groups. A second one looks only at regions that
+still hold more than one component, and only at pairs between components. In a crowd not all sets are compared, and
+each hands on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets
+that overlap enough share one of these, so the join finds every link that is left between components.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import sample_of
 from tidemark.llm.components import connected_components
+from tidemark.llm.id_filter import may_hold
 from tidemark.llm.texts import NOT_SPACE, Texts, find_words, mix, run_hashes, slices
 from tidemark.sources.raw import read_source
 
@@ -35,7 +40,7 @@ HASHES = ORDERS * DEPTH
 SAMPLED_SETS, COMMON = 4000, 200_000
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
-#: Partners that a set hands on from one region in the first search, the most alike first.
+#: Partners in other components that a set hands on from one region in the second search, the most alike first.
 PARTNERS = 16
 #: Sets of a large region that all its others are compared with, those nearest to its common signature.
 PIVOTS = 8
@@ -105,14 +110,15 @@ def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Rows:
-    """Neighbours in one order: id, leading signature values, low bytes of the whole signature."""
+    """Neighbours in one order: id, component, leading signature values, low bytes of the whole signature."""
 
     ids: np.ndarray
+    components: np.ndarray
     prefix: np.ndarray
     low: np.ndarray
 
     def part(self, a: int, b: int) -> Rows:
-        return Rows(self.ids[a:b], self.prefix[a:b], self.low[a:b])
+        return Rows(*(x[a:b] for x in vars(self).values()))
 
     def join(self, more: Rows) -> Rows:
         return Rows(*(np.concatenate(x) for x in zip(vars(self).values(), vars(more).values(), strict=True)))
@@ -121,17 +127,24 @@ class Rows:
 def region_pairs(rows: Rows, partners: int, depth: int = 1) -> Iterator[np.ndarray]:
     """Pairs of ids worth confirming among rows that share ``depth`` leading values.
 
-    Each row hands on its ``partners`` most alike. A row with a pair that neither side hands on, or
-    that is not compared with all others, is also paired with itself.
+    Without ``partners``, each row hands on its most alike other and the first by id of those that look alike.
+    With them, each hands on so many of its most alike rows in other components; a row with a pair that neither
+    side hands on is also paired with itself. So is, in both cases, a row that is not compared with all others.
     """
     n, ids = len(rows.ids), rows.ids
+    if (rows.components == rows.components[0]).all():
+        return
     hashes = rows.low.shape[1]
     if n > REGION:
         if depth == 1:
             yield np.stack([ids, ids], 1)
         common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(hashes)], np.uint8)
         central = np.argpartition(-np.count_nonzero(rows.low == common, axis=1), PIVOTS)[:PIVOTS]
-        a, b = np.nonzero((_alike(rows.low, rows.low[central]) >= looks_alike(hashes)) & (ids[:, None] != ids[central]))
+        near = _alike(rows.low, rows.low[central])
+        near[rows.components[:, None] == rows.components[central]] = 0
+        if not partners:
+            near[near < near.max(1, keepdims=True)] = 0
+        a, b = np.nonzero(near >= looks_alike(hashes))
         yield np.stack([ids[a], ids[central[b]]], 1)
         if depth < DEPTH:
             cuts = np.flatnonzero(rows.prefix[1:, depth] != rows.prefix[:-1, depth]) + 1
@@ -142,8 +155,14 @@ def region_pairs(rows: Rows, partners: int, depth: int = 1) -> Iterator[np.ndarr
                 yield from region_pairs(rows.part(a, a + REGION), partners, depth)
         return
     near = _alike(rows.low, rows.low)
-    near[ids[:, None] == ids] = 0
+    near[rows.components[:, None] == rows.components] = 0
     alike = near >= looks_alike(hashes)
+    if not partners:
+        by_id = np.argsort(ids)
+        some = np.flatnonzero(alike.any(1))
+        for other in (near[some][:, by_id].argmax(1), alike[some][:, by_id].argmax(1)):
+            yield np.stack([ids[some], ids[by_id[other]]], 1)
+        return
     if n > partners + 1:
         least = np.partition(near, n - partners, axis=1)[:, n - partners]
         left_out = alike & (near < least[:, None])
@@ -184,6 +203,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa
             continue
         now = Rows(
             batch["doc_id"].to_numpy(zero_copy_only=False),
+            batch["component"].to_numpy(zero_copy_only=False),
             np.frombuffer(b"".join(batch["prefix"].to_pylist()), ">u4").reshape(-1, DEPTH),
             np.frombuffer(b"".join(batch["low"].to_pylist()), np.uint8).reshape(len(batch), -1),
         )
@@ -204,10 +224,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa
         yield from pairs(held, np.array([0, len(trees)]))
 
 
-def candidates(sets: DataFrame, partners: int = PARTNERS) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (doc_id, signature, low) that look alike; (a, a) says that ``a`` may have others."""
+def candidates(sets: DataFrame, partners: int = 0) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (doc_id, component, signature, low) in different components that look alike.
+
+    (a, a) says that ``a`` may have others. See :func:`region_pairs` for ``partners``.
+    """
     each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
-    trees = sets.select("doc_id", "signature", "low", each).select("tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"), "low", "doc_id")
+    prefix = F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix")
+    trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", prefix, "low", "doc_id", "component")
+    if partners:
+        region = F.substring("prefix", 1, 4).alias("region")
+        mixed = sets.select("component", "signature", each).select("tree", prefix, "component").groupBy("tree", region).agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+        trees = trees.withColumn("region", region).join(mixed, ["tree", "region"], "left_semi").drop("region")
     ordered = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
     return ordered.mapInArrow(partial(_neighbours, partners=partners), "a long, b long").distinct()
 
@@ -254,6 +282,9 @@ def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     common, seen = np.array([r[0] for r in counted], np.int64).view(np.uint64), np.array([r[1] for r in counted], np.int64)
     order = np.argsort(common)
     rare = texts.select("doc_id", "component", "text").mapInArrow(partial(_rare, common=common[order], seen=seen[order]), "shingle long, doc_id long, component long, size long, place long")
+    # A shingle whose sets are all in one component has nothing left to find, however many they are.
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("shingle")
+    rare = rare.join(mixed, "shingle", "left_semi")
     need = f"{PERCENT} * (x.size + y.size)"
     small = rare.where(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size").alias("x")
     enough = f"x.component != y.component and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id) and {100 + PERCENT} * least(x.size - x.place, y.size - y.place) >= {need}"
@@ -274,12 +305,17 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def texts_of(docs: DataFrame, named: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc_id`` of ``named``."""
-    return docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = named.select("doc_id")
+    return docs.where(may_hold(named)(F.col("doc_id"))).join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def ids_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets overlap enough."""
-    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = texts_of(docs, ids_in(pairs))
     sided = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return sided.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
@@ -297,16 +333,27 @@ def find_groups(docs: DataFrame) -> DataFrame:
     folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
     sets = folded.select("digest", "first.*").checkpoint()
 
-    pairs = candidates(sets).checkpoint()
+    def with_components(rows: DataFrame) -> DataFrame:
+        return rows.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    def joined_with(more: DataFrame) -> DataFrame:
+        known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return connected_components(known.union(confirmed(docs, more)))
+
+    pairs = candidates(sets.withColumn("component", F.col("doc_id"))).checkpoint()
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
-    left_out = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), PARTNERS).checkpoint()
+    more = again.where("a < b").join(pairs, ["a", "b"], "left_anti").checkpoint()
+    if not more.isEmpty():
+        reached = joined_with(more)
+
+    left_out = again.where("a = b").select(F.col("a").alias("doc_id"))
     if not left_out.isEmpty():
-        apart = texts_of(docs.where("text is not null"), left_out).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        more = pairs_by_rare_shingles(apart.withColumn("component", F.coalesce("component", "doc_id"))).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        tried = pairs.union(more)
+        more = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(tried, ["a", "b"], "left_anti").checkpoint()
         if not more.isEmpty():
-            known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            reached = connected_components(known.union(confirmed(docs, more)))
+            reached = joined_with(more)
 
     named_sets = sets.select("digest", F.col("doc_id").alias("node")).join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(named_sets, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -318,6 +365,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One row of each group of near-duplicates, with its columns as they are; a row without ``doc_id`` stays."""
-    gone = find_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).distinct()
+    """One row of each group of near-duplicates, with its columns as they are; a row without ``doc_id`` stays.
+
+    Rows that repeat both ``doc_id`` and text count as one.
+    """
+    gone = find_groups(docs).where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    concerned = may_hold(gone.union(repeated))(F.col("doc_id"))
+    left = docs.where(concerned).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.where(~concerned).union(left.select(docs.columns))
