@@ -9,8 +9,8 @@ the confirmed links are joined into components.
 
 Only components matter, so not every pair has to be confirmed. A first search hands on two partners of each set
 in a region, the most alike and the first by id, which joins most groups. A second one looks only at regions that
-still hold more than one component, and only at pairs between components. In a crowd not all sets are compared, and
-each hands on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets
+still hold more than one component, and only at pairs between components. In a crowd
+each set hands on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets
 that overlap enough share one of these, so the join finds every link that is left between components.
 """
 
@@ -26,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import sample_of
 from tidemark.llm.components import connected_components
 from tidemark.llm.id_filter import may_hold
 from tidemark.llm.texts import NOT_SPACE, Texts, find_words, mix, run_hashes, slices
@@ -34,14 +33,15 @@ from tidemark.sources.raw import read_source
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-ORDERS, DEPTH = 12, 10
+#: In 8 orders, two sets that overlap by just 75 % never share a leading value in 1 of 65,000 cases; more alike ones still less.
+ORDERS, DEPTH = 8, 15
 HASHES = ORDERS * DEPTH
-#: Sets from which the join on rare shingles learns which are common, and how many common ones it keeps in mind.
-SAMPLED_SETS, COMMON = 4000, 200_000
+#: How many of the most common shingles the join on rare shingles keeps in mind.
+COMMON = 200_000
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
-#: Partners in other components that a set hands on from one region in the second search, the most alike first.
-PARTNERS = 16
+#: A set that looks like more others of a region than these is in a crowd; it hands on only its most alike ones, once.
+CROWD, PARTNERS = 16, 4
 #: Sets of a large region that all its others are compared with, those nearest to its common signature.
 PIVOTS = 8
 _CARRY, _PAIRS = 20_000, 1 << 20
@@ -124,56 +124,53 @@ class Rows:
         return Rows(*(np.concatenate(x) for x in zip(vars(self).values(), vars(more).values(), strict=True)))
 
 
-def region_pairs(rows: Rows, partners: int, depth: int = 1) -> Iterator[np.ndarray]:
-    """Pairs of ids worth confirming among rows that share ``depth`` leading values.
+def region_pairs(rows: Rows, tree: int, first: bool, depth: int = 1) -> Iterator[np.ndarray]:
+    """Pairs of ids worth confirming among rows of order ``tree`` that share ``depth`` leading values.
 
-    Without ``partners``, each row hands on its most alike other and the first by id of those that look alike.
-    With them, each hands on so many of its most alike rows in other components; a row with a pair that neither
-    side hands on is also paired with itself. So is, in both cases, a row that is not compared with all others.
+    In the ``first`` search each row hands on its most alike other and the first by id of those that look alike, later
+    all that look alike and are in other components. A row in a crowd is paired with itself, and hands on others in
+    only one of the orders. A region that is too large to compare in full counts as a crowd; the first search splits it.
     """
     n, ids = len(rows.ids), rows.ids
     if (rows.components == rows.components[0]).all():
         return
-    hashes = rows.low.shape[1]
+    hashes, turn = rows.low.shape[1], ids % ORDERS == tree
     if n > REGION:
-        if depth == 1:
-            yield np.stack([ids, ids], 1)
+        if not first:
+            return
+        yield np.stack([ids, ids], 1)
         common = np.array([np.bincount(rows.low[:, k], minlength=256).argmax() for k in range(hashes)], np.uint8)
         central = np.argpartition(-np.count_nonzero(rows.low == common, axis=1), PIVOTS)[:PIVOTS]
-        near = _alike(rows.low, rows.low[central])
-        near[rows.components[:, None] == rows.components[central]] = 0
-        if not partners:
-            near[near < near.max(1, keepdims=True)] = 0
-        a, b = np.nonzero(near >= looks_alike(hashes))
-        yield np.stack([ids[a], ids[central[b]]], 1)
+        near = _alike(rows.low[turn], rows.low[central])
+        near[ids[turn, None] == ids[central]] = 0
+        some = near.max(1, initial=0) >= looks_alike(hashes)
+        yield np.stack([ids[turn][some], ids[central[near[some].argmax(1)]]], 1)
         if depth < DEPTH:
             cuts = np.flatnonzero(rows.prefix[1:, depth] != rows.prefix[:-1, depth]) + 1
             for a, b in zip([0, *cuts], [*cuts, n], strict=True):
-                yield from region_pairs(rows.part(a, b), partners, depth + 1)
-        else:
-            for a in range(0, n - REGION // 2, REGION // 2):
-                yield from region_pairs(rows.part(a, a + REGION), partners, depth)
+                yield from region_pairs(rows.part(a, b), tree, first, depth + 1)
         return
+    by_id = np.argsort(ids)
+    rows, ids, turn = Rows(*(x[by_id] for x in vars(rows).values())), ids[by_id], turn[by_id]
     near = _alike(rows.low, rows.low)
     near[rows.components[:, None] == rows.components] = 0
-    alike = near >= looks_alike(hashes)
-    if not partners:
-        by_id = np.argsort(ids)
-        some = np.flatnonzero(alike.any(1))
-        for other in (near[some][:, by_id].argmax(1), alike[some][:, by_id].argmax(1)):
-            yield np.stack([ids[some], ids[by_id[other]]], 1)
+    near[near < looks_alike(hashes)] = 0
+    others = np.count_nonzero(near, axis=1)
+    crowd = others > CROWD
+    yield np.stack([ids[crowd], ids[crowd]], 1)
+    if first:
+        some = np.flatnonzero((others > 0) & (~crowd | turn))
+        for other in (near[some].argmax(1), (near[some] > 0).argmax(1)):
+            yield np.stack([ids[some], ids[other]], 1)
         return
-    if n > partners + 1:
-        least = np.partition(near, n - partners, axis=1)[:, n - partners]
-        left_out = alike & (near < least[:, None])
-        alike &= ~left_out
-        unseen = ids[(left_out & left_out.T).any(1)]
-        yield np.stack([unseen, unseen], 1)
-    a, b = np.nonzero(alike)
+    a, b = np.nonzero(near * ~crowd[:, None])
     yield np.stack([ids[a], ids[b]], 1)
+    some = np.flatnonzero(crowd & turn)
+    best = np.argsort(-near[some], axis=1, kind="stable")[:, :PARTNERS]
+    yield np.stack([np.repeat(ids[some], PARTNERS), ids[best.ravel()]], 1)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], first: bool) -> Iterator[pa.RecordBatch]:
     """Pairs worth confirming from rows sorted by order and signature, region by region.
 
     A region at either end of the rows may go on in another task; its rows are also paired with themselves.
@@ -183,10 +180,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa
         both = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), 1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], ["a", "b"])
 
-    def pairs(rows: Rows, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pairs(rows: Rows, trees: np.ndarray, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for k in np.flatnonzero(np.diff(edges) > 1):
-            for some in region_pairs(rows.part(edges[k], edges[k + 1]), partners):
+            for some in region_pairs(rows.part(edges[k], edges[k + 1]), int(trees[edges[k]]), first):
                 found.append(some)
                 size += len(some)
                 if size > _PAIRS:
@@ -217,27 +214,27 @@ def _neighbours(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa
         if len(trees) - edges[-1] > _CARRY:
             yield cut(held.part(edges[-1], len(trees)))
             edges, parted = np.append(edges, len(trees)), True
-        yield from pairs(held, edges)
+        yield from pairs(held, trees, edges)
         held, trees = (held.part(edges[-1], len(trees)), trees[edges[-1] :]) if edges[-1] < len(trees) else (None, None)
     if held is not None:
         yield cut(held)
-        yield from pairs(held, np.array([0, len(trees)]))
+        yield from pairs(held, trees, np.array([0, len(trees)]))
 
 
-def candidates(sets: DataFrame, partners: int = 0) -> DataFrame:
+def candidates(sets: DataFrame, first: bool = True) -> DataFrame:
     """Pairs (a, b) of ``sets`` (doc_id, component, signature, low) in different components that look alike.
 
-    (a, a) says that ``a`` may have others. See :func:`region_pairs` for ``partners``.
+    (a, a) says that ``a`` may have others. See :func:`region_pairs` for ``first``.
     """
     each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
     prefix = F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix")
     trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", prefix, "low", "doc_id", "component")
-    if partners:
+    if not first:
         region = F.substring("prefix", 1, 4).alias("region")
         mixed = sets.select("component", "signature", each).select("tree", prefix, "component").groupBy("tree", region).agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
         trees = trees.withColumn("region", region).join(mixed, ["tree", "region"], "left_semi").drop("region")
     ordered = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
-    return ordered.mapInArrow(partial(_neighbours, partners=partners), "a long, b long").distinct()
+    return ordered.mapInArrow(partial(_neighbours, first=first), "a long, b long").distinct()
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,8 +274,8 @@ def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     A pair is kept where the shingles from a shared one on could still make up the overlap it needs. The
     smaller set of a pair needs fewer of its shingles looked up, which keeps common ones out of the join.
     """
-    sampled = sample_of(texts.select("doc_id", "text"), SAMPLED_SETS, "doc_id").select("text").mapInArrow(_shingles, "shingle long")
-    counted = sampled.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
+    counted = texts.select("text").mapInArrow(_shingles, "shingle long")
+    counted = counted.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
     common, seen = np.array([r[0] for r in counted], np.int64).view(np.uint64), np.array([r[1] for r in counted], np.int64)
     order = np.argsort(common)
     rare = texts.select("doc_id", "component", "text").mapInArrow(partial(_rare, common=common[order], seen=seen[order]), "shingle long, doc_id long, component long, size long, place long")
@@ -343,12 +340,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
     pairs = candidates(sets.withColumn("component", F.col("doc_id"))).checkpoint()
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
-    again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), PARTNERS).checkpoint()
+    again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), first=False).checkpoint()
     more = again.where("a < b").join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         reached = joined_with(more)
 
-    left_out = again.where("a = b").select(F.col("a").alias("doc_id"))
+    left_out = again.union(pairs).where("a = b").select(F.col("a").alias("doc_id")).distinct()
     if not left_out.isEmpty():
         tried = pairs.union(more)
         more = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(tried, ["a", "b"], "left_anti").checkpoint()
