@@ -22,7 +22,7 @@ from tidemark.functions.cleaning import restrict_domain
 from tidemark.functions.dates import packed_day_to_date, packed_to_timestamp, parse_day_text
 from tidemark.functions.keys import composite_key, key_part
 from tidemark.operators.merge import latest_per_key
-from tidemark.sources.tables import Layout, by_year, clustered
+from tidemark.sources.tables import Layout, Table, by_year, clustered
 
 Convert = Callable[[Mapping[str, DataFrame]], DataFrame]
 
@@ -57,6 +57,10 @@ class Dataset:
         """The driving source's column that orders changes, before conversion."""
         return self.source_watermark or self.watermark
 
+    def table(self, path: str) -> Table:
+        """The dataset's table at ``path``, with notes on its keys and watermark."""
+        return Table(path, self.layout, self.key, self.watermark)
+
     def rows(self, sources: Mapping[str, DataFrame], null_keys: Observation | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
         """Converted rows, one row per key (revisions collapsed); NULL keys are removed if the dataset says so.
 

@@ -28,7 +28,7 @@ def load_dataset(
     spark: SparkSession, dataset: ds.Dataset, base_dir: str, target_path: str | None = None
 ) -> Table:
     """Run the first load of ``dataset`` from ``base_dir`` into ``target_path``."""
-    target = Table(target_path or scratch_path(spark, dataset.name), dataset.layout)
+    target = dataset.table(target_path or scratch_path(spark, dataset.name))
     sync_init(spark, dataset, dataset_sources(spark, dataset, base_dir), target)
     return target
 
@@ -42,7 +42,7 @@ FUND_PIECE_ROWS = 1_000_000
 
 
 def _loaded_in_pieces(spark: SparkSession, dataset: ds.Dataset, base_dir: str, columns) -> DataFrame:
-    target = Table(scratch_path(spark, dataset.name), dataset.layout)
+    target = dataset.table(scratch_path(spark, dataset.name))
     sync_chunked_insert(spark, dataset, dataset_sources(spark, dataset, base_dir), target, FUND_PIECE_ROWS)
     return target.read(spark).select(*columns)
 
@@ -212,7 +212,7 @@ CHUNK_ROWS = 100_000
 
 def chunked_upsert_latest_wins(spark: SparkSession, base_dir: str, piece_rows: int = CHUNK_ROWS) -> DataFrame:
     """Upsert the price source in bounded pieces by modification time into a new table."""
-    target = Table(scratch_path(spark, "stock_prices_chunked"), ds.PRICES.layout)
+    target = ds.PRICES.table(scratch_path(spark, "stock_prices_chunked"))
     sync_chunked_upsert(
         spark, ds.PRICES, dataset_sources(spark, ds.PRICES, base_dir), target, "update_date", piece_rows
     )

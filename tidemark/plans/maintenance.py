@@ -34,7 +34,7 @@ from tidemark.plans.market import calendar_rows
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
 from tidemark.sources.scan import range_pieces
-from tidemark.sources.tables import Table, create_table, delete_from_table, replace_table
+from tidemark.sources.tables import Table, create_table, delete_from_table, observed, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def cascade_to_children(spark: SparkSession, table: Table, column: str, deleted_
     flagged = rows.join(gone, column, "left").select(*rows.columns, F.col("_gone").isNotNull().alias("_gone"))
     counts = Observation("cascade")
     replace_table(spark, flagged.observe(counts, F.count_if("_gone").alias("deleted")).filter("not _gone").drop("_gone"), table)
-    return int(counts.get["deleted"])
+    return observed(counts, "deleted")
 
 
 def delete_where(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,4 +210,6 @@ def carry_key_changes(spark: SparkSession, table: Table, column: str, changes: D
     joined = joined.observe(counts, F.count_if(renumbered).alias("renumbered"), F.count_if(defaulted).alias("defaulted"))
     key = F.when(renumbered, F.col("_new")).when(defaulted, F.lit(default)).otherwise(F.col(column)).cast(rows.schema[column].dataType)
     replace_table(spark, joined.select(*(key.alias(c) if c == column else F.col(c) for c in rows.columns)), table)
-    return int(counts.get["renumbered"]), int(counts.get["defaulted"])
+    changed = observed(counts, "renumbered"), observed(counts, "defaulted")
+    log.info("%s: renumbered %d rows, gave %d rows of removed parents the default", column, *changed)
+    return changed

@@ -55,6 +55,7 @@ def _fingerprints(spark: SparkSession, table: Table, key: list[str]) -> DataFram
 
 def _changed(spark: SparkSession, name: str, table: Table, key: list[str], refresh: Callable[[], object]) -> tuple:
     """Run ``refresh`` and count what it changed; a refused refresh leaves the table as it was."""
+    table.exists(spark)  # finishes a change that an earlier run left half-way
     old = _fingerprints(spark, table, key).withColumnRenamed("row", "old").checkpoint()
     try:
         refresh()

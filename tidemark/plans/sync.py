@@ -28,6 +28,7 @@ from tidemark.sources.tables import (
     TableMissingError,
     append_to_table,
     create_table,
+    observed,
     replace_table,
     upsert_table,
 )
@@ -99,6 +100,19 @@ def watermark_gate(source: DataFrame, target: DataFrame, source_col: str, target
     return t_max if gate_opens(s_max, t_max) else None
 
 
+def marks(spark: SparkSession, source: DataFrame, target: Table, source_col: str, target_col: str,
+          encode: Callable[[Column], Column] | None = None) -> tuple[Any, Any]:
+    """As :func:`maxima` for a stored table, whose maximum comes from its notes if they have it.
+
+    A change that an earlier run left unfinished is finished before the table is read.
+    """
+    if not target.exists(spark):
+        raise TableMissingError(f"target is missing: {target.path}")
+    mark = typed_lit(target.highest(spark, target_col), target.read(spark).schema[target_col].dataType)
+    row = source.agg(F.max(source_col).alias("s")).select("s", (encode(mark) if encode else mark).alias("t")).first()
+    return row["s"], row["t"]
+
+
 def _load_rows(dataset: Dataset, sources: Sources) -> DataFrame:
     return dataset.rows(sources)
 
@@ -130,7 +144,7 @@ def sync_init(spark: SparkSession, dataset: Dataset, sources: Sources, target: T
     """
     obs = Observation(f"{dataset.name}_null_keys")
     create_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset))
-    removed = int(obs.get.get("removed") or 0)
+    removed = observed(obs, "removed")
     if removed:
         log.warning("%s: removed %d rows with a NULL key part", dataset.name, removed)
     return LoadReport(null_keys_removed=removed)
@@ -144,7 +158,7 @@ def sync_replace(spark: SparkSession, dataset: Dataset, sources: Sources, target
     """
     obs = Observation(f"{dataset.name}_null_keys")
     replace_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset))
-    removed = int(obs.get.get("removed") or 0)
+    removed = observed(obs, "removed")
     return LoadReport(null_keys_removed=removed)
 
 
@@ -157,8 +171,8 @@ def sync_replace_if_newer(
     target's maximum of the watermark column; either side empty keeps it shut.
     """
     driving = driving or dataset.sources[0]
-    mark = watermark_gate(sources[driving], target.read(spark), dataset.raw_watermark, dataset.watermark)
-    if mark is None:
+    newest, mark = marks(spark, sources[driving], target, dataset.raw_watermark, dataset.watermark)
+    if not gate_opens(newest, mark):
         return LoadReport(skipped="no newer source rows")
     report = sync_replace(spark, dataset, sources, target)
     return LoadReport(null_keys_removed=report.null_keys_removed, mark=mark)
@@ -202,10 +216,8 @@ def sync_upsert_window(
 
 def _incremental_mark(spark, dataset, sources, target, driving, source_col, encode):
     """The raw source column and the target's mark, and whether the gate opens."""
-    if not target.exists(spark):
-        raise TableMissingError(f"target is missing: {target.path}")
     source_col = source_col or dataset.raw_watermark
-    s_max, t_max = maxima(sources[driving], target.read(spark), source_col, dataset.watermark, encode=encode)
+    s_max, t_max = marks(spark, sources[driving], target, source_col, dataset.watermark, encode)
     return source_col, t_max, gate_opens(s_max, t_max)
 
 
@@ -315,7 +327,7 @@ def sync_chunked_insert(
         obs = Observation(f"{dataset.name}_null_keys")
         create_table(spark, dataset.rows(sources, null_keys=obs), target, check=_check_key(dataset),
                      max_records_per_file=piece_rows)
-        return LoadReport(null_keys_removed=int(obs.get.get("removed") or 0))
+        return LoadReport(null_keys_removed=observed(obs, "removed"))
     rows = dataset.rows(sources).checkpoint(eager=True)
     require_unique_keys(rows, keys, what=f"{dataset.name} extract")
     _refuse_stored_keys(spark, rows, target, keys, f"{dataset.name} extract")
@@ -378,10 +390,8 @@ def derive_incremental(
     ``producer(base, mark)`` returns the derived rows after ``mark``; it sees
     the whole base, so lags and running figures keep their full history.
     """
-    if not target.exists(spark):
-        raise TableMissingError(f"target is missing: {target.path}")
-    mark = watermark_gate(base, target.read(spark), base_col, target_col)
-    if mark is None:
+    newest, mark = marks(spark, base, target, base_col, target_col)
+    if not gate_opens(newest, mark):
         return LoadReport(skipped="no newer base rows")
     rows = producer(base, mark)
     if how == "append":

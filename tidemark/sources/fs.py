@@ -26,6 +26,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _path(spark, src)
     _, d = _path(spark, dst)
+    if fs.exists(d):
+        raise OSError(f"could not move {src}: {dst} exists")
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 

@@ -22,9 +22,11 @@ change replaces are moved to ``<path>.__retired_<id>``, for their owner to remov
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.merge import merge_rows, require_unique_keys
 from tidemark.sources import fs
+from tidemark.sources.folder_notes import Notes, folders_that_may_hold, read_notes, write_notes
 
 
 class TableExistsError(RuntimeError):
@@ -78,8 +81,12 @@ def clustered(*sort_by: str) -> Layout:
 
 @dataclass(frozen=True)
 class Table:
+    """``keys`` and ``mark``, the column that orders changes, are noted for each folder as it is written."""
+
     path: str
     layout: Layout = field(default_factory=Layout)
+    keys: tuple[str, ...] = ()
+    mark: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table is there, once a change that an earlier run left unfinished is finished."""
@@ -90,6 +97,32 @@ class Table:
         """All stored columns, the layout's partition column included."""
         return spark.read.parquet(self.path)
 
+    def notes(self, spark: SparkSession) -> Notes | None:
+        return read_notes(spark, self.path, self.layout.partition_col) if self.keys and self.layout.partition_col else None
+
+    def where_keys_may_be(self, spark: SparkSession, delta: DataFrame, keys: list[str]) -> DataFrame:
+        """The stored rows of all folders that may hold a key of ``delta``."""
+        stored = self.read_stored(spark)
+        notes = self.notes(spark) if list(self.keys) == keys else None
+        if notes is None:
+            return stored
+        wanted = delta.select(*(F.col(k).cast(stored.schema[k].dataType) for k in keys))
+        return stored.where(self._folders(folders_that_may_hold(notes, wanted, keys)))
+
+    def highest(self, spark: SparkSession, column: str) -> Any:
+        """The greatest stored value of ``column``: noted for ``mark``, so that only folders without notes are read."""
+        notes = self.notes(spark) if column == self.mark else None
+        if notes is None:
+            return self.read_stored(spark).agg(F.max(column)).first()[0]
+        found = list(notes.marks.values())
+        if unknown := notes.folders - notes.marks.keys():
+            found += self.read_stored(spark).where(self._folders(unknown)).agg(F.max(column)).first()
+        return max((m for m in found if m is not None), default=None)
+
+    def _folders(self, names: Iterable[str]) -> Column:
+        values = [n.split("=", 1)[1] for n in names]
+        return _partition_filter(self.layout.partition_col, [None if v == NULL_PARTITION else int(v) for v in values])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's own columns."""
         df = self.read_stored(spark)
@@ -113,22 +146,38 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def _write(df: DataFrame, path: str, layout: Layout, max_records: int | None = None) -> None:
     """Write rows laid out by ``layout``.
 
-    Rows are hash-partitioned on all layout columns (fine-grained, so no single
-    folder or hot value lands in one task) and sorted within each task, so each
-    file covers narrow ranges of the sort columns and its row-group statistics
-    let lookups skip it. Hash partitioning evaluates the input once; a range
-    partitioning would first run it again to sample boundaries.
+    Each task gets a range of all layout columns together and sorts it, so the files of
+    a folder cover ranges that do not overlap and lookups skip all but one or two. A hot
+    value of the first columns is split by the others. Spark samples the rows for the
+    limits of the ranges, which runs the steps after the input's last shuffle twice.
     """
     out = layout.with_partition(df)
     order = ([layout.partition_col] if layout.partition_col else []) + list(layout.sort_by)
     if order:
-        out = out.repartition(*order).sortWithinPartitions(*order)
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists").option("maxRecordsPerFile", max_records or MAX_RECORDS_PER_FILE)
     if layout.partition_col:
         writer = writer.partitionBy(layout.partition_col)
     writer.parquet(path)
 
 
+def observed(observation: Observation, name: str) -> int:
+    """A count observed during a write that succeeded; 0 where Spark left the step out because it had no rows."""
+    try:
+        return int(observation.get[name] or 0)
+    except Py4JJavaError:
+        return 0
+
+
+def _stage(spark: SparkSession, rows: DataFrame, table: Table, max_records: int | None = None) -> str:
+    """Write ``rows`` and their notes to a new folder beside the table."""
+    staging = fs.sibling(table.path, "staging")
+    _write(rows, staging, table.layout, max_records)
+    if table.keys and table.layout.partition_col:
+        write_notes(spark, staging, table.layout.partition_col, list(table.keys), table.mark)
+    return staging
+
+
 # Folder name Spark gives the partition of NULL values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -164,8 +213,7 @@ def create_table(
     """First load: fail if the target exists; stage, check, then publish by rename."""
     if table.exists(spark):
         raise TableExistsError(f"target already exists: {table.path}")
-    staging = fs.sibling(table.path, "staging")
-    _write(df, staging, table.layout, max_records_per_file)
+    staging = _stage(spark, df, table, max_records_per_file)
     _ensure_readable(spark, df, staging, table.layout)
     try:
         if check is not None:
@@ -230,8 +278,7 @@ def _publish(spark: SparkSession, table: Table, staging: str, kind: str) -> None
 
 def _publish_partitions(spark: SparkSession, table: Table, rows: DataFrame, affected: list) -> None:
     """Replace the ``affected`` partitions by ``rows``; one without rows gets an empty file."""
-    staging, pcol = fs.sibling(table.path, "staging"), table.layout.partition_col
-    _write(rows, staging, table.layout)
+    staging, pcol = _stage(spark, rows, table), table.layout.partition_col
     names = {f"{pcol}={NULL_PARTITION if v is None else v}" for v in affected}
     for name in names - set(fs.children(spark, staging)):
         rows.limit(0).write.parquet(f"{staging}/{name}")
@@ -248,10 +295,11 @@ def replace_table(
 
     The new rows are written once, beside the table, and checked; a failure
     while reading or converting the source, or a failed check, leaves the old
-    target intact. The new folder then takes the old one's place.
+    target intact. The new folder then takes the old one's place. A change that an
+    earlier run left unfinished is finished first, so it can't come back later.
     """
-    staging = fs.sibling(table.path, "staging")
-    _write(df, staging, table.layout)
+    finish_change(spark, table)
+    staging = _stage(spark, df, table)
     _ensure_readable(spark, df, staging, table.layout)
     try:
         if check is not None:
@@ -288,8 +336,9 @@ def upsert_table(
     old row). ``delta`` must hold each key once and no NULL key part; this is
     checked unless the caller built it unique (``delta_is_unique``).
 
-    Only the partitions that receive delta rows or hold a matched key are
-    read and rewritten; the rest of the table is untouched.
+    Keys are looked up only in partitions whose notes say that they may hold
+    one. Only partitions that receive delta rows or hold a matched key are
+    rewritten; the rest of the table is untouched.
     """
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
@@ -331,7 +380,7 @@ def _upsert_persisted(spark, table, delta, keys, how, condition, delta_is_unique
     zero = F.lit(0).cast("long")
     hits = delta.select(*keys, F.lit(1).cast("long").alias("_hit"))
     target_side = (
-        stored.select(*keys, pcol)
+        table.where_keys_may_be(spark, delta, keys).select(*keys, pcol)
         .join(F.broadcast(hits) if small else hits, keys, "left")
         .select(pcol, F.lit(1).cast("long").alias("n"), F.coalesce("_hit", zero).alias("hits"), zero.alias("d"))
     )
@@ -377,7 +426,7 @@ def delete_from_table(spark: SparkSession, table: Table, predicate: Column) -> i
             .filter(~doomed)
         )
         replace_table(spark, kept, table)
-        return int(obs.get["deleted"] or 0)
+        return observed(obs, "deleted")
 
     pcol = layout.partition_col
     stats = (
@@ -401,9 +450,7 @@ def append_to_table(
     """Append rows; the caller is responsible for key collisions."""
     if not table.exists(spark):
         raise TableMissingError(f"target is missing: {table.path}")
-    staging = fs.sibling(table.path, "staging")
-    _write(rows, staging, table.layout, max_records_per_file)
-    _publish(spark, table, staging, "files")
+    _publish(spark, table, _stage(spark, rows, table, max_records_per_file), "files")
 
 
 def write_with_mode(spark: SparkSession, table: Table, rows: DataFrame, mode: str) -> str:
