@@ -10,11 +10,11 @@ from collections import Counter
 import pytest
 
 from tidemark.operators.merge import KeyViolation
-from tidemark.plans import crosschecks, loads, maintenance, market, portfolio
+from tidemark.plans import crosschecks, loads, maintenance, market, multiples, portfolio
 from tests.compare import assert_df_matches_sql, duck_rows
 
 SQL_DIR = pathlib.Path(portfolio.__file__).parent / "sql"
-MODULES = (portfolio, market, loads, maintenance, crosschecks)
+MODULES = (portfolio, market, loads, maintenance, crosschecks, multiples)
 
 
 def _job(name):

@@ -16,7 +16,7 @@ from tidemark.plans import datasets as ds
 from tidemark.plans import vendor
 from tidemark.plans.loads import dataset_sources
 from tidemark.plans.portfolio import NET_VALUE_CHANGE_KEY
-from tidemark.plans.sync import derive_incremental, sync_replace, sync_replace_if_newer, sync_upsert_incremental
+from tidemark.plans.sync import derive_incremental, gate_opens, marks, sync_replace, sync_replace_if_newer, sync_upsert_incremental
 from tidemark.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,14 @@ REFRESHES: dict[str, tuple[ds.Dataset, Callable]] = {
 }
 
 
+#: Company statements, which come out seldom and are refreshed by a run of their own.
+STATEMENT_REFRESHES: dict[str, tuple[ds.Dataset, Callable]] = {
+    "ds_income": (ds.INCOME, sync_upsert_incremental),
+    "ds_balance_sheet": (vendor.BALANCE_SHEET, sync_upsert_incremental),
+    "ds_cash_flow": (vendor.CASH_FLOW, sync_upsert_incremental),
+}
+
+
 def _fingerprints(spark: SparkSession, table: Table, key: list[str]) -> DataFrame:
     """(key, row) of every stored row, the row as a hash of its values and of which are NULL."""
     rows = table.read(spark)
@@ -68,6 +76,29 @@ def _changed(spark: SparkSession, name: str, table: Table, key: list[str], refre
     return (name, *counts.first())
 
 
+def _is_due(spark: SparkSession, dataset: ds.Dataset, rule: Callable, source: DataFrame, table: Table) -> bool:
+    """Whether the rule would change anything; an unchanged table is then neither read nor compared."""
+    if rule is sync_replace:
+        return True
+    given = getattr(rule, "keywords", {})
+    return gate_opens(*marks(spark, source, table, given.get("source_col") or dataset.raw_watermark, dataset.watermark, given.get("encode")))
+
+
+def _refresh_each(spark: SparkSession, folder: str, targets: Mapping[str, Table], refreshes: Mapping[str, tuple[ds.Dataset, Callable]]) -> list[tuple]:
+    report = []
+    for name, (dataset, rule) in refreshes.items():
+        sources, table = dataset_sources(spark, dataset, folder), targets[name]
+        if _is_due(spark, dataset, rule, sources[dataset.sources[0]], table):
+            report.append(_changed(spark, name, table, list(dataset.key), partial(rule, spark, dataset, sources, table)))
+        else:
+            rows = table.read(spark).count()
+            report.append((name, rows, 0, 0, 0, rows))
+    return report
+
+
+REPORT = "target string, rows_before long, inserted long, updated long, deleted long, rows_after long"
+
+
 def refresh_all(spark: SparkSession, folder: str, targets: Mapping[str, Table]) -> DataFrame:
     """Refresh every table of ``targets`` from the source tables in ``folder``, one report row each.
 
@@ -76,14 +107,19 @@ def refresh_all(spark: SparkSession, folder: str, targets: Mapping[str, Table])
     refresh is refused, because a key is NULL or repeated, keeps its rows and
     does not stop the others. Running it again changes nothing.
     """
-    report = []
-    for name, (dataset, rule) in REFRESHES.items():
-        run = partial(rule, spark, dataset, dataset_sources(spark, dataset, folder), targets[name])
-        report.append(_changed(spark, name, targets[name], list(dataset.key), run))
+    report = _refresh_each(spark, folder, targets, REFRESHES)
     key = list(NET_VALUE_CHANGE_KEY)
     derive = partial(
         derive_incremental, spark, targets["ds_product_valuation"].read(spark), targets["net_value_change"],
         producer=net_value_changes_after, base_col="trade_date", target_col="trade_date", keys=key,
     )
     report.append(_changed(spark, "net_value_change", targets["net_value_change"], key, derive))
-    return spark.createDataFrame(report, "target string, rows_before long, inserted long, updated long, deleted long, rows_after long")
+    return spark.createDataFrame(report, REPORT)
+
+
+def refresh_statements(spark: SparkSession, folder: str, targets: Mapping[str, Table]) -> DataFrame:
+    """Refresh the stored company statements of ``targets``, named as in ``STATEMENT_REFRESHES``; one report row each.
+
+    Records modified after a table's newest one are upserted; records deleted at the source stay.
+    """
+    return spark.createDataFrame(_refresh_each(spark, folder, targets, STATEMENT_REFRESHES), REPORT).drop("deleted")
