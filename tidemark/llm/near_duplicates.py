@@ -271,6 +271,8 @@ def _rare(batches: Iterator[pa.RecordBatch], common: np.ndarray, seen: np.ndarra
 def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``texts`` (doc_id, component, text) in different components, with every pair that overlaps enough.
 
+    ``smaller`` is the one with fewer shingles and ``shared`` how many rare ones they have in common.
+
     A pair is kept where the shingles from a shared one on could still make up the overlap it needs. The
     smaller set of a pair needs fewer of its shingles looked up, which keeps common ones out of the join.
     """
@@ -286,7 +288,8 @@ def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     small = rare.where(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size").alias("x")
     enough = f"x.component != y.component and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id) and {100 + PERCENT} * least(x.size - x.place, y.size - y.place) >= {need}"
     both = small.join(rare.alias("y"), F.expr(f"x.shingle = y.shingle and {enough}"))
-    return both.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
+    sided = both.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"), F.col("x.doc_id").alias("smaller"))
+    return sided.groupBy("a", "b").agg(F.min("smaller").alias("smaller"), F.count("*").alias("shared"))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,16 +344,19 @@ def find_groups(docs: DataFrame) -> DataFrame:
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
     again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), first=False).checkpoint()
-    more = again.where("a < b").join(pairs, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        reached = joined_with(more)
-
-    left_out = again.union(pairs).where("a = b").select(F.col("a").alias("doc_id")).distinct()
-    if not left_out.isEmpty():
-        tried = pairs.union(more)
-        more = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(tried, ["a", "b"], "left_anti").checkpoint()
-        if not more.isEmpty():
-            reached = joined_with(more)
+    more = again.where("a < b").join(pairs, ["a", "b"], "left_anti")
+    left_out = again.union(pairs).where("a = b").select(F.col("a").alias("doc_id")).distinct().checkpoint()
+    apart = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    # Each set's best partner first: once it has joined a crowd, its pairs with all the others need no look.
+    best = apart.groupBy("smaller").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b")
+    likely = more.union(best).distinct().checkpoint()
+    if not likely.isEmpty():
+        reached = joined_with(likely)
+        ends = with_components(ids_in(apart)).checkpoint()
+        sides = apart.select("a", "b").join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b")
+        rest = sides.where("of_a != of_b").select("a", "b").join(likely, ["a", "b"], "left_anti").checkpoint()
+        if not rest.isEmpty():
+            reached = joined_with(rest)
 
     named_sets = sets.select("digest", F.col("doc_id").alias("node")).join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(named_sets, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
