@@ -344,17 +344,19 @@ def find_groups(docs: DataFrame) -> DataFrame:
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
     again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), first=False).checkpoint()
-    more = again.where("a < b").join(pairs, ["a", "b"], "left_anti")
+    more = again.where("a < b").join(pairs, ["a", "b"], "left_anti").checkpoint()
+    if not more.isEmpty():
+        reached = joined_with(more)
     left_out = again.union(pairs).where("a = b").select(F.col("a").alias("doc_id")).distinct().checkpoint()
-    apart = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    # Crowds are mostly joined by now, so the exact join lists only pairs between a crowd and what lies near it.
+    apart = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(pairs.union(more), ["a", "b"], "left_anti").checkpoint()
     # Each set's best partner first: once it has joined a crowd, its pairs with all the others need no look.
-    best = apart.groupBy("smaller").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b")
-    likely = more.union(best).distinct().checkpoint()
-    if not likely.isEmpty():
-        reached = joined_with(likely)
+    best = apart.groupBy("smaller").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").checkpoint()
+    if not best.isEmpty():
+        reached = joined_with(best)
         ends = with_components(ids_in(apart)).checkpoint()
         sides = apart.select("a", "b").join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b")
-        rest = sides.where("of_a != of_b").select("a", "b").join(likely, ["a", "b"], "left_anti").checkpoint()
+        rest = sides.where("of_a != of_b").select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
         if not rest.isEmpty():
             reached = joined_with(rest)
 
