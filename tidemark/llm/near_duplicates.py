@@ -9,9 +9,9 @@ the confirmed links are joined into components.
 
 Only components matter, so not every pair has to be confirmed. A first search hands on two partners of each set
 in a region, the most alike and the first by id, which joins most groups. A second one looks only at regions that
-still hold more than one component, and only at pairs between components. In a crowd
-each set hands on only its most alike partners. The sets concerned are then joined on their rarest shingles: two sets
-that overlap enough share one of these, so the join finds every link that is left between components.
+still hold more than one component, and only at pairs between components. It leaves out crowds; their sets are then looked up by their rarest shingles: two sets
+that overlap enough share one of these. They are compared in blocks inside the tasks, which finds every link that is
+left between components without a row for each pair.
 """
 
 from __future__ import annotations
@@ -40,8 +40,10 @@ HASHES = ORDERS * DEPTH
 COMMON = 200_000
 #: Most sets of a region that are compared with each other; a larger one is split by a longer prefix.
 REGION = 512
-#: A set that looks like more others of a region than these is in a crowd; it hands on only its most alike ones, once.
-CROWD, PARTNERS = 16, 4
+#: A set that looks like more others of a region than these is in a crowd, which is left to the exact search.
+CROWD = 16
+#: The exact search compares sets in blocks of about so many shingles in all, with so many visitors a task.
+BLOCK_SHINGLES, VISITORS = 1 << 16, 4096
 #: Sets of a large region that all its others are compared with, those nearest to its common signature.
 PIVOTS = 8
 _CARRY, _PAIRS = 20_000, 1 << 20
@@ -128,8 +130,8 @@ def region_pairs(rows: Rows, tree: int, first: bool, depth: int = 1) -> Iterator
     """Pairs of ids worth confirming among rows of order ``tree`` that share ``depth`` leading values.
 
     In the ``first`` search each row hands on its most alike other and the first by id of those that look alike, later
-    all that look alike and are in other components. A row in a crowd is paired with itself, and hands on others in
-    only one of the orders. A region that is too large to compare in full counts as a crowd; the first search splits it.
+    all that look alike and are in other components. A row in a crowd is paired with itself; it hands on others only
+    in the first search, in one of the orders. A region that is too large to compare in full counts as a crowd; the first search splits it.
     """
     n, ids = len(rows.ids), rows.ids
     if (rows.components == rows.components[0]).all():
@@ -165,9 +167,6 @@ def region_pairs(rows: Rows, tree: int, first: bool, depth: int = 1) -> Iterator
         return
     a, b = np.nonzero(near * ~crowd[:, None])
     yield np.stack([ids[a], ids[b]], 1)
-    some = np.flatnonzero(crowd & turn)
-    best = np.argsort(-near[some], axis=1, kind="stable")[:, :PARTNERS]
-    yield np.stack([np.repeat(ids[some], PARTNERS), ids[best.ravel()]], 1)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], first: bool) -> Iterator[pa.RecordBatch]:
@@ -243,6 +242,16 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(texts)).view(np.int64))], ["shingle"])
 
 
+def most_common(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) -> int:
+    """The shingle of a set that was seen most often; texts of one template mostly agree on it."""
+    if not len(shingles):
+        return 0
+    if not len(common):
+        return int(shingles[0])
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    return int(shingles[np.where(common[at] == shingles, seen[at], 0).argmax()])
+
+
 def rarest_first(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """The shingles that a set needs to share one of with any set it overlaps enough with.
 
@@ -261,35 +270,106 @@ def _rare(batches: Iterator[pa.RecordBatch], common: np.ndarray, seen: np.ndarra
         for row, texts in slices(batch["text"]):
             sets = shingle_sets(texts)
             first = [rarest_first(s, common, seen) for s in sets]
+            usual = [most_common(s, common, seen) for s in sets]
             counts = [len(f) for f in first]
             place = np.concatenate([np.arange(n) for n in counts])
             ids, components = (np.repeat(batch[c].slice(row, len(texts)).to_numpy(zero_copy_only=False), counts) for c in ("doc_id", "component"))
-            columns = [np.concatenate(first).view(np.int64), ids, components, np.repeat([len(s) for s in sets], counts), place]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shingle", "doc_id", "component", "size", "place"])
-
-
-def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (doc_id, component, text) in different components, with every pair that overlaps enough.
-
-    ``smaller`` is the one with fewer shingles and ``shared`` how many rare ones they have in common.
-
-    A pair is kept where the shingles from a shared one on could still make up the overlap it needs. The
-    smaller set of a pair needs fewer of its shingles looked up, which keeps common ones out of the join.
+            columns = [np.concatenate(first).view(np.int64), ids, components, np.repeat([len(s) for s in sets], counts), place, np.repeat(np.array(usual, np.uint64).view(np.int64), counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shingle", "doc_id", "component", "size", "place", "usual"])
+
+
+class Block:
+    """Sets that others are compared with at once, by an index from shingles to the sets that hold them."""
+
+    def __init__(self) -> None:
+        self.sets, self.ids, self.of, self.values, self.joined = [], [], [], None, {}
+
+    def add(self, doc: int, component: int, shingles: np.ndarray) -> None:
+        self.sets.append(shingles)
+        self.ids.append(doc)
+        self.of.append(component)
+
+    def links(self, component: int, shingles: np.ndarray) -> list[int]:
+        """Members that ``shingles`` overlap enough with, one of each component that no earlier link of the block joins to theirs."""
+        if not self.sets:
+            return []
+        if self.values is None:
+            every, self.sizes = np.concatenate(self.sets), np.array([len(s) for s in self.sets])
+            order = np.argsort(every)
+            self.values, self.owners, self.components = every[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order], np.array(self.of)
+        low, high = np.searchsorted(self.values, shingles), np.searchsorted(self.values, shingles, "right")
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(self.owners[at], minlength=len(self.sizes))
+        linked = np.flatnonzero((100 * shared >= PERCENT * (len(shingles) + self.sizes - shared)) & (self.components != component))
+        found = []
+        for k in linked[np.unique(self.components[linked], return_index=True)[1]]:
+            here, there = self.top(component), self.top(int(self.components[k]))
+            if here != there:
+                self.joined[here] = there
+                found.append(self.ids[k])
+        return found
+
+    def top(self, component: int) -> int:
+        while (up := self.joined.get(component, component)) != component:
+            self.joined[component] = self.joined.get(up, up)
+            component = up
+        return component
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between the visitors of each block and its members, which come first."""
+    held, block = None, Block()
+    for batch in batches:
+        keys = list(zip(*(batch[c].to_pylist() for c in ("home", "part", "salt", "visitor", "doc_id", "component")), strict=True))
+        found = []
+        for row, texts in slices(batch["text"]):
+            for (*key, visitor, doc, component), shingles in zip(keys[row : row + len(texts)], shingle_sets(texts), strict=True):
+                if key != held:
+                    held, block = key, Block()
+                if visitor:
+                    found += [(doc, other) for other in block.links(component, shingles)]
+                else:
+                    block.add(doc, component, shingles)
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def links_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components of ``texts`` (doc_id, component, text) with sets that overlap enough.
+
+    Sets are put in blocks, by component where it is large, else by their most common shingle. Each set visits the
+    blocks where a set of another component shares one of its rare shingles, and is compared with all members there.
+    Only links leave the task, so that a crowd costs rows by its blocks, not by its pairs.
     """
     counted = texts.select("text").mapInArrow(_shingles, "shingle long")
     counted = counted.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
     common, seen = np.array([r[0] for r in counted], np.int64).view(np.uint64), np.array([r[1] for r in counted], np.int64)
     order = np.argsort(common)
-    rare = texts.select("doc_id", "component", "text").mapInArrow(partial(_rare, common=common[order], seen=seen[order]), "shingle long, doc_id long, component long, size long, place long")
+    rare = texts.select("doc_id", "component", "text").mapInArrow(partial(_rare, common=common[order], seen=seen[order]), "shingle long, doc_id long, component long, size long, place long, usual long").checkpoint()
+
+    sets = rare.where("place = 0").select("doc_id", "component", "size", "usual")
+    large = sets.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > CROWD).select("component", F.lit(True).alias("large"))
+    homes = sets.join(large, "component", "left").withColumn("home", F.expr("if(large, xxhash64(component), usual)"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
+    homes = homes.join(parts, "home").select("doc_id", "component", "home", F.expr("pmod(xxhash64(doc_id), parts)").alias("part")).checkpoint()
+
     # A shingle whose sets are all in one component has nothing left to find, however many they are.
     mixed = rare.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("shingle")
     rare = rare.join(mixed, "shingle", "left_semi")
-    need = f"{PERCENT} * (x.size + y.size)"
-    small = rare.where(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size").alias("x")
-    enough = f"x.component != y.component and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id) and {100 + PERCENT} * least(x.size - x.place, y.size - y.place) >= {need}"
-    both = small.join(rare.alias("y"), F.expr(f"x.shingle = y.shingle and {enough}"))
-    sided = both.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"), F.col("x.doc_id").alias("smaller"))
-    return sided.groupBy("a", "b").agg(F.min("smaller").alias("smaller"), F.count("*").alias("shared"))
+    held = rare.join(homes.select("doc_id", "home", "part"), "doc_id").groupBy("shingle", "home", "part").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.expr("size - place")).alias("left")
+    )
+    small = rare.where(f"{100 + PERCENT} * (size - place) >= {2 * PERCENT} * size").select("shingle", "doc_id", "component", "size")
+    fits = f"(first != component or last != component) and most >= size and {PERCENT} * least <= 100 * size and {100 + PERCENT} * left >= {2 * PERCENT} * size"
+    visits = small.join(held, "shingle").where(fits).select("doc_id", "component", "home", "part").distinct().checkpoint()
+
+    salts = visits.groupBy("home", "part").agg(F.ceil(F.count("*") / VISITORS).alias("salts"))
+    members = homes.join(salts, ["home", "part"]).withColumn("salt", F.explode(F.expr("sequence(0L, salts - 1)"))).withColumn("visitor", F.lit(False))
+    visitors = visits.join(salts, ["home", "part"]).withColumn("salt", F.expr("pmod(xxhash64(doc_id), salts)")).withColumn("visitor", F.lit(True))
+    columns = ["home", "part", "salt", "visitor", "doc_id", "component"]
+    both = members.select(columns).union(visitors.select(columns)).join(texts.select("doc_id", "text"), "doc_id")
+    placed = both.select(*columns, "text").repartition("home", "part", "salt").sortWithinPartitions("home", "part", "salt", "visitor")
+    return placed.mapInArrow(_compare, "a long, b long")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -348,17 +428,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         reached = joined_with(more)
     left_out = again.union(pairs).where("a = b").select(F.col("a").alias("doc_id")).distinct().checkpoint()
-    # Crowds are mostly joined by now, so the exact join lists only pairs between a crowd and what lies near it.
-    apart = pairs_by_rare_shingles(with_components(texts_of(docs.where("text is not null"), left_out))).join(pairs.union(more), ["a", "b"], "left_anti").checkpoint()
-    # Each set's best partner first: once it has joined a crowd, its pairs with all the others need no look.
-    best = apart.groupBy("smaller").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").checkpoint()
-    if not best.isEmpty():
-        reached = joined_with(best)
-        ends = with_components(ids_in(apart)).checkpoint()
-        sides = apart.select("a", "b").join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b")
-        rest = sides.where("of_a != of_b").select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
-        if not rest.isEmpty():
-            reached = joined_with(rest)
+    # Crowds are mostly joined by now, so the exact search looks only between them and what lies near them.
+    apart = with_components(texts_of(docs.where("text is not null"), left_out)).checkpoint()
+    known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    reached = connected_components(known.union(links_by_rare_shingles(apart)))
 
     named_sets = sets.select("digest", F.col("doc_id").alias("node")).join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(named_sets, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
