@@ -39,7 +39,7 @@ class Patterns:
     def __init__(self, length: int, found: dict[bytes, set]):
         self.length, self.block = length, min(3, length)
         self.texts = sorted(found)
-        self.items = [sorted(found[t]) for t in self.texts]
+        self.items = [list(found[t]) for t in self.texts]
         packed = [t.split(b" ") for t in self.texts]
         joined = b" ".join(self.texts)
         words = find_words(Texts(np.frombuffer(joined, np.uint8), np.array([0, len(joined)])), WORD_BYTES).hashes.reshape(len(packed), length)
@@ -109,9 +109,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], length
 
     ``n_hit`` counts the words inside any occurrence of a window of ``length`` consecutive words of a
     benchmark text, ``items`` lists the ids of the texts with occurring windows, sorted as strings.
-    A NULL text has no words. The benchmark reaches the tasks in tables of bounded size.
+    A NULL text has no words. Passages of a text without an id count as hit, but add nothing to ``items``. The benchmark reaches the tasks in tables of bounded size.
     """
-    named = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
+    named = benchmark.select(F.col("item_id").cast("string"), "text")
     shared = [docs.sparkSession.sparkContext.broadcast(t) for t in tables(((r[0], r[1]) for r in named.toLocalIterator()), length)]
     rows = docs.select(F.struct(*keep).alias("row"), F.col("text").alias("text"))
 
@@ -134,7 +134,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], length
                 n_hit += np.diff(hit[words.bounds]).tolist()
                 found: list[set] = [set() for _ in range(len(texts))]
                 for start, ids in seen.items():
-                    found[np.searchsorted(words.bounds, start, "right") - 1] |= ids
+                    found[np.searchsorted(words.bounds, start, "right") - 1] |= ids - {None}
                 items += [sorted(f) for f in found]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string()))], ["row", "n_words", "n_hit", "items"])
 
