@@ -227,11 +227,11 @@ def candidates(sets: DataFrame, first: bool = True) -> DataFrame:
     """
     each = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")
     prefix = F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix")
-    trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", prefix, "low", "doc_id", "component")
-    if not first:
-        region = F.substring("prefix", 1, 4).alias("region")
-        mixed = sets.select("component", "signature", each).select("tree", prefix, "component").groupBy("tree", region).agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-        trees = trees.withColumn("region", region).join(mixed, ["tree", "region"], "left_semi").drop("region")
+    region = F.xxhash64("tree", F.substring("prefix", 1, 4))
+    # Only sets that share a leading value with another component are sorted with their signatures.
+    leading = sets.select("component", "signature", each).select("component", "tree", prefix).select("component", region.alias("region"))
+    mixed = leading.groupBy("region").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("region").checkpoint()
+    trees = sets.select("doc_id", "component", "signature", "low", each).select("tree", prefix, "low", "doc_id", "component").where(may_hold(mixed)(region))
     ordered = trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
     return ordered.mapInArrow(partial(_neighbours, first=first), "a long, b long").distinct()
 
@@ -400,6 +400,18 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return sided.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
+def one_of_each_set(signed: DataFrame) -> DataFrame:
+    """The row of ``signed`` (doc_id, digest, signature, low) with the smallest ``doc_id`` of each digest.
+
+    Signatures are shuffled only where a digest repeats.
+    """
+    columns = ["digest", "doc_id", "signature", "low"]
+    digest = F.xxhash64("digest")
+    repeated = may_hold(signed.groupBy("digest").count().where("count > 1").select(digest.alias("digest")).checkpoint())(digest)
+    folded = signed.where(repeated).groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
+    return signed.where(~repeated).select(columns).union(folded.select("digest", "first.*").checkpoint())
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row with a ``doc_id`` and ``text``.
 
@@ -410,8 +422,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary, low binary").checkpoint()
-    folded = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "low")).alias("first"))
-    sets = folded.select("digest", "first.*").checkpoint()
+    sets = one_of_each_set(signed.where("digest is not null and doc_id is not null"))
 
     def with_components(rows: DataFrame) -> DataFrame:
         return rows.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -423,7 +434,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     pairs = candidates(sets.withColumn("component", F.col("doc_id"))).checkpoint()
     reached = connected_components(confirmed(docs, pairs.where("a < b")))
 
-    again = candidates(with_components(sets.drop("digest").join(ids_in(pairs), "doc_id", "left_semi")), first=False).checkpoint()
+    near = sets.drop("digest").where(may_hold(ids_in(pairs))(F.col("doc_id")))
+    again = candidates(with_components(near).checkpoint(), first=False).checkpoint()
     more = again.where("a < b").join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         reached = joined_with(more)
