@@ -27,6 +27,11 @@ UNKNOWN = "und"
 #: Labelled rows to learn from at most, and windows taken from each.
 TRAINING_ROWS, WINDOWS_A_ROW = 4000, 2
 
+#: A text goes if the network gives noise at least this probability.
+NOISE = 0.9
+#: First and last letters of the alphabets that made-up noise is drawn from.
+_ALPHABETS = ("az", "AZ", "09", "\u00e0\u00ff", "\u03b1\u03c9", "\u0430\u044f", "\u05d0\u05ea", "\u0627\u064a", "\u0905\u0939", "\u3042\u3093", "\u4e00\u9fa5", "\uac00\ud7a3")
+
 #: ASCII letters, and the bytes of characters beyond ASCII.
 _LETTERS = byte_set((65, 90), (97, 122), (128, 255))
 
@@ -131,6 +136,24 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
     return net
 
 
+def noise_like(texts: list[str], seed: int = 7) -> list[str]:
+    """As many windows of noise as ``texts``: their letters shuffled, random letters of one alphabet in words, or an encoded blob."""
+    random = np.random.default_rng(seed)
+    blob = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+    out = []
+    for k, text in enumerate(texts):
+        if k % 3 == 0:
+            out.append("".join(random.permutation(list(text))))
+        elif k % 3 == 1:
+            first, last = map(ord, _ALPHABETS[random.choice([0, random.integers(len(_ALPHABETS))])])
+            letters = random.choice(random.integers(first, last + 1, random.integers(5, 40)), WINDOW)
+            letters[random.random(WINDOW) < random.choice([0, 0.15])] = ord(" ")
+            out.append("".join(map(chr, letters)))
+        else:
+            out.append("".join(random.choice(blob[: random.choice([26, 52, 64])], WINDOW)))
+    return out
+
+
 def training_sample(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Up to ``rows`` labelled texts, each as windows spread over it."""
     spread = [F.substring("text", F.lit(1) + (F.length("text") * k / WINDOWS_A_ROW).cast("int"), F.lit(WINDOW)) for k in range(WINDOWS_A_ROW)]
@@ -138,10 +161,15 @@ def training_sample(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     return sample_of(labelled, rows, "doc_id").select("lang", *(c.alias(f"w{k}") for k, c in enumerate(spread)))
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on a sample of at most ``rows`` rows of (doc_id, text, lang); without any, every text is ``und``."""
+def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, noise: bool = False) -> ByteNetwork:
+    """Train on a sample of at most ``rows`` rows of (doc_id, text, lang); without any, every text is ``und``.
+
+    With ``noise`` the network also learns to tell made-up noise, as one more language ``und``.
+    """
     sample = training_sample(labelled, rows).collect()
     pairs = [(w, r["lang"]) for r in sample for w in r[1:] if w.strip()]
+    if noise:
+        pairs += [(w, UNKNOWN) for w in noise_like([w for w, _ in pairs[::2]])]
     return train([w for w, _ in pairs], [lang for _, lang in pairs])
 
 
@@ -192,10 +220,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows whose text is in some language, with their columns as they are.
 
-    Rows without text or without a letter go. The network learns from the ``lang`` column; if that
-    names no language, all texts with a letter stay.
+    Rows without text or without a letter go, and so do texts that the network takes for noise: random letters,
+    encoded data. The network learns from the ``lang`` column; if that names no language, all texts with a letter stay.
     """
-    net = fit(docs)
+    net = fit(docs, noise=True)
     if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predict(docs, net, docs.columns).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    lost = (F.col("lang_pred") == UNKNOWN) & ((F.col("score") == 0) | (F.col("score") >= NOISE))
+    return predict(docs, net, docs.columns).where(~lost).select("row.*")

@@ -23,8 +23,8 @@ DOMAINS = {"good": "toxic = 0 and quality = 1", "poor": "toxic = 0 and quality =
 TARGETS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 #: Labelled documents to learn from at most, and signs that the classifier keeps.
 TRAINING_ROWS, SIGNS = 4000, 200
-#: Nats of evidence about the domains below which a sign may be chance.
-LEAST_TOLD = 15.0
+#: Nats of evidence about the domains that a sign has to give for each labelled document.
+LEAST_TOLD = 0.004
 STEPS = 40
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -72,7 +72,7 @@ def fit(docs: DataFrame, labels: DataFrame, domains: dict[str, str] = DOMAINS, r
     rate = {n: (F.col(n) + 0.5) / (size + 1) for n, size in zip(names, sizes, strict=True)}
     overall = sum(F.col(n) for n in names) / max(1, sum(sizes))
     told = sum(F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (size * overall))).otherwise(0.0) for n, size in zip(names, sizes, strict=True) if size)
-    best = counts.withColumn("told", told).where(F.col("told") >= LEAST_TOLD).orderBy(F.desc("told"), "sign").limit(signs).collect() if any(sizes) else []
+    best = counts.withColumn("told", told).where(F.col("told") >= LEAST_TOLD * sum(sizes)).orderBy(F.desc("told"), "sign").limit(signs).collect() if any(sizes) else []
     chosen = [r["sign"] for r in best]
     rows_seen = learned.select("domain", F.array_intersect("signs", _strings(chosen))).collect()
     place = {sign: k for k, sign in enumerate(chosen)}
@@ -85,8 +85,11 @@ def fit(docs: DataFrame, labels: DataFrame, domains: dict[str, str] = DOMAINS, r
     return DomainModel(names, weights[-1].tolist(), dict(zip(chosen, weights[:-1].tolist(), strict=True)))
 
 
-def regression(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
-    """Softmax regression of class indicators ``y`` on ``x`` by accelerated gradient descent; a weight per column and class."""
+def regression(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 0.4) -> np.ndarray:
+    """Softmax regression of class indicators ``y`` on ``x`` by accelerated gradient descent; a weight per column and class.
+
+    The ``penalty`` on large weights counts as much as so many rows, so it matters most where rows are few.
+    """
     weights = ahead = np.zeros((x.shape[1], y.shape[1]))
     if not len(x):
         return weights
@@ -95,7 +98,7 @@ def regression(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float =
         score = x @ ahead
         likely = np.exp(score - score.max(1, keepdims=True))
         likely /= likely.sum(1, keepdims=True)
-        after = ahead - rate * (x.T @ (likely - y) / len(x) + penalty * ahead)
+        after = ahead - rate * (x.T @ (likely - y) / len(x) + penalty / len(x) * ahead)
         weights, ahead = after, after + step / (step + 3) * (after - weights)
     return weights
 

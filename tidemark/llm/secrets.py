@@ -36,6 +36,8 @@ _ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED\b.*DEK-Info:\s*[A-Z0-9-]+,
 _NEXT_LINE = re.compile(rf"{_BREAK}([A-Za-z0-9+/]+)={{0,2}}")
 
 _INTEGER, _BYTES, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Object ids of password-based encryption start so (1.2.840.113549.1.5 and 1.2.840.113549.1.12.1).
+_ENCRYPTIONS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -73,7 +75,7 @@ def is_private_key(data: bytes) -> bool:
     if tags[:3] == [_INTEGER, _SEQUENCE, _BYTES]:
         return bool((kind := _fields(inner[1][1])) and kind[0][0] == _OBJECT_ID)
     if tags[:2] == [_SEQUENCE, _BYTES] and len(tags) == 2:
-        return bool((kind := _fields(inner[0][1])) and kind[0][0] == _OBJECT_ID)
+        return bool((kind := _fields(inner[0][1])) and kind[0][0] == _OBJECT_ID and kind[0][1].startswith(_ENCRYPTIONS))
     return len(tags) >= 6 and set(tags[:6]) == {_INTEGER} or tags[:2] == [_INTEGER, _BYTES] and inner[0][1] == b"\x01"
 
 
