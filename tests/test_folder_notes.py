@@ -109,3 +109,13 @@ def test_a_load_without_rows_gives_an_empty_table_and_a_report(spark, sf0001, tm
         assert target.read(spark).count() == 0
         assert sync_replace(spark, ds.PRICES, {"eod_prices": prices}, target).null_keys_removed == 0
         assert target.read(spark).count() > 0
+
+
+def test_gates_read_notes_without_starting_a_job(spark, table):
+    spark.sparkContext.setJobGroup("notes", "notes")
+    try:
+        notes = table.notes(spark)
+        assert (notes.rows, max(notes.marks.values())) == (4000, table.highest(spark, "day"))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("notes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
