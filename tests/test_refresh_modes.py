@@ -10,6 +10,7 @@ from tidemark.operators.merge import KeyViolation
 from tidemark.plans.datasets import Dataset
 from tidemark.plans.maintenance import carry_key_changes
 from tidemark.plans.sync import derive_incremental, sync_chunked_upsert, sync_upsert_lookback
+from tidemark.sources import tables
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.tables import Table, create_table
 
@@ -78,3 +79,13 @@ def test_differences_name_missing_extra_and_changed_records(spark):
     source = spark.createDataFrame([("a", _day(0), 1), ("b", _day(1), 2), ("d", _day(0), 1), ("e", None, None)], ROW)
     got = sorted(tuple(r) for r in table_differences(stored, source, "k").collect())
     assert got == [("b", "changed", "t,v"), ("c", "extra", None), ("d", "missing", None)]
+
+
+def test_many_pieces_change_the_table_once(spark, monkeypatch):
+    target = _table(spark, [("k0", _day(99), 0), ("old", _day(0), 7)])
+    rows = spark.createDataFrame([(f"k{i % 5}", _day(i), i) for i in range(20)], ROW)
+    changes, publish = [], tables._publish
+    monkeypatch.setattr(tables, "_publish", lambda *given: (changes.append(given), publish(*given)))
+    report = sync_chunked_upsert(spark, PLAIN, {"s": rows}, target, "t", 3)
+    assert (len(changes), report.inserted, report.matched) == (1, 4, 1)
+    assert _stored(spark, target) == [*((f"k{i}", _day(15 + i), 15 + i) for i in range(5)), ("old", _day(0), 7)]
