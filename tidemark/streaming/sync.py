@@ -77,7 +77,7 @@ def stream_upsert_newer(
                 create_table(spark, rows, target, check=lambda df: require_unique_keys(df, keys, what=dataset.name))
             return
         result = upsert_table(
-            spark, target, rows, keys, how="conditional", condition=lambda old, new: new[order] > old[order]
+            spark, target, rows, keys, how="conditional", condition=lambda old, new: new[order] > old[order], delta_is_unique=True
         )
         log.info("batch %d: %d new keys, %d keys seen before", epoch, result.inserted, result.matched)
 
