@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions._util import typed_lit
+from tidemark.plans import datasets as ds
 from tidemark.plans import market, portfolio
 from tidemark.sources.raw import read_source
 
@@ -54,3 +55,8 @@ def test_no_python_udf_in_plans(spark, sf001, capsys, job):
 def test_holdings_reports_read_only_their_columns(spark, sf001, capsys):
     plan = _plan(portfolio.top_holdings(spark, sf001), capsys)
     assert "stock_value" in plan and not re.search("today_pnl|float_pnl|product_name|cost_price", plan)
+
+
+def test_copies_of_positions_meet_by_key_before_they_are_compared(spark, sf001, capsys):
+    plan = _plan(ds.POSITIONS.rows({"fund_positions": read_source(spark, sf001, "fund_positions")}), capsys)
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan) == ["object_id"]
