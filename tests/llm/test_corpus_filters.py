@@ -3,7 +3,7 @@
 import base64
 import random
 
-from tidemark.llm import language, mixing, secrets
+from tidemark.llm import decontaminate, language, mixing, secrets
 
 
 def der(tag, *parts):
@@ -42,3 +42,14 @@ def test_mixing_works_alike_with_few_and_many_labels(spark):
     for most in (12, 1200):
         kept = {r[0] for r in mixing.sample_to_targets(docs, labels.where(f"doc_id < {most}")).select("doc_id").collect()}
         assert len(kept & set(range(0, 1200, 2))) >= 580 and len(kept & set(range(1, 1200, 2))) <= 60, most
+
+
+def test_filters_send_each_text_to_a_task_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three"), (2, None), (3, "four five")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "five")], "item_id string, text string")
+    capsys.readouterr()
+    for filtered in (decontaminate.drop_contaminated(docs, benchmark), language.predict(docs, language.fit(docs.selectExpr("*", "'en' as lang")), docs.columns)):
+        filtered.explain("formatted")
+        sent = next(part for part in capsys.readouterr().out.split("\n\n") if "MapInArrow" in part and "Input" in part)
+        assert "text#" not in sent.split("Arguments")[0]
+    assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {1, 2}

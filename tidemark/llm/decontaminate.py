@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tidemark.llm.texts import LOWER, Texts, Words, byte_set, find_words, run_hashes, slices
+from tidemark.llm.texts import LOWER, Texts, Words, byte_set, find_words, rows_with_text, run_hashes, slices, text_of
 from tidemark.sources.raw import read_source
 
 WINDOW_WORDS = 10
@@ -27,6 +27,8 @@ WINDOW_WORDS = 10
 TABLE_WORDS = 1_000_000
 #: Words of a text that one cursor walks through.
 STRETCH = 512
+#: Bytes of text that a task searches at a time.
+SEARCH_BYTES = 1 << 19
 _SLOTS = 1 << 20
 
 #: Digits, letters and every character beyond ASCII.
@@ -113,12 +115,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], length
     """
     named = benchmark.select(F.col("item_id").cast("string"), "text")
     shared = [docs.sparkSession.sparkContext.broadcast(t) for t in tables(((r[0], r[1]) for r in named.toLocalIterator()), length)]
-    rows = docs.select(F.struct(*keep).alias("row"), F.col("text").alias("text"))
+    rows = rows_with_text(docs, keep)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, n_hit, items = [], [], []
-            for _, texts in slices(batch["text"]):
+            for row, texts in slices(text_of(batch), SEARCH_BYTES):
                 words = find_words(texts, WORD_BYTES)
                 data = LOWER[texts.data].tobytes()
                 cover = np.zeros(len(words.starts) + 1, np.int64)
@@ -130,13 +131,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], length
                             cover[start + patterns.length] -= 1
                             seen[start].update(patterns.items[k])
                 hit = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
-                n_words += np.diff(words.bounds).tolist()
-                n_hit += np.diff(hit[words.bounds]).tolist()
                 found: list[set] = [set() for _ in range(len(texts))]
                 for start, ids in seen.items():
                     found[np.searchsorted(words.bounds, start, "right") - 1] |= ids - {None}
-                items += [sorted(f) for f in found]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string()))], ["row", "n_words", "n_hit", "items"])
+                counts = [pa.array(np.diff(n), pa.int64()) for n in (words.bounds, hit[words.bounds])]
+                items = pa.array([sorted(f) for f in found], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([batch["row"].slice(row, len(texts)), *counts, items], ["row", "n_words", "n_hit", "items"])
 
     return rows.mapInArrow(search, rows.select("row").schema.add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType())))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import sample_of
-from tidemark.llm.texts import LOWER, byte_set, slices
+from tidemark.llm.texts import LOWER, byte_set, rows_with_text, slices, text_of
 from tidemark.sources.raw import read_source
 
 WINDOW = 256
@@ -180,12 +180,11 @@ def predict(docs: DataFrame, net: ByteNetwork, keep: list[str]) -> DataFrame:
     without a letter is ``und`` with score 0.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct(*keep).alias("row"), F.col("text").alias("text"), has_letter.alias("has_letter"))
+    rows = rows_with_text(docs, keep, has_letter.alias("has_letter"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for row, texts in slices(batch["text"], 1 << 18):
+            for row, texts in slices(text_of(batch), 1 << 18):
                 total = np.zeros((len(texts), max(1, len(net.languages))))
                 if net.languages and len(texts.data):
                     windows, owner = cut_windows(texts.data, texts.offsets)
@@ -195,9 +194,10 @@ def predict(docs: DataFrame, net: ByteNetwork, keep: list[str]) -> DataFrame:
                         total[:, k] = np.bincount(owner, likely[:, k], len(texts))
                 weight = total.sum(1)
                 known = (weight > 0) & batch["has_letter"].slice(row, len(texts)).to_numpy(zero_copy_only=False)
-                names += [net.languages[b] if k else UNKNOWN for b, k in zip(total.argmax(1), known, strict=True)]
-                scores += np.where(known, np.minimum(total.max(1) / np.maximum(weight, 1e-9), 1), 0).tolist()
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
+                names = [net.languages[b] if k else UNKNOWN for b, k in zip(total.argmax(1), known, strict=True)]
+                scores = np.where(known, np.minimum(total.max(1) / np.maximum(weight, 1e-9), 1), 0)
+                kept = batch["row"].slice(row, len(texts))
+                yield pa.RecordBatch.from_arrays([kept, pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
     return rows.mapInArrow(label, rows.select("row").schema.add("lang_pred", "string").add("score", "double"))
 

@@ -1,7 +1,7 @@
 """Texts of an Arrow column as bytes, and their words found many at a time.
 
 Tasks work on slices of about a megabyte of whole texts, so the arrays they build stay
-small however large an Arrow batch is. Nothing here needs Spark.
+small however large an Arrow batch is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
@@ -30,6 +32,19 @@ class Texts:
         return len(self.offsets) - 1
 
 
+def rows_with_text(docs: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    """The columns ``keep`` as the struct ``row``, ``text`` beside it unless ``row`` holds it, and ``more``.
+
+    So no text goes to a task twice.
+    """
+    return docs.select(F.struct(*keep).alias("row"), *([] if "text" in keep else ["text"]), *more)
+
+
+def text_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch of :func:`rows_with_text`."""
+    return batch["text"] if "text" in batch.schema.names else batch["row"].field("text")
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
     """The column's texts in slices of about ``size`` bytes, each with its first row's number.
 
