@@ -7,14 +7,46 @@ block's start and one from its end. Any ``k`` consecutive rows are the end of
 one block and the start of the next, so two of these sums add up to the
 window. Nothing is subtracted: a window holds no trace of the rows outside
 it, however large they were.
+
+Spark brings the rows of a series together, with one sort of the rows as they
+came; the sums are then added series by series. A task so holds one series and
+its sums, not a widened copy of all its rows for each window length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+
+def _window_sums(values: np.ndarray, k: int) -> np.ndarray:
+    """For each value, its sum with the ``k - 1`` values before it, or as many as there are."""
+    n = len(values)
+    blocks = np.zeros(-(-n // k) * k, values.dtype)
+    blocks[:n] = values
+    blocks = blocks.reshape(-1, k)
+    from_start = np.cumsum(blocks, axis=1).ravel()[:n]
+    from_end = np.cumsum(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
+    older = np.zeros_like(from_start)
+    older[k - 1 :] = from_end[: max(n - k + 1, 0)]
+    older[k - 1 :: k] = 0  # the window is a whole block
+    return from_start + older
+
+
+def _with_sums(series: pa.Table, order_by: list[str], names: list[str], windows: list[int]) -> pa.Table:
+    """The rows of one series in order, with their numbers and the sums of every term over every window length."""
+    series = series.take(pc.sort_indices(series, sort_keys=[(c, "ascending") for c in order_by], null_placement="at_start"))
+    out = series.append_column("_row", pa.array(np.arange(len(series))))
+    for k in windows:
+        for name in names:
+            out = out.append_column(f"_last_{k}_{name}", pa.array(_window_sums(series[f"_{name}"].to_numpy(), k)))
+    return out
 
 
 class RollingSums:
@@ -22,27 +54,26 @@ class RollingSums:
 
     def __init__(self, partition_by: list[str], order_by: list[str], windows: tuple[int, ...]):
         self.by = partition_by
-        self.series = Window.partitionBy(*partition_by).orderBy(*order_by)
+        self.order_by = order_by
         self.windows = sorted(set(windows))
 
     def add(self, df: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-        """``df`` with the row number and, for every term and window length, the two running sums of its block."""
-        df = df.select("*", (F.row_number().over(self.series) - 1).alias("_row"), *(e.alias(f"_{name}") for name, e in terms.items()))
+        """``df`` with the row number and the sum of every term, none of them NULL, over every window length."""
+        df = df.select("*", *(e.alias(f"_{name}") for name, e in terms.items()))
+        schema = StructType(list(df.schema.fields)).add("_row", LongType())
         for k in self.windows:
-            block = Window.partitionBy(*self.by, F.floor(F.col("_row") / k))
-            from_start = block.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-            from_end = block.orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
-            df = df.select(
-                "*",
-                *(F.sum(f"_{name}").over(from_start).alias(f"_start_{k}_{name}") for name in terms),
-                *(F.sum(f"_{name}").over(from_end).alias(f"_end_{k}_{name}") for name in terms),
-            )
-        return df
+            for name in terms:
+                schema = schema.add(f"_last_{k}_{name}", df.schema[f"_{name}"].dataType)
+        order_by, names, windows = self.order_by, list(terms), self.windows
+
+        def add_sums(series: pa.Table) -> pa.Table:
+            return _with_sums(series, order_by, names, windows)
+
+        return df.groupBy(*self.by).applyInArrow(add_sums, schema)
 
     def last(self, name: str, k: int) -> Column:
         """Sum of term ``name`` over the current row and the ``k - 1`` rows before it."""
-        older = F.when(F.col("_row") % k != k - 1, F.lag(f"_end_{k}_{name}", k - 1).over(self.series))
-        return F.col(f"_start_{k}_{name}") + F.coalesce(older, F.lit(0))
+        return F.col(f"_last_{k}_{name}")
 
     def full(self, k: int) -> Column:
         """True where the window of ``k`` rows is complete."""
