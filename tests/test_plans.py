@@ -60,3 +60,14 @@ def test_holdings_reports_read_only_their_columns(spark, sf001, capsys):
 def test_copies_of_positions_meet_by_key_before_they_are_compared(spark, sf001, capsys):
     plan = _plan(ds.POSITIONS.rows({"fund_positions": read_source(spark, sf001, "fund_positions")}), capsys)
     assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan) == ["object_id"]
+
+
+def test_copies_are_found_by_key_and_whole_row(spark, capsys):
+    """Only the key and one value for all other columns are compared; different rows with one key both stay."""
+    rows = [(1, "a", 5), (1, "a", 5), (1, "b", None), (None, "a", 5), (2, None, None), (2, None, None)]
+    dataset = ds.Dataset(name="t", sources=("s",), convert=lambda s: s["s"], key=("k",), drop_null_keys=True)
+    once = dataset.rows({"s": spark.createDataFrame(rows, "k int, x string, y int")})
+    assert once.columns == ["k", "x", "y"]
+    assert sorted(once.collect(), key=str) == [(1, "a", 5), (1, "b", None), (2, None, None)]
+    compared = re.findall(r"^Keys \[(\d+)\]", _plan(once, capsys), re.M)
+    assert compared and set(compared) == {"2"}
