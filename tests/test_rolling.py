@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.risk import rolling_volatility
-from tidemark.operators.rolling import RollingSums, sum_term
+from tidemark.operators.rolling import SeriesSums, sum_term
 
 
 @pytest.mark.parametrize("k", [2, 5, 20])
@@ -30,10 +30,10 @@ def test_one_extreme_rate_leaves_no_trace_in_later_windows(spark, k):
             assert math.isclose(row[f"downside_vol_{k}"], down, rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_rolling_sums_sort_the_rows_of_a_series_once(spark):
+def test_series_sums_sort_the_rows_of_a_series_once(spark):
     days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(7)]
     rows = spark.createDataFrame([(s, d, float(i)) for s in (1, None) for i, d in enumerate(days)], "series long, day date, x double")
-    sums = RollingSums(["series"], ["day"], (2, 3, 5))
+    sums = SeriesSums(["series"], ["day"], (2, 3, 5))
     out = sums.add(rows, {"x": sum_term(F.col("x"))})
     assert out._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     for r in out.select("*", *(sums.last("x", k).alias(f"sum_{k}") for k in (2, 3, 5))).collect():

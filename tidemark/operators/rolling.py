@@ -7,10 +7,6 @@ block's start and one from its end. Any ``k`` consecutive rows are the end of
 one block and the start of the next, so two of these sums add up to the
 window. Nothing is subtracted: a window holds no trace of the rows outside
 it, however large they were.
-
-Spark brings the rows of a series together, with one sort of the rows as they
-came; the sums are then added series by series. A task so holds one series and
-its sums, not a widened copy of all its rows for each window length.
 """
 
 from __future__ import annotations
@@ -25,6 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 
+class RollingSums:
+    """Sums of named terms over the last ``k`` rows of each series, for every ``k`` of ``windows``."""
+
+    def __init__(self, partition_by: list[str], order_by: list[str], windows: tuple[int, ...]):
+        self.by = partition_by
+        self.order_by = order_by
+        self.series = Window.partitionBy(*partition_by).orderBy(*order_by)
+        self.windows = sorted(set(windows))
+
+    def add(self, df: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+        """``df`` with the row number and, for every term and window length, the two running sums of its block."""
+        df = df.select("*", (F.row_number().over(self.series) - 1).alias("_row"), *(e.alias(f"_{name}") for name, e in terms.items()))
+        for k in self.windows:
+            block = Window.partitionBy(*self.by, F.floor(F.col("_row") / k))
+            from_start = block.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+            from_end = block.orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
+            df = df.select(
+                "*",
+                *(F.sum(f"_{name}").over(from_start).alias(f"_start_{k}_{name}") for name in terms),
+                *(F.sum(f"_{name}").over(from_end).alias(f"_end_{k}_{name}") for name in terms),
+            )
+        return df
+
+    def last(self, name: str, k: int) -> Column:
+        """Sum of term ``name`` over the current row and the ``k - 1`` rows before it."""
+        older = F.when(F.col("_row") % k != k - 1, F.lag(f"_end_{k}_{name}", k - 1).over(self.series))
+        return F.col(f"_start_{k}_{name}") + F.coalesce(older, F.lit(0))
+
+    def full(self, k: int) -> Column:
+        """True where the window of ``k`` rows is complete."""
+        return F.col("_row") >= k - 1
+
+
 def _window_sums(values: np.ndarray, k: int) -> np.ndarray:
     """For each value, its sum with the ``k - 1`` values before it, or as many as there are."""
     n = len(values)
@@ -49,13 +78,12 @@ def _with_sums(series: pa.Table, order_by: list[str], names: list[str], windows:
     return out
 
 
-class RollingSums:
-    """Sums of named terms over the last ``k`` rows of each series, for every ``k`` of ``windows``."""
+class SeriesSums(RollingSums):
+    """The same sums, added one series at a time, for tasks with many long series.
 
-    def __init__(self, partition_by: list[str], order_by: list[str], windows: tuple[int, ...]):
-        self.by = partition_by
-        self.order_by = order_by
-        self.windows = sorted(set(windows))
+    Each window length of ``RollingSums`` sorts a widened copy of all rows of a task. Here the rows are sorted
+    once, as they came, and a task holds the sums of a single series.
+    """
 
     def add(self, df: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         """``df`` with the row number and the sum of every term, none of them NULL, over every window length."""
@@ -75,10 +103,6 @@ class RollingSums:
         """Sum of term ``name`` over the current row and the ``k - 1`` rows before it."""
         return F.col(f"_last_{k}_{name}")
 
-    def full(self, k: int) -> Column:
-        """True where the window of ``k`` rows is complete."""
-        return F.col("_row") >= k - 1
-
 
 def count_term(value: Column) -> Column:
     """1 where ``value`` is not NULL, else 0."""

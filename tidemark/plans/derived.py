@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import parse_day_text
 from tidemark.functions.keys import composite_key
 from tidemark.operators.merge import latest_per_key
-from tidemark.operators.rolling import RollingSums, count_term, sample_covariance, sample_variance, sum_term
+from tidemark.operators.rolling import SeriesSums, count_term, sample_covariance, sample_variance, sum_term
 from tidemark.plans.datasets import Dataset, convert_prices
 from tidemark.sources.tables import by_year
 
@@ -333,7 +333,7 @@ def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
     daily returns; beta over ``k`` rows is ``covar_samp(r, m) / var_samp(m)``
     over the days where both returns exist, and alpha the mean daily excess
     ``mean(r) - beta * mean(m)``. A figure needs ``k`` rows and two returns in
-    its window. Window figures come from running sums.
+    its window. Window figures come from running sums, added stock by stock.
     """
     x = _stock_returns(sources, RETURN_PERIODS)
     market = x.groupBy("trade_date").agg(F.avg("ret_1d").alias("market_ret"))
@@ -343,7 +343,7 @@ def convert_stock_yield(sources: Mapping[str, DataFrame]) -> DataFrame:
     r, m = F.col("ret_1d"), F.col("market_ret")
     both = r.isNotNull() & m.isNotNull()
     pr, pm = F.when(both, r), F.when(both, m)
-    sums = RollingSums(["symbol"], ["trade_date"], VARIANCE_WINDOWS + BETA_WINDOWS)
+    sums = SeriesSums(["symbol"], ["trade_date"], VARIANCE_WINDOWS + BETA_WINDOWS)
     x = sums.add(x, {
         "n": count_term(r), "s": sum_term(r), "ss": sum_term(r * r),
         "np": count_term(pr), "sr": sum_term(pr), "sm": sum_term(pm), "smm": sum_term(pm * pm),
