@@ -12,19 +12,33 @@ from tidemark.llm import decontaminate, language, mixing, near_duplicates, shard
 from tidemark.sources.fs import scratch_path
 from tidemark.sources.raw import read_source
 
+#: Bytes of text that a Python task is handed at a time.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand whole texts to Python in batches of about ``BATCH_BYTES``, for this session.
+
+    Spark's own bound is 64 MB a batch, which the executor and its Python worker each hold more than once for every task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language."""
+    _in_small_batches(spark)
     return language.keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _in_small_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark texts."""
+    _in_small_batches(spark)
     return decontaminate.drop_contaminated(docs, read_source(spark, folder, "benchmark"))
 
 
